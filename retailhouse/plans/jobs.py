@@ -168,10 +168,23 @@ def dim_date_from_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- facts and pipelines ---------------------------------------------------------
+# Warehouses already loaded in this session, by (data_dir, load times).  A
+# full load is journaled, so running it again on the same warehouse with
+# the same load time only confirms the journal; reporting jobs therefore
+# share one loaded warehouse instead of each reloading it.
+_LOADED: dict[tuple[int, str, tuple[dt.datetime, ...]], str] = {}
+
+
 def _full_reloaded(spark: SparkSession, data_dir: str, runs: tuple[dt.datetime, ...] = (LOAD_TS,)) -> Warehouse:
-    wh = loads.prepare_warehouse(spark, new_location(spark), data_dir)
+    key = (id(spark.sparkContext), data_dir, runs)
+    location = _LOADED.get(key)
+    if location is None:
+        wh = loads.prepare_warehouse(spark, new_location(spark), data_dir)
+    else:
+        wh = Warehouse(spark, location, data_dir)
     for ts in runs:
         loads.full_load(wh, ts)
+    _LOADED[key] = wh.location
     return wh
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailhouse.operators import dimensions as dims
 from retailhouse.operators import facts, staging
-from retailhouse.operators.merge import DuplicateKeyError, next_id, require_unique
+from retailhouse.operators.merge import DuplicateKeyError, next_id, require_unique, upsert
 from retailhouse.operators.quality import has_rows
 from retailhouse.plans.warehouse import Warehouse, load_id_of
 
@@ -77,25 +77,51 @@ def refresh_staging(wh: Warehouse, token: str | None = None) -> DataFrame:
     rows = []
     for table, (raw, clean, _copy) in STAGING_STEPS.items():
         n, status = _run(table, lambda raw=raw, clean=clean, table=table: wh.replace(
-            f"staging.{table}", clean(wh.read(raw)), f"{token}/staging"))
+            f"staging.{table}", clean(wh.read(raw)), direct=True))
         rows.append((table, n, status))
     return report(wh.spark, rows)
 
 
-def _append_fact(wh: Warehouse, table: str, orphans: DataFrame | None, rows: DataFrame, load_id: str,
-                 hook: Hook | None = None) -> int:
-    if orphans is not None and has_rows(orphans):
+class OrphanCheck:
+    """A foreign-key check evaluated at most once, however many facts share it."""
+
+    def __init__(self, orphans: DataFrame):
+        self.orphans = orphans
+        self._found: bool | None = None
+
+    def found(self) -> bool:
+        if self._found is None:
+            self._found = has_rows(self.orphans)
+        return self._found
+
+
+def _append_fact(wh: Warehouse, table: str, orphans: OrphanCheck | DataFrame | None, rows: DataFrame,
+                 load_id: str, hook: Hook | None = None) -> int:
+    if isinstance(orphans, DataFrame):
+        orphans = OrphanCheck(orphans)
+    if orphans is not None and orphans.found():
         raise Refused(f"{table} holds keys missing from their dimensions")
     return wh.append(table, rows, load_id, on_published=hook)
 
 
-def _history_rows(wh: Warehouse, sales_stg: DataFrame, load_ts: dt.datetime, load_id: str) -> DataFrame:
+def _keys_in_target(batch: DataFrame, target: DataFrame, key: str) -> int:
+    """Batch rows whose key the target holds; raises if a key repeats in the batch.
+
+    One aggregate job answers both questions.
+    """
     from pyspark.sql import functions as F
-    from retailhouse import schemas
 
-    stored = wh.spark.read.schema(wh.stored_schema("dwh.fct_sales_history")).parquet(
-        wh.path("dwh.fct_sales_history"))
-    first = next_id(stored.where(F.col(schemas.LOAD_COLUMN) != load_id), "history_id")
+    known = target.select(key).distinct().withColumn("__known", F.lit(1))
+    per_key = batch.groupBy(key).count().join(known, key, "left")
+    top, updated = per_key.agg(F.max("count"), F.coalesce(F.sum(F.when(F.col("__known") == 1, F.col("count"))),
+                                                          F.lit(0))).collect()[0]
+    if top is not None and top > 1:
+        raise DuplicateKeyError(f"a {key} occurs {top} times in the batch")
+    return int(updated)
+
+
+def _history_rows(wh: Warehouse, sales_stg: DataFrame, load_ts: dt.datetime, load_id: str) -> DataFrame:
+    first = next_id(wh.read_other_loads("dwh.fct_sales_history", load_id), "history_id")
     return facts.sales_history_rows(sales_stg, load_ts, first)
 
 
@@ -138,7 +164,7 @@ def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = Fa
 
     sales = wh.read("staging.sales_stg")
     d_date, d_store, d_product = wh.read("dwh.dim_date"), wh.read("dwh.dim_store"), wh.read("dwh.dim_product")
-    sales_orphans = facts.sales_orphans(sales, d_date, d_store, d_product)
+    sales_orphans = OrphanCheck(facts.sales_orphans(sales, d_date, d_store, d_product))
     rows.append(("fct_sales",) + _run("fct_sales", lambda: _append_fact(
         wh, "dwh.fct_sales", sales_orphans, facts.sales_fact_rows(sales), load_id)))
     rows.append(("fct_sales_history",) + _run("fct_sales_history", lambda: _append_fact(
@@ -214,15 +240,14 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None) ->
 
     for table, (raw, _clean, copy) in STAGING_STEPS.items():
         step(table, lambda raw=raw, copy=copy, table=table: wh.replace(
-            f"staging.{table}", copy(wh.read(raw)), token(table), on_published=hook))
+            f"staging.{table}", copy(wh.read(raw)), on_published=hook, direct=True))
 
     def product_step() -> int:
         current = wh.read("dwh.dim_product")
         batch = wh.read("staging.products_stg").distinct()
-        require_unique(batch, ["product_id"])
         before = wh.count("dwh.dim_product")
-        updated = batch.join(current.select("product_id"), "product_id", "left_semi").count()
-        upserted = dims.dim_product_upsert(current, batch)
+        updated = _keys_in_target(batch, current, "product_id")
+        upserted = upsert(current, batch, ["product_id"])
         inferred = dims.dim_product_infer(upserted, [wh.read("staging.sales_stg"),
                                                      wh.read("staging.competitors_stg"),
                                                      wh.read("staging.promotions_stg")])
@@ -249,7 +274,7 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None) ->
 
     sales = wh.read("staging.sales_stg")
     d_date, d_store, d_product = wh.read("dwh.dim_date"), wh.read("dwh.dim_store"), wh.read("dwh.dim_product")
-    sales_orphans = facts.sales_orphans(sales, d_date, d_store, d_product)
+    sales_orphans = OrphanCheck(facts.sales_orphans(sales, d_date, d_store, d_product))
     fact_step("fct_sales", lambda: _append_fact(wh, "dwh.fct_sales", sales_orphans,
                                                 facts.sales_fact_rows(sales), load_id, hook))
     fact_step("fct_sales_history", lambda: _append_fact(
@@ -288,7 +313,6 @@ def table_sizes(wh: Warehouse) -> DataFrame:
 def prepare_warehouse(spark: SparkSession, location: str, feeds: str) -> Warehouse:
     """A new warehouse over a feeds folder, holding the folder's prior dimension and promotion state."""
     wh = Warehouse(spark, location, feeds)
-    wh.create()
     wh.seed(["dwh.dim_product", "dwh.dim_store", "dwh.dim_date", "dwh.fct_promotions"])
     return wh
 

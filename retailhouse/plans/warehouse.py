@@ -25,6 +25,7 @@ the largest tables.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,24 +105,30 @@ class Warehouse:
         """Copy the prior state of warehouse tables from the feeds folder."""
         for table in tables:
             name = table.split(".")[1]
-            self.replace(table, read_feed(self.spark, self.feeds, name))
+            self.replace(table, read_feed(self.spark, self.feeds, name), direct=True)
 
     # -- reads -------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         """The current rows of a table, read afresh, with its declared columns."""
         name = table.split(".")[1]
-        if not self.holds(table) and table.startswith("raw.") and self.feeds and name in FEED_LAYOUTS:
-            return read_feed(self.spark, self.feeds, name)
+        if not self.holds(table):
+            if table.startswith("raw.") and self.feeds and name in FEED_LAYOUTS:
+                return read_feed(self.spark, self.feeds, name)
+            return self.spark.createDataFrame([], schemas.schema(table))
         df = self.spark.read.schema(self.stored_schema(table)).parquet(self.path(table))
         return df.select(*schemas.columns(table))
 
     def read_load(self, table: str, load_id: str) -> DataFrame:
         """The rows one load appended to an append-only fact (partition pruned)."""
+        if not self.holds(table):
+            return self.spark.createDataFrame([], schemas.schema(table))
         df = self.spark.read.schema(self.stored_schema(table)).parquet(self.path(table))
         return df.where(F.col(schemas.LOAD_COLUMN) == load_id).select(*schemas.columns(table))
 
     def read_other_loads(self, table: str, load_id: str) -> DataFrame:
         """The rows of an append-only table written by loads other than ``load_id``."""
+        if not self.holds(table):
+            return self.spark.createDataFrame([], schemas.schema(table))
         df = self.spark.read.schema(self.stored_schema(table)).parquet(self.path(table))
         return df.where(F.col(schemas.LOAD_COLUMN) != load_id).select(*schemas.columns(table))
 
@@ -136,18 +143,27 @@ class Warehouse:
         return path_exists(self.spark, self.snapshot_path(table, token) + "/_SUCCESS")
 
     def replace(self, table: str, df: DataFrame | None, token: str | None = None,
-                on_published=None) -> int:
+                on_published=None, direct: bool = False) -> int:
         """Make ``df`` the table's whole content; returns its row count.
 
         The rows are written to a snapshot first and the table is then
-        overwritten from it.  With a ``token`` whose snapshot is already
+        overwritten from it.  ``direct`` skips the snapshot for rows that do
+        not read the table itself (such as staging rebuilt from raw).  With a ``token`` whose snapshot is already
         complete, ``df`` is not evaluated again: the snapshot is published
         as it is, which repairs a table whose earlier overwrite was cut
         short.
         """
+        target = schemas.schema(table)
+        if direct:
+            # The rows do not depend on the table itself, so a failed write is
+            # repaired by simply writing again.
+            if on_published is not None:
+                on_published(table, "before_publish")
+            df.select([F.col(f.name).cast(f.dataType) for f in target.fields]).write.mode("overwrite").parquet(
+                self.path(table))
+            return self.spark.read.schema(target).parquet(self.path(table)).count()
         token = token or f"adhoc-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
         snap = self.snapshot_path(table, token)
-        target = schemas.schema(table)
         if not self.has_snapshot(table, token):
             df.select([F.col(f.name).cast(f.dataType) for f in target.fields]).write.mode(
                 "overwrite").parquet(snap)
@@ -192,18 +208,38 @@ class Warehouse:
         return self.spark.read.schema(df.schema).parquet(path)
 
     # -- journal of completed steps ------------------------------------------
-    JOURNAL = "run_id string, step string, status string, rows_written bigint, finished_at timestamp"
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def journal(self, run_id: str) -> dict[str, tuple[str, int]]:
-        """Steps a run has completed: step -> (status, rows_written)."""
-        path = f"{self.location}/_journal"
-        if not path_exists(self.spark, path):
+        """Steps a run has completed: step -> (status, rows_written).
+
+        The journal is one small JSON file per completed step, written and
+        read through the Hadoop file system API without starting a job.
+        """
+        folder, fs = self._fs(f"{self.location}/_journal/{run_id}")
+        if not fs.exists(folder):
             return {}
-        rows = self.spark.read.schema(self.JOURNAL).parquet(path).where(F.col("run_id") == run_id).collect()
-        return {r["step"]: (r["status"], r["rows_written"]) for r in rows}
+        out = {}
+        for status in fs.listStatus(folder):
+            stream = fs.open(status.getPath())
+            try:
+                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+                entry = json.loads(reader.readLine())
+            finally:
+                stream.close()
+            out[entry["step"]] = (entry["status"], int(entry["rows_written"]))
+        return out
 
     def record(self, run_id: str, step: str, status: str, rows_written: int) -> None:
-        row = [(run_id, step, status, int(rows_written), dt.datetime.now(dt.timezone.utc))]
-        self.spark.createDataFrame(row, self.JOURNAL).coalesce(1).write.mode("append").parquet(
-            f"{self.location}/_journal")
-
+        entry = json.dumps({"run_id": run_id, "step": step, "status": status, "rows_written": int(rows_written),
+                            "finished_at": dt.datetime.now(dt.timezone.utc).isoformat()})
+        path, fs = self._fs(f"{self.location}/_journal/{run_id}/{step}.json")
+        stream = fs.create(path, True)
+        try:
+            stream.write(bytearray(entry.encode("utf-8")))
+        finally:
+            stream.close()
