@@ -27,7 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -42,6 +42,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def write_counted(df: DataFrame, write) -> int:
+    """Run ``write(df)`` and return how many rows it wrote, counted during the write.
+
+    The count is an observed metric of the write job itself, so no second
+    pass over the data is needed.
+    """
+    observation = Observation()
+    write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
+    return int(observation.get["rows"])
+
+
 def load_id_of(load_ts: dt.datetime) -> str:
     """The partition value that identifies one load."""
     return load_ts.strftime("%Y%m%dT%H%M%S%f")
@@ -159,19 +170,19 @@ class Warehouse:
             # repaired by simply writing again.
             if on_published is not None:
                 on_published(table, "before_publish")
-            df.select([F.col(f.name).cast(f.dataType) for f in target.fields]).write.mode("overwrite").parquet(
-                self.path(table))
-            return self.spark.read.schema(target).parquet(self.path(table)).count()
+            return write_counted(df.select([F.col(f.name).cast(f.dataType) for f in target.fields]),
+                                 lambda d: d.write.mode("overwrite").parquet(self.path(table)))
         token = token or f"adhoc-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
         snap = self.snapshot_path(table, token)
+        rows = None
         if not self.has_snapshot(table, token):
-            df.select([F.col(f.name).cast(f.dataType) for f in target.fields]).write.mode(
-                "overwrite").parquet(snap)
+            rows = write_counted(df.select([F.col(f.name).cast(f.dataType) for f in target.fields]),
+                                 lambda d: d.write.mode("overwrite").parquet(snap))
         stored = self.spark.read.schema(target).parquet(snap)
         if on_published is not None:
             on_published(table, "before_publish")
-        stored.write.mode("overwrite").parquet(self.path(table))
-        return stored.count()
+        published = write_counted(stored, lambda d: d.write.mode("overwrite").parquet(self.path(table)))
+        return published if rows is None else rows
 
     def append(self, table: str, df: DataFrame, load_id: str, on_published=None) -> int:
         """Append one load's rows to an append-only table; returns the rows written.
@@ -186,9 +197,8 @@ class Warehouse:
             schemas.LOAD_COLUMN, F.lit(load_id))
         if on_published is not None:
             on_published(table, "before_publish")
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(schemas.LOAD_COLUMN).parquet(self.path(table)))
-        return self.read_load(table, load_id).count()
+        return write_counted(rows, lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                             .partitionBy(schemas.LOAD_COLUMN).parquet(self.path(table)))
 
     def append_rows(self, table: str, df: DataFrame) -> int:
         """Plain append of rows to a table that is not load-partitioned."""
