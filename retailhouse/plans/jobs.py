@@ -536,3 +536,14 @@ def ingest_rate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse status, element count and missing currency codes of every payload."""
     return payloads.payload_health(Feeds(spark, data_dir).api_payloads)
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily quantity forecast per product and store for the week after the last sale."""
+    from retailhouse.operators import forecast
+
+    f = Feeds(spark, data_dir)
+    active = promotions.active_promotions_by_day(staging.clean_promotions(f.promotions_api))
+    holidays = f.dim_date.where(F.col("is_holiday")).select("date_id")
+    return forecast.product_demand_forecast(staging.clean_sales(f.sales_generated), active.select("day", "product_id"),
+                                            holidays)
