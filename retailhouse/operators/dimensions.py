@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse.functions import date_parts
-from retailhouse.operators.merge import insert_if_absent, require_unique, upsert
+from retailhouse.operators.merge import absent_from, insert_if_absent, require_unique, upsert
 
 UNKNOWN = "Unknown"
 
@@ -53,7 +53,7 @@ def dim_product_infer(dim: DataFrame, id_sources: Sequence[DataFrame]) -> DataFr
     for src in id_sources:
         part = src.select("product_id").where(F.col("product_id").isNotNull())
         ids = part if ids is None else ids.unionByName(part)
-    missing = ids.distinct().join(dim.select("product_id"), "product_id", "left_anti")
+    missing = absent_from(ids.distinct(), dim, ["product_id"])
     members = missing.select("product_id", F.lit(UNKNOWN).alias("product_name"),
                              F.lit(UNKNOWN).alias("category"), F.lit(UNKNOWN).alias("brand"))
     return dim.unionByName(members)
@@ -65,7 +65,7 @@ def dim_store_infer(dim: DataFrame, sales: DataFrame) -> DataFrame:
     A NULL store id fails the job.
     """
     ids = sales.select(fail_on_null("store_id", "NULL store_id in sales").alias("store_id")).distinct()
-    members = ids.join(dim.select("store_id"), "store_id", "left_anti").select(
+    members = absent_from(ids, dim, ["store_id"]).select(
         "store_id", F.lit(UNKNOWN).alias("store_name"), F.lit(UNKNOWN).alias("region"))
     return dim.unionByName(members)
 
@@ -78,7 +78,7 @@ def date_members(dates: DataFrame) -> DataFrame:
 def dim_date_add(dim: DataFrame, dates: DataFrame) -> DataFrame:
     """Add a row per new date of ``dates`` (column ``date_id``); a NULL date fails."""
     checked = dates.select(fail_on_null("date_id", "NULL date for the date dimension").alias("date_id"))
-    new = checked.distinct().join(dim.select("date_id"), "date_id", "left_anti")
+    new = absent_from(checked.distinct(), dim, ["date_id"])
     return dim.unionByName(date_members(new))
 
 

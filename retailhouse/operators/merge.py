@@ -36,6 +36,19 @@ def one_row_per_key(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     return picked.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in others]).select(*batch.columns)
 
 
+def absent_from(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key does not occur in ``other`` (a NULL key never occurs).
+
+    Written as a left join with a match marker rather than a left-anti
+    join: the optimizer pushes an anti join below a preceding aggregate,
+    which would send every raw row's key through the join instead of the
+    aggregated distinct keys.  This form keeps "aggregate, then join".
+    """
+    keys = list(keys)
+    marked = other.select(*keys).withColumn("__found", F.lit(True))
+    return df.join(marked, keys, "left").where(F.col("__found").isNull()).drop("__found")
+
+
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``INSERT ... ON CONFLICT DO NOTHING``: the target wins.
 
@@ -47,9 +60,7 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -
 
 def new_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch rows ``insert_if_absent`` would add."""
-    keys = list(keys)
-    return one_row_per_key(batch.select(*target.columns), keys).join(
-        target.select(*keys), keys, "left_anti")
+    return absent_from(one_row_per_key(batch.select(*target.columns), keys), target, keys)
 
 
 def repeated_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse.functions import strip_white_space
+from retailhouse.operators.merge import absent_from
 
 
 def column_profile(table: str, df: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:
 def orphan_rows(df: DataFrame, column: str, dim: DataFrame, dim_key: str) -> DataFrame:
     """Rows whose non-NULL ``column`` is missing from the dimension (one-row ``violations``)."""
     values = df.where(F.col(column).isNotNull()).groupBy(column).count()
-    missing = values.join(dim.select(F.col(dim_key).alias(column)), column, "left_anti")
+    missing = absent_from(values, dim.select(F.col(dim_key).alias(column)), [column])
     return missing.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("violations"))
 
 
@@ -135,12 +136,10 @@ def quarantine_reasons(lines: DataFrame, dim_store: DataFrame, dim_product: Data
     Unknown keys are found on distinct key values first; the lines are then
     flagged by joining those (much smaller) key sets.
     """
-    bad_stores = (lines.where(F.col("store_id").isNotNull()).select("store_id").distinct()
-                  .join(dim_store.select("store_id"), "store_id", "left_anti")
-                  .select("store_id", F.lit(True).alias("bad_store")))
-    bad_products = (lines.where(F.col("product_id").isNotNull()).select("product_id").distinct()
-                    .join(dim_product.select("product_id"), "product_id", "left_anti")
-                    .select("product_id", F.lit(True).alias("bad_product")))
+    bad_stores = absent_from(lines.where(F.col("store_id").isNotNull()).select("store_id").distinct(),
+                             dim_store, ["store_id"]).select("store_id", F.lit(True).alias("bad_store"))
+    bad_products = absent_from(lines.where(F.col("product_id").isNotNull()).select("product_id").distinct(),
+                               dim_product, ["product_id"]).select("product_id", F.lit(True).alias("bad_product"))
     flagged = lines.join(bad_stores, "store_id", "left").join(bad_products, "product_id", "left")
     reason = F.concat_ws(",", F.when(F.col("bad_store"), F.lit("unknown_store")),
                          F.when(F.col("bad_product"), F.lit("unknown_product")))

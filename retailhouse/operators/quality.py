@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from retailhouse import schemas
+from retailhouse.operators.merge import absent_from
 
 
 class ConstraintError(ValueError):
@@ -54,7 +55,7 @@ def missing_keys(batch: DataFrame, column: str, dim: DataFrame, dim_key: str) ->
     """Non-NULL values of ``batch[column]`` absent from ``dim[dim_key]``, with counts."""
     values = batch.where(F.col(column).isNotNull()).groupBy(column).count()
     keys = dim.select(F.col(dim_key).alias(column)).where(F.col(column).isNotNull())
-    return values.join(keys, column, "left_anti")
+    return absent_from(values, keys, [column])
 
 
 def check_foreign_keys(batch: DataFrame, constraints: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
