@@ -45,8 +45,9 @@ def _warehouse(spark: SparkSession, data_dir: str, tables: list[str] | None = No
 
 # -- staging --------------------------------------------------------------------
 def _stage(spark: SparkSession, data_dir: str, table: str, rows: DataFrame) -> DataFrame:
-    wh = _warehouse(spark, data_dir, [table])
-    wh.replace(table, rows)
+    # staging is rebuilt from raw and never reads itself, so it is written in place
+    wh = Warehouse(spark, new_location(spark), data_dir)
+    wh.replace(table, rows, direct=True)
     return wh.read(table)
 
 

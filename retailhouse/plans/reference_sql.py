@@ -270,3 +270,43 @@ RAW_FEED_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{table}' AS \"table\", '{column}' AS \"column\", count(*) AS rows, "
     f"count(*) - count(\"{column}\") AS nulls, count(DISTINCT \"{column}\") AS distinct_values FROM {table}"
     for table, cols in PROFILED_COLUMNS.items() for column in cols)
+
+DAILY_WAREHOUSE_LOAD_SQL = """
+WITH s AS (SELECT DISTINCT CAST(date AS DATE) AS sale_date, store_id, product_id, qty, revenue FROM sales_generated),
+c AS (SELECT DISTINCT CAST(date AS DATE) AS check_date, trim(competitor, ' ') AS competitor, product_id, price
+      FROM competitors_api),
+r AS (SELECT DISTINCT date AS rate_date, currency, rate FROM currency_rates),
+p AS (SELECT DISTINCT product_id, trim(product_name, ' ') AS product_name, coalesce(category, 'Unknown') AS category,
+             brand FROM products_catalog),
+pr AS (SELECT DISTINCT * FROM promotions_api),
+new_products AS (SELECT DISTINCT product_id FROM p WHERE product_id NOT IN (SELECT product_id FROM dim_product)),
+d_product AS (SELECT product_id FROM dim_product UNION ALL SELECT product_id FROM new_products),
+date_ok AS (SELECT count(*) = 0 AS ok FROM s WHERE sale_date IS NULL),
+new_dates AS (SELECT DISTINCT sale_date AS d FROM s WHERE sale_date IS NOT NULL
+              AND sale_date NOT IN (SELECT date_id FROM dim_date)),
+d_date AS (SELECT date_id AS d FROM dim_date UNION ALL SELECT d FROM new_dates),
+sales_orphans AS (SELECT count(*) AS n FROM s WHERE (sale_date IS NOT NULL AND sale_date NOT IN (SELECT d FROM d_date))
+                  OR (store_id IS NOT NULL AND store_id NOT IN (SELECT store_id FROM dim_store))
+                  OR (product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM d_product))),
+comp_orphans AS (SELECT count(*) AS n FROM c WHERE (check_date IS NOT NULL AND check_date NOT IN (SELECT d FROM d_date))
+                 OR (product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM d_product))),
+rate_orphans AS (SELECT count(*) AS n FROM r WHERE rate_date IS NOT NULL AND rate_date NOT IN (SELECT d FROM d_date)),
+new_promos AS (SELECT * FROM pr WHERE promo_id NOT IN (SELECT promo_id FROM fct_promotions)),
+promo_orphans AS (SELECT count(*) AS n FROM new_promos
+                  WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM d_product)),
+facts AS (
+  SELECT 'fct_sales' AS "table", (SELECT count(*) FROM s) AS n, (SELECT n FROM sales_orphans) AS orphans
+  UNION ALL SELECT 'fct_sales_history', (SELECT count(*) FROM s), (SELECT n FROM sales_orphans)
+  UNION ALL SELECT 'fct_competitors', (SELECT count(*) FROM c), (SELECT n FROM comp_orphans)
+  UNION ALL SELECT 'fct_currency', (SELECT count(*) FROM r), (SELECT n FROM rate_orphans)
+  UNION ALL SELECT 'fct_promotions', (SELECT count(*) FROM new_promos), (SELECT n FROM promo_orphans))
+SELECT 'dim_product' AS "table", (SELECT count(*) FROM new_products) AS rows_written, 'ok' AS status
+UNION ALL
+SELECT 'dim_date', CASE WHEN (SELECT ok FROM date_ok) THEN (SELECT count(*) FROM new_dates) ELSE 0 END,
+       CASE WHEN (SELECT ok FROM date_ok) THEN 'ok' ELSE 'failed' END
+UNION ALL
+SELECT "table",
+       CASE WHEN NOT (SELECT ok FROM date_ok) OR orphans > 0 THEN 0 ELSE n END,
+       CASE WHEN NOT (SELECT ok FROM date_ok) THEN 'skipped' WHEN orphans > 0 THEN 'refused' ELSE 'ok' END
+FROM facts
+"""

@@ -24,6 +24,7 @@ CASES = {
     "full_reload_rerun": reference_sql.FULL_RELOAD_RERUN_SQL,
     "warehouse_integrity_audit": reference_sql.WAREHOUSE_INTEGRITY_AUDIT_SQL,
     "daily_staging_refresh": reference_sql.DAILY_STAGING_REFRESH_SQL,
+    "daily_warehouse_load": reference_sql.DAILY_WAREHOUSE_LOAD_SQL,
     "check_primary_key": reference_sql.CHECK_PRIMARY_KEY_SQL,
     "check_foreign_keys": reference_sql.CHECK_FOREIGN_KEYS_SQL,
     "quarantine_invalid_sales": reference_sql.QUARANTINE_INVALID_SALES_SQL,
