@@ -52,12 +52,6 @@ def utc_day(ts_col: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
-def date_text(col: Column | str) -> Column:
-    """A value as text; dates as yyyy-mm-dd."""
-    c = F.col(col) if isinstance(col, str) else col
-    return c.cast("string")
-
-
 def ts_literal(value: dt.datetime | str, ntz: bool = True) -> Column:
     """A timestamp literal that does not depend on the Python or session zone.
 

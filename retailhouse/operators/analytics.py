@@ -66,7 +66,7 @@ def star_view(fact: DataFrame, dim_date: DataFrame, dim_store: DataFrame, dim_pr
                     "is_holiday", "store_name", "region", "product_name", "category", "brand"))
 
 
-def _sums(*keys: str) -> list:
+def _sums() -> list:
     return [F.sum("revenue").alias("revenue"), F.sum("qty").cast("bigint").alias("qty"),
             F.count(F.lit(1)).alias("lines")]
 

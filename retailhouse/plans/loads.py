@@ -139,9 +139,9 @@ def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = Fa
     spark = wh.spark
     rows: list[tuple[str, int, str]] = []
 
-    def grow(table: str, next_state: Callable[[], DataFrame]) -> int:
+    def grow(table: str, next_state: Callable[[], DataFrame], step: str = "insert") -> int:
         before = wh.count(table)
-        return wh.replace(table, next_state(), f"{token}/{table}") - before
+        return wh.replace(table, next_state(), f"{token}/{table}/{step}") - before
 
     products_n, products_status = _run("dim_product", lambda: grow(
         "dwh.dim_product", lambda: dims.dim_product_insert(wh.read("dwh.dim_product"),
@@ -152,12 +152,12 @@ def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = Fa
     if infer_members and products_status == dates_status == "ok":
         _run("dim_product", lambda: grow("dwh.dim_product", lambda: dims.dim_product_infer(
             wh.read("dwh.dim_product"), [wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
-                                         wh.read("staging.promotions_stg")])))
+                                         wh.read("staging.promotions_stg")]), "infer"))
         _run("dim_store", lambda: grow("dwh.dim_store", lambda: dims.dim_store_infer(
-            wh.read("dwh.dim_store"), wh.read("staging.sales_stg"))))
+            wh.read("dwh.dim_store"), wh.read("staging.sales_stg")), "infer"))
         _run("dim_date", lambda: grow("dwh.dim_date", lambda: dims.dim_date_from_all(
             wh.read("dwh.dim_date"), wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
-            wh.read("staging.currency_stg"), wh.read("staging.promotions_stg"))))
+            wh.read("staging.currency_stg"), wh.read("staging.promotions_stg")), "infer"))
     fact_tables = ["fct_sales", "fct_sales_history", "fct_competitors", "fct_currency", "fct_promotions"]
     if products_status != "ok" or dates_status != "ok":
         return report(spark, rows + [(t, 0, "skipped") for t in fact_tables])
@@ -183,7 +183,7 @@ def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = Fa
         if has_rows(facts.promotion_orphans(new, d_product)):
             raise Refused("new promotions name unknown products")
         before = wh.count("dwh.fct_promotions")
-        return wh.replace("dwh.fct_promotions", current.unionByName(new), f"{token}/fct_promotions") - before
+        return wh.replace("dwh.fct_promotions", current.unionByName(new), f"{token}/dwh.fct_promotions/insert") - before
 
     rows.append(("fct_promotions",) + _run("fct_promotions", insert_promotions))
     return report(spark, [(t, n, s) for t, n, s in rows])

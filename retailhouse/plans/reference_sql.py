@@ -124,8 +124,6 @@ UNION ALL SELECT 'fct_currency', 2 * (SELECT count(*) FROM f_rates)
 UNION ALL SELECT 'fct_promotions', (SELECT count(*) FROM f_promos)
 """
 
-FULL_RELOAD_RESUME_SQL = FULL_RELOAD_RERUN_SQL.replace("2 * ", "")
-
 FULL_RELOAD_SQL = f"""
 WITH {FULL_LOAD_STATE},
 ok AS (SELECT (SELECT ok FROM store_ok) AS store_ok, (SELECT ok FROM date_ok) AS date_ok)
