@@ -43,12 +43,19 @@ def load_csv(wh: Warehouse, files: DataFrame, source: str | None, load_ts: dt.da
     return wh.read_load("staging.sales", load_id)
 
 
+def publish_view(spark, sql: str, name: str, database: str = ANALYTICS_DATABASE) -> DataFrame:
+    """Create or replace the view ``database.name`` defined by ``sql``; returns it.
+
+    A view is not materialised: every read runs ``sql`` against the tables
+    as they are at that moment.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {sql}")
+    return spark.table(f"{database}.{name}")
+
+
 def publish_sku_summary(wh: Warehouse, name: str = "sku_summary") -> DataFrame:
     """Create or replace ``analytics.<name>`` over the SKU staging table; returns the view."""
-    spark = wh.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {ANALYTICS_DATABASE}")
     source = f"parquet.`{wh.path('staging.sales')}`"  # load partitions are discovered at read time
-    spark.sql(f"CREATE OR REPLACE VIEW {ANALYTICS_DATABASE}.{name} AS "
-              + SKU_SUMMARY_VIEW_SQL.format(sales=source))
-    return spark.table(f"{ANALYTICS_DATABASE}.{name}").select(
-        "sku", F.col("total_qty").cast("bigint").alias("total_qty"), "avg_price")
+    view = publish_view(wh.spark, SKU_SUMMARY_VIEW_SQL.format(sales=source), name)
+    return view.select("sku", F.col("total_qty").cast("bigint").alias("total_qty"), "avg_price")

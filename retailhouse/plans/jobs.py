@@ -272,7 +272,11 @@ def sales_history_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_sales_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest load's rows of the sales history after two full loads."""
     wh = _full_reloaded(spark, data_dir, (LOAD_TS, RERUN_TS))
-    return analytics.latest_snapshot(wh.read("dwh.fct_sales_history"))
+    loaded = wh.loads("dwh.fct_sales_history")
+    if not loaded:
+        return analytics.latest_snapshot(wh.read("dwh.fct_sales_history"))
+    # the newest load is the newest partition: only its files are read
+    return analytics.latest_snapshot(wh.read_load("dwh.fct_sales_history", loaded[-1]))
 
 
 def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -201,11 +201,21 @@ class Warehouse:
                              .partitionBy(schemas.LOAD_COLUMN).parquet(self.path(table)))
 
     def append_rows(self, table: str, df: DataFrame) -> int:
-        """Plain append of rows to a table that is not load-partitioned."""
+        """Plain ``INSERT ... SELECT`` into a table that is not load-partitioned; duplicates are kept.
+
+        Returns the rows written.  Unlike ``append``, a retry appends again.
+        """
         target = schemas.schema(table)
         rows = df.select([F.col(f.name).cast(f.dataType) for f in target.fields])
-        rows.write.mode("append").parquet(self.path(table))
-        return -1
+        return write_counted(rows, lambda d: d.write.mode("append").parquet(self.path(table)))
+
+    def loads(self, table: str) -> list[str]:
+        """The load ids an append-only table holds, oldest first, from its file listing alone."""
+        if not self.holds(table):
+            return []
+        files = self.spark.read.schema(self.stored_schema(table)).parquet(self.path(table)).inputFiles()
+        marker = f"/{schemas.LOAD_COLUMN}="
+        return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f})
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once below the warehouse and return it read back.

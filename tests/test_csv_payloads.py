@@ -171,5 +171,9 @@ def test_csv_and_payload_jobs_run_on_given_tables(spark, data_root, folder_name)
     staged = jobs.csv_landing_load(spark, folder)
     per_file = [min(max(len(csv_text.split_records(r.data)) - 1, 0), 5) for r in raw.collect()]
     assert staged.count() == sum(per_file)
+    summary = {r.sku: (r.total_qty, r.avg_price) for r in jobs.sku_summary(spark, folder).collect()}
+    expected_summary = {f"sku_{i}": ((i + 1) * sum(1 for n in per_file if n > i), 9.99)
+                        for i in range(5) if any(n > i for n in per_file)}
+    assert summary == expected_summary
     health = jobs.payload_health_report(spark, folder)
     assert health.count() == spark.read.parquet(f"{folder}/api_payloads.parquet").count()
