@@ -81,9 +81,10 @@ def has_rows(df: DataFrame) -> bool:
 def conform_schema(batch: DataFrame, table: str) -> DataFrame:
     """Order and cast a batch to a table's columns, as an insert would.
 
-    Omitted columns become NULL; a column the table lacks is an error.
-    Casts are ANSI, so numeric overflow fails.  Text longer than the
-    table's limit fails the whole batch when it is evaluated; it is never
+    Omitted columns become NULL; a column the table lacks is an error.  A
+    value that does not fit its column type (numeric overflow) and text
+    longer than the table's limit fail the whole batch when it is
+    evaluated, whatever the session's ANSI setting; text is never
     truncated.
     """
     target = schemas.schema(table)
@@ -95,7 +96,11 @@ def conform_schema(batch: DataFrame, table: str) -> DataFrame:
     cols = []
     for field in target.fields:
         if field.name in batch.columns:
-            c = F.col(field.name).cast(field.dataType)
+            source = F.col(field.name)
+            converted = source.try_cast(field.dataType)
+            c = F.when(source.isNotNull() & converted.isNull(),
+                       F.raise_error(F.concat(F.lit(f"{table}.{field.name} does not fit {field.dataType.simpleString()}: "),
+                                              source.cast("string")))).otherwise(converted)
         else:
             c = F.lit(None).cast(field.dataType)
         if field.name in limits:

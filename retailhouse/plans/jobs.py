@@ -24,7 +24,7 @@ from retailhouse.operators.quality import check_primary_key as primary_key_repor
 from retailhouse.operators.quality import conform_schema as conform_to_table
 from retailhouse.operators.quality import has_rows
 from retailhouse.plans import loads
-from retailhouse.plans.warehouse import Warehouse
+from retailhouse.plans.warehouse import Warehouse, path_exists
 from retailhouse.sources import csv_text, payloads
 from retailhouse.sources.feeds import Feeds
 
@@ -179,7 +179,7 @@ _LOADED: dict[tuple[int, str, tuple[dt.datetime, ...]], str] = {}
 def _full_reloaded(spark: SparkSession, data_dir: str, runs: tuple[dt.datetime, ...] = (LOAD_TS,)) -> Warehouse:
     key = (id(spark.sparkContext), data_dir, runs)
     location = _LOADED.get(key)
-    if location is None:
+    if location is None or not path_exists(spark, location):
         wh = loads.prepare_warehouse(spark, new_location(spark), data_dir)
     else:
         wh = Warehouse(spark, location, data_dir)

@@ -88,3 +88,14 @@ def test_conform_schema_fails_on_overlong_text_and_overflow(spark):
                                      "rate_date date, currency string, rate decimal(18,6)")
     with pytest.raises(PySparkException):
         quality.conform_schema(currency, "staging.currency_stg").collect()
+
+
+def test_conform_schema_fails_on_overflow_without_ansi(spark):
+    big = spark.createDataFrame([(dt.date(2025, 1, 1), "sku", "s", 1, D("12345678901.00"))],
+                                "sale_date date, sku string, store_id string, qty int, price decimal(18,2)")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(PySparkException):
+            quality.conform_schema(big, "staging.sales").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
