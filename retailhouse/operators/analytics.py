@@ -149,6 +149,41 @@ def competitor_price_gap(competitors_clean: DataFrame, sales_clean: DataFrame) -
                          (F.col("our_unit_price") - F.col("min_price").cast("double")).alias("gap"))
 
 
+def competitor_price_index(competitors_clean: DataFrame, sales_clean: DataFrame) -> DataFrame:
+    """Per competitor and calendar month: how its prices compare with ours.
+
+    A check counts when the same product sold on the same day with a
+    positive realised unit price (sum of revenue over sum of quantity, qty
+    > 0).  price_index is the mean of competitor price / our unit price over
+    those checks: below 1 the competitor is cheaper.  Our prices are
+    summed per (day, product) first, so the join sees one row per sold
+    product and day.
+    """
+    ours = (sales_clean.where((F.col("qty") > 0) & F.col("revenue").isNotNull() & F.col("product_id").isNotNull())
+            .groupBy(F.col("sale_date").alias("check_date"), "product_id")
+            .agg((F.sum("revenue").cast("double") / F.sum("qty").cast("double")).alias("our_unit_price")))
+    checks = competitors_clean.where(F.col("competitor").isNotNull() & F.col("product_id").isNotNull()
+                                     & F.col("price").isNotNull() & F.col("check_date").isNotNull())
+    matched = checks.join(ours, ["check_date", "product_id"], "inner").where(F.col("our_unit_price") > 0)
+    return matched.groupBy("competitor", F.year("check_date").alias("year"), F.month("check_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("checks"),
+        F.avg(F.col("price").cast("double") / F.col("our_unit_price")).alias("price_index"))
+
+
+COMPETITOR_PRICE_INDEX_SQL = """
+WITH c AS (SELECT DISTINCT CAST(date AS DATE) AS check_date, trim(competitor, ' ') AS competitor, product_id, price
+           FROM competitors_api),
+s AS (SELECT DISTINCT CAST(date AS DATE) AS sale_date, store_id, product_id, qty, revenue FROM sales_generated),
+ours AS (SELECT sale_date, product_id, CAST(sum(revenue) AS DOUBLE) / CAST(sum(qty) AS DOUBLE) AS our_unit_price
+         FROM s WHERE qty > 0 AND revenue IS NOT NULL AND product_id IS NOT NULL GROUP BY 1, 2)
+SELECT c.competitor, CAST(year(c.check_date) AS INT) AS year, CAST(month(c.check_date) AS INT) AS month,
+       count(*) AS checks, avg(CAST(c.price AS DOUBLE) / o.our_unit_price) AS price_index
+FROM c JOIN ours o ON o.sale_date = c.check_date AND o.product_id = c.product_id
+WHERE c.competitor IS NOT NULL AND c.price IS NOT NULL AND o.our_unit_price > 0
+GROUP BY 1, 2, 3
+"""
+
+
 # Currencies reported by the as-of conversion, in report order.
 REPORT_CURRENCIES = ("USD", "EUR", "GBP")
 

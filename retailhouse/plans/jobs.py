@@ -339,6 +339,13 @@ def competitor_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
                                           staging.clean_sales(f.sales_generated))
 
 
+def competitor_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index of each competitor against our realised unit prices."""
+    f = Feeds(spark, data_dir)
+    return analytics.competitor_price_index(staging.clean_competitor_prices(f.competitors_api),
+                                            staging.clean_sales(f.sales_generated))
+
+
 def revenue_converted_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue converted by the latest known USD, EUR and GBP rates."""
     f = Feeds(spark, data_dir)

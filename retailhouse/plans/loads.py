@@ -20,6 +20,7 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailhouse.operators import dimensions as dims
 from retailhouse.operators import facts, staging
@@ -71,9 +72,13 @@ def _run(name: str, fn: Callable[[], int]) -> tuple[int, str]:
 
 
 # -- daily path ---------------------------------------------------------------
-def refresh_staging(wh: Warehouse, token: str | None = None) -> DataFrame:
-    """Rebuild the five staging tables from all raw rows, cleaned and deduplicated."""
-    token = token or f"daily-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+def refresh_staging(wh: Warehouse) -> DataFrame:
+    """Rebuild the five staging tables from all raw rows, cleaned and deduplicated.
+
+    Each table is emptied and refilled, so an empty feed leaves it empty.
+    Staging never reads itself, so a failed write is repaired by running
+    the refresh again.
+    """
     rows = []
     for table, (raw, clean, _copy) in STAGING_STEPS.items():
         n, status = _run(table, lambda raw=raw, clean=clean, table=table: wh.replace(
@@ -109,8 +114,6 @@ def _keys_in_target(batch: DataFrame, target: DataFrame, key: str) -> int:
 
     One aggregate job answers both questions.
     """
-    from pyspark.sql import functions as F
-
     known = target.select(key).distinct().withColumn("__known", F.lit(1))
     per_key = batch.groupBy(key).count().join(known, key, "left")
     top, updated = per_key.agg(F.max("count"), F.coalesce(F.sum(F.when(F.col("__known") == 1, F.col("count"))),

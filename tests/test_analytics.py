@@ -186,6 +186,7 @@ def test_quarantine_reasons(spark):
 
 SQL_QUERIES = {
     "competitor_price_gap": analytics.COMPETITOR_PRICE_GAP_SQL,
+    "competitor_price_index": analytics.COMPETITOR_PRICE_INDEX_SQL,
     "revenue_converted_asof": analytics.REVENUE_CONVERTED_ASOF_SQL,
     "active_promotions_by_day": promotions.ACTIVE_PROMOTIONS_BY_DAY_SQL,
     "promotion_overlaps": promotions.PROMOTION_OVERLAPS_SQL,
