@@ -411,11 +411,11 @@ def quarantine_invalid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feeds(spark, data_dir)
     wh.replace("dwh.dim_product", dimensions.dim_product_insert(wh.read("dwh.dim_product"),
                                                                 staging.clean_products(f.products_catalog)))
-    judged = wh.materialize(profiling.quarantine_reasons(staging.copy_sales(f.sales_generated), f.dim_store,
-                                                         wh.read("dwh.dim_product")), "judged-sales")
-    wh.replace("staging.sales_quarantine", judged.where(F.col("reason").isNotNull()))
-    wh.replace("staging.sales_stg", judged.where(F.col("reason").isNull()).drop("reason"))
-    return judged
+    checked = wh.materialize(profiling.quarantine_reasons(staging.copy_sales(f.sales_generated), f.dim_store,
+                                                         wh.read("dwh.dim_product")), "checked-sales")
+    wh.replace("staging.sales_quarantine", checked.where(F.col("reason").isNotNull()))
+    wh.replace("staging.sales_stg", checked.where(F.col("reason").isNull()).drop("reason"))
+    return checked
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:

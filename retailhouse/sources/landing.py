@@ -38,9 +38,12 @@ def _filesystem(path: str):
     import pyarrow.fs as pafs
 
     if "://" in path and not path.startswith("file://"):
-        fs, root = pafs.FileSystem.from_uri(path)
+        scheme, rest = path.split("://", 1)
+        if scheme in ("s3a", "s3n"):        # Hadoop's names for the same object store
+            scheme = "s3"
+        fs, root = pafs.FileSystem.from_uri(f"{scheme}://{rest}")
         return fs, root
-    return pafs.LocalFileSystem(), path.removeprefix("file://")
+    return pafs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
 
 
 def list_files(path: str) -> list[tuple[str, str, int]]:
