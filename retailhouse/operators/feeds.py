@@ -1,6 +1,6 @@
 """Pricing formulas that turn drawn feed inputs into landed feed rows.
 
-The upstream feeds draw quantities, price deltas, competitor factors and
+Feed producers draw quantities, price deltas, competitor factors and
 promotion plans; those draws arrive here as input columns, and these
 functions apply the calculations around them.  Each joins its input to the
 catalog's list prices on the product id (an inner join: lines of products

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from retailhouse.operators import dimensions as dims
 from retailhouse.operators import facts, staging
 from retailhouse.operators.merge import DuplicateKeyError, next_id, require_unique, upsert
 from retailhouse.operators.quality import has_rows
+from retailhouse.plans.concurrency import run_concurrently
 from retailhouse.plans.warehouse import Warehouse, load_id_of
 
 log = logging.getLogger(__name__)
@@ -79,12 +81,11 @@ def refresh_staging(wh: Warehouse) -> DataFrame:
     Staging never reads itself, so a failed write is repaired by running
     the refresh again.
     """
-    rows = []
-    for table, (raw, clean, _copy) in STAGING_STEPS.items():
-        n, status = _run(table, lambda raw=raw, clean=clean, table=table: wh.replace(
-            f"staging.{table}", clean(wh.read(raw)), direct=True))
-        rows.append((table, n, status))
-    return report(wh.spark, rows)
+    done = run_concurrently([
+        (table, lambda raw=raw, clean=clean, table=table: _run(table, lambda: wh.replace(
+            f"staging.{table}", clean(wh.read(raw)), direct=True)))
+        for table, (raw, clean, _copy) in STAGING_STEPS.items()])
+    return report(wh.spark, [(table,) + done[table] for table in STAGING_STEPS])
 
 
 class OrphanCheck:
@@ -93,11 +94,13 @@ class OrphanCheck:
     def __init__(self, orphans: DataFrame):
         self.orphans = orphans
         self._found: bool | None = None
+        self._lock = threading.Lock()
 
     def found(self) -> bool:
-        if self._found is None:
-            self._found = has_rows(self.orphans)
-        return self._found
+        with self._lock:
+            if self._found is None:
+                self._found = has_rows(self.orphans)
+            return self._found
 
 
 def _append_fact(wh: Warehouse, table: str, orphans: OrphanCheck | DataFrame | None, rows: DataFrame,
@@ -140,45 +143,41 @@ def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = Fa
     load_id = load_id_of(load_ts)
     token = f"daily-{load_id}"
     spark = wh.spark
-    rows: list[tuple[str, int, str]] = []
 
     def grow(table: str, next_state: Callable[[], DataFrame], step: str = "insert") -> int:
         before = wh.count(table)
         return wh.replace(table, next_state(), f"{token}/{table}/{step}") - before
 
-    products_n, products_status = _run("dim_product", lambda: grow(
-        "dwh.dim_product", lambda: dims.dim_product_insert(wh.read("dwh.dim_product"),
-                                                           wh.read("staging.products_stg"))))
-    dates_n, dates_status = _run("dim_date", lambda: grow(
-        "dwh.dim_date", lambda: dims.dim_date_from_sales(wh.read("dwh.dim_date"), wh.read("staging.sales_stg"))))
-    rows += [("dim_product", products_n, products_status), ("dim_date", dates_n, dates_status)]
-    if infer_members and products_status == dates_status == "ok":
-        _run("dim_product", lambda: grow("dwh.dim_product", lambda: dims.dim_product_infer(
-            wh.read("dwh.dim_product"), [wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
-                                         wh.read("staging.promotions_stg")]), "infer"))
-        _run("dim_store", lambda: grow("dwh.dim_store", lambda: dims.dim_store_infer(
-            wh.read("dwh.dim_store"), wh.read("staging.sales_stg")), "infer"))
-        _run("dim_date", lambda: grow("dwh.dim_date", lambda: dims.dim_date_from_all(
-            wh.read("dwh.dim_date"), wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
-            wh.read("staging.currency_stg"), wh.read("staging.promotions_stg")), "infer"))
+    step1 = run_concurrently([
+        ("dim_product", lambda: _run("dim_product", lambda: grow(
+            "dwh.dim_product", lambda: dims.dim_product_insert(wh.read("dwh.dim_product"),
+                                                               wh.read("staging.products_stg"))))),
+        ("dim_date", lambda: _run("dim_date", lambda: grow(
+            "dwh.dim_date", lambda: dims.dim_date_from_sales(wh.read("dwh.dim_date"),
+                                                             wh.read("staging.sales_stg"))))),
+    ])
+    rows = [("dim_product",) + step1["dim_product"], ("dim_date",) + step1["dim_date"]]
+    dims_ok = all(status == "ok" for _, status in step1.values())
+    if infer_members and dims_ok:
+        run_concurrently([
+            ("dim_product", lambda: _run("dim_product", lambda: grow("dwh.dim_product", lambda: dims.dim_product_infer(
+                wh.read("dwh.dim_product"), [wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
+                                             wh.read("staging.promotions_stg")]), "infer"))),
+            ("dim_store", lambda: _run("dim_store", lambda: grow("dwh.dim_store", lambda: dims.dim_store_infer(
+                wh.read("dwh.dim_store"), wh.read("staging.sales_stg")), "infer"))),
+            ("dim_date", lambda: _run("dim_date", lambda: grow("dwh.dim_date", lambda: dims.dim_date_from_all(
+                wh.read("dwh.dim_date"), wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
+                wh.read("staging.currency_stg"), wh.read("staging.promotions_stg")), "infer"))),
+        ])
     fact_tables = ["fct_sales", "fct_sales_history", "fct_competitors", "fct_currency", "fct_promotions"]
-    if products_status != "ok" or dates_status != "ok":
+    if not dims_ok:
         return report(spark, rows + [(t, 0, "skipped") for t in fact_tables])
 
     sales = wh.read("staging.sales_stg")
-    d_date, d_store, d_product = wh.read("dwh.dim_date"), wh.read("dwh.dim_store"), wh.read("dwh.dim_product")
-    sales_orphans = OrphanCheck(facts.sales_orphans(sales, d_date, d_store, d_product))
-    rows.append(("fct_sales",) + _run("fct_sales", lambda: _append_fact(
-        wh, "dwh.fct_sales", sales_orphans, facts.sales_fact_rows(sales), load_id)))
-    rows.append(("fct_sales_history",) + _run("fct_sales_history", lambda: _append_fact(
-        wh, "dwh.fct_sales_history", sales_orphans, _history_rows(wh, sales, load_ts, load_id), load_id)))
     comp = wh.read("staging.competitors_stg")
-    rows.append(("fct_competitors",) + _run("fct_competitors", lambda: _append_fact(
-        wh, "dwh.fct_competitors", facts.competitor_orphans(comp, d_date, d_product),
-        facts.competitor_fact_rows(comp), load_id)))
     cur = wh.read("staging.currency_stg")
-    rows.append(("fct_currency",) + _run("fct_currency", lambda: _append_fact(
-        wh, "dwh.fct_currency", facts.currency_orphans(cur, d_date), facts.currency_fact_rows(cur), load_id)))
+    d_date, d_store, d_product = wh.read("dwh.dim_date"), wh.read("dwh.dim_store"), wh.read("dwh.dim_product")
+    sales_orphans = OrphanCheck(facts.sales_orphans(sales, d_date, d_store, d_product))
 
     def insert_promotions() -> int:
         current = wh.read("dwh.fct_promotions")
@@ -188,8 +187,19 @@ def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = Fa
         before = wh.count("dwh.fct_promotions")
         return wh.replace("dwh.fct_promotions", current.unionByName(new), f"{token}/dwh.fct_promotions/insert") - before
 
-    rows.append(("fct_promotions",) + _run("fct_promotions", insert_promotions))
-    return report(spark, [(t, n, s) for t, n, s in rows])
+    loaded = run_concurrently([
+        ("fct_sales", lambda: _run("fct_sales", lambda: _append_fact(
+            wh, "dwh.fct_sales", sales_orphans, facts.sales_fact_rows(sales), load_id))),
+        ("fct_sales_history", lambda: _run("fct_sales_history", lambda: _append_fact(
+            wh, "dwh.fct_sales_history", sales_orphans, _history_rows(wh, sales, load_ts, load_id), load_id))),
+        ("fct_competitors", lambda: _run("fct_competitors", lambda: _append_fact(
+            wh, "dwh.fct_competitors", facts.competitor_orphans(comp, d_date, d_product),
+            facts.competitor_fact_rows(comp), load_id))),
+        ("fct_currency", lambda: _run("fct_currency", lambda: _append_fact(
+            wh, "dwh.fct_currency", facts.currency_orphans(cur, d_date), facts.currency_fact_rows(cur), load_id))),
+        ("fct_promotions", lambda: _run("fct_promotions", insert_promotions)),
+    ])
+    return report(spark, rows + [(t,) + loaded[t] for t in fact_tables])
 
 
 # -- full load ----------------------------------------------------------------
@@ -241,9 +251,10 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None) ->
     def token(name: str) -> str:
         return f"{run_id}/{name}"
 
-    for table, (raw, _clean, copy) in STAGING_STEPS.items():
-        step(table, lambda raw=raw, copy=copy, table=table: wh.replace(
-            f"staging.{table}", copy(wh.read(raw)), on_published=hook, direct=True))
+    run_concurrently([
+        (table, lambda raw=raw, copy=copy, table=table: step(table, lambda: wh.replace(
+            f"staging.{table}", copy(wh.read(raw)), on_published=hook, direct=True)))
+        for table, (raw, _clean, copy) in STAGING_STEPS.items()])
 
     def product_step() -> int:
         current = wh.read("dwh.dim_product")
@@ -261,12 +272,14 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None) ->
         before = wh.count(table)
         return wh.replace(table, next_state(), token(table.split(".")[1]), on_published=hook) - before
 
-    step("dim_product", product_step)
-    step("dim_store", lambda: grow("dwh.dim_store", lambda: dims.dim_store_infer(
-        wh.read("dwh.dim_store"), wh.read("staging.sales_stg"))))
-    step("dim_date", lambda: grow("dwh.dim_date", lambda: dims.dim_date_from_all(
-        wh.read("dwh.dim_date"), wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
-        wh.read("staging.currency_stg"), wh.read("staging.promotions_stg"))))
+    run_concurrently([
+        ("dim_product", lambda: step("dim_product", product_step)),
+        ("dim_store", lambda: step("dim_store", lambda: grow("dwh.dim_store", lambda: dims.dim_store_infer(
+            wh.read("dwh.dim_store"), wh.read("staging.sales_stg"))))),
+        ("dim_date", lambda: step("dim_date", lambda: grow("dwh.dim_date", lambda: dims.dim_date_from_all(
+            wh.read("dwh.dim_date"), wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
+            wh.read("staging.currency_stg"), wh.read("staging.promotions_stg"))))),
+    ])
 
     def fact_step(name: str, fn: Callable[[], int]) -> None:
         if any(results.get(d, (0, ""))[1] != "ok" for d in FACT_NEEDS[name]):
@@ -276,19 +289,10 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None) ->
         step(name, fn)
 
     sales = wh.read("staging.sales_stg")
-    d_date, d_store, d_product = wh.read("dwh.dim_date"), wh.read("dwh.dim_store"), wh.read("dwh.dim_product")
-    sales_orphans = OrphanCheck(facts.sales_orphans(sales, d_date, d_store, d_product))
-    fact_step("fct_sales", lambda: _append_fact(wh, "dwh.fct_sales", sales_orphans,
-                                                facts.sales_fact_rows(sales), load_id, hook))
-    fact_step("fct_sales_history", lambda: _append_fact(
-        wh, "dwh.fct_sales_history", sales_orphans, _history_rows(wh, sales, load_ts, load_id), load_id, hook))
     comp = wh.read("staging.competitors_stg")
-    fact_step("fct_competitors", lambda: _append_fact(
-        wh, "dwh.fct_competitors", facts.competitor_orphans(comp, d_date, d_product),
-        facts.competitor_fact_rows(comp), load_id, hook))
     cur = wh.read("staging.currency_stg")
-    fact_step("fct_currency", lambda: _append_fact(
-        wh, "dwh.fct_currency", facts.currency_orphans(cur, d_date), facts.currency_fact_rows(cur), load_id, hook))
+    d_date, d_store, d_product = wh.read("dwh.dim_date"), wh.read("dwh.dim_store"), wh.read("dwh.dim_product")
+    sales_orphans = OrphanCheck(facts.sales_orphans(sales, d_date, d_store, d_product))
 
     def upsert_promotions() -> int:
         batch = wh.read("staging.promotions_stg")
@@ -299,7 +303,20 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None) ->
                    token("fct_promotions"), on_published=hook)
         return batch.count()
 
-    fact_step("fct_promotions", upsert_promotions)
+    run_concurrently([
+        ("fct_sales", lambda: fact_step("fct_sales", lambda: _append_fact(
+            wh, "dwh.fct_sales", sales_orphans, facts.sales_fact_rows(sales), load_id, hook))),
+        ("fct_sales_history", lambda: fact_step("fct_sales_history", lambda: _append_fact(
+            wh, "dwh.fct_sales_history", sales_orphans, _history_rows(wh, sales, load_ts, load_id), load_id,
+            hook))),
+        ("fct_competitors", lambda: fact_step("fct_competitors", lambda: _append_fact(
+            wh, "dwh.fct_competitors", facts.competitor_orphans(comp, d_date, d_product),
+            facts.competitor_fact_rows(comp), load_id, hook))),
+        ("fct_currency", lambda: fact_step("fct_currency", lambda: _append_fact(
+            wh, "dwh.fct_currency", facts.currency_orphans(cur, d_date), facts.currency_fact_rows(cur), load_id,
+            hook))),
+        ("fct_promotions", lambda: fact_step("fct_promotions", upsert_promotions)),
+    ])
     return report(wh.spark, [(t,) + results[t] for t in FULL_LOAD_TABLES])
 
 

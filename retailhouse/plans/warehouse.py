@@ -113,10 +113,11 @@ class Warehouse:
         return self.spark.createDataFrame(rows, "table string, column string, type string")
 
     def seed(self, tables: list[str]) -> None:
-        """Copy the prior state of warehouse tables from the feeds folder."""
-        for table in tables:
-            name = table.split(".")[1]
-            self.replace(table, read_feed(self.spark, self.feeds, name), direct=True)
+        """Copy the prior state of warehouse tables from the feeds folder, concurrently."""
+        from retailhouse.plans.concurrency import run_concurrently
+
+        run_concurrently([(table, lambda table=table: self.replace(
+            table, read_feed(self.spark, self.feeds, table.split(".")[1]), direct=True)) for table in tables])
 
     # -- reads -------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
