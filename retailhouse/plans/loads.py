@@ -103,12 +103,20 @@ class OrphanCheck:
             return self._found
 
 
+# How a load writes the sales, competitor and currency facts: 'append' adds
+# this load's rows to earlier loads' rows; 'replace' keeps only this load's.
+# The sales history always appends.
+FACT_MODES = ("append", "replace")
+
+
 def _append_fact(wh: Warehouse, table: str, orphans: OrphanCheck | DataFrame | None, rows: DataFrame,
-                 load_id: str, hook: Hook | None = None) -> int:
+                 load_id: str, hook: Hook | None = None, mode: str = "append") -> int:
     if isinstance(orphans, DataFrame):
         orphans = OrphanCheck(orphans)
     if orphans is not None and orphans.found():
         raise Refused(f"{table} holds keys missing from their dimensions")
+    if mode == "replace":
+        return wh.replace_with_load(table, rows, load_id, on_published=hook)
     return wh.append(table, rows, load_id, on_published=hook)
 
 
@@ -131,15 +139,20 @@ def _history_rows(wh: Warehouse, sales_stg: DataFrame, load_ts: dt.datetime, loa
     return facts.sales_history_rows(sales_stg, load_ts, first)
 
 
-def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = False) -> DataFrame:
+def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = False,
+                   fact_mode: str = "append") -> DataFrame:
     """Daily staging-to-warehouse load.
 
     Step 1 inserts new products and new sale dates (existing members win).
     Step 2 loads each fact on its own: the four append-only facts and the
     insert-only promotions, each refused whole on an orphan key.
     ``infer_members`` also adds placeholder products, stores and dates for
-    keys the staged facts use, so that nothing is refused.
+    keys the staged facts use, so that nothing is refused.  ``fact_mode``
+    'replace' makes the sales, competitor and currency facts hold only this
+    load's rows instead of adding them to earlier loads'.
     """
+    if fact_mode not in FACT_MODES:
+        raise ValueError(f"fact_mode must be one of {FACT_MODES}")
     load_id = load_id_of(load_ts)
     token = f"daily-{load_id}"
     spark = wh.spark
@@ -189,14 +202,15 @@ def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = Fa
 
     loaded = run_concurrently([
         ("fct_sales", lambda: _run("fct_sales", lambda: _append_fact(
-            wh, "dwh.fct_sales", sales_orphans, facts.sales_fact_rows(sales), load_id))),
+            wh, "dwh.fct_sales", sales_orphans, facts.sales_fact_rows(sales), load_id, mode=fact_mode))),
         ("fct_sales_history", lambda: _run("fct_sales_history", lambda: _append_fact(
             wh, "dwh.fct_sales_history", sales_orphans, _history_rows(wh, sales, load_ts, load_id), load_id))),
         ("fct_competitors", lambda: _run("fct_competitors", lambda: _append_fact(
             wh, "dwh.fct_competitors", facts.competitor_orphans(comp, d_date, d_product),
-            facts.competitor_fact_rows(comp), load_id))),
+            facts.competitor_fact_rows(comp), load_id, mode=fact_mode))),
         ("fct_currency", lambda: _run("fct_currency", lambda: _append_fact(
-            wh, "dwh.fct_currency", facts.currency_orphans(cur, d_date), facts.currency_fact_rows(cur), load_id))),
+            wh, "dwh.fct_currency", facts.currency_orphans(cur, d_date), facts.currency_fact_rows(cur), load_id,
+            mode=fact_mode))),
         ("fct_promotions", lambda: _run("fct_promotions", insert_promotions)),
     ])
     return report(spark, rows + [(t,) + loaded[t] for t in fact_tables])
@@ -217,7 +231,7 @@ FACT_NEEDS = {
 }
 
 
-def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None) -> DataFrame:
+def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None, fact_mode: str = "append") -> DataFrame:
     """Manual full load: raw copied to staging, dimensions upserted and inferred, facts loaded.
 
     Staging is replaced by uncleaned copies; ``dim_product`` is upserted
@@ -229,8 +243,10 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None) ->
     Calling it again with the same ``load_ts`` resumes an interrupted run.
     ``hook(step, phase)`` is called at phase 'start' of each step and at
     'before_publish' of each write; raising ``LoadInterrupted`` from it stops
-    the load there.
+    the load there.  ``fact_mode`` is as in ``load_warehouse``.
     """
+    if fact_mode not in FACT_MODES:
+        raise ValueError(f"fact_mode must be one of {FACT_MODES}")
     load_id = load_id_of(load_ts)
     run_id = f"full-{load_id}"
     done = wh.journal(run_id)
@@ -305,16 +321,16 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None) ->
 
     run_concurrently([
         ("fct_sales", lambda: fact_step("fct_sales", lambda: _append_fact(
-            wh, "dwh.fct_sales", sales_orphans, facts.sales_fact_rows(sales), load_id, hook))),
+            wh, "dwh.fct_sales", sales_orphans, facts.sales_fact_rows(sales), load_id, hook, fact_mode))),
         ("fct_sales_history", lambda: fact_step("fct_sales_history", lambda: _append_fact(
             wh, "dwh.fct_sales_history", sales_orphans, _history_rows(wh, sales, load_ts, load_id), load_id,
             hook))),
         ("fct_competitors", lambda: fact_step("fct_competitors", lambda: _append_fact(
             wh, "dwh.fct_competitors", facts.competitor_orphans(comp, d_date, d_product),
-            facts.competitor_fact_rows(comp), load_id, hook))),
+            facts.competitor_fact_rows(comp), load_id, hook, fact_mode))),
         ("fct_currency", lambda: fact_step("fct_currency", lambda: _append_fact(
             wh, "dwh.fct_currency", facts.currency_orphans(cur, d_date), facts.currency_fact_rows(cur), load_id,
-            hook))),
+            hook, fact_mode))),
         ("fct_promotions", lambda: fact_step("fct_promotions", upsert_promotions)),
     ])
     return report(wh.spark, [(t,) + results[t] for t in FULL_LOAD_TABLES])

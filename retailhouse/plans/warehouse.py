@@ -201,6 +201,22 @@ class Warehouse:
         return write_counted(rows, lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                              .partitionBy(schemas.LOAD_COLUMN).parquet(self.path(table)))
 
+    def replace_with_load(self, table: str, df: DataFrame, load_id: str, on_published=None) -> int:
+        """Make one load's rows the whole content of an append-only table.
+
+        Earlier loads' partitions are dropped.  Writing the same load again
+        gives the same table.
+        """
+        if table not in schemas.APPEND_ONLY:
+            raise ValueError(f"{table} is not an append-only table")
+        target = schemas.schema(table)
+        rows = df.select([F.col(f.name).cast(f.dataType) for f in target.fields]).withColumn(
+            schemas.LOAD_COLUMN, F.lit(load_id))
+        if on_published is not None:
+            on_published(table, "before_publish")
+        return write_counted(rows, lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "static")
+                             .partitionBy(schemas.LOAD_COLUMN).parquet(self.path(table)))
+
     def append_rows(self, table: str, df: DataFrame) -> int:
         """Plain ``INSERT ... SELECT`` into a table that is not load-partitioned; duplicates are kept.
 

@@ -67,6 +67,18 @@ def test_second_full_load_doubles_appends_only(spark, feeds):
     assert max(first_ids) < min(second_ids)
 
 
+def test_replace_mode_keeps_one_load_of_facts_but_all_history(spark, feeds):
+    wh = loads.prepare_warehouse(spark, new_location(spark), feeds)
+    loads.full_load(wh, T1, fact_mode="replace")
+    first = {t: wh.count(f"dwh.{t}") for t in loads.WAREHOUSE_TABLES}
+    loads.full_load(wh, T2, fact_mode="replace")
+    for t in ("fct_sales", "fct_competitors", "fct_currency"):
+        assert wh.count(f"dwh.{t}") == first[t]
+    assert wh.count("dwh.fct_sales_history") == 2 * first["fct_sales_history"]
+    with pytest.raises(ValueError):
+        loads.full_load(wh, T2, fact_mode="merge")
+
+
 def test_same_load_time_again_changes_nothing(spark, feeds):
     wh = loads.prepare_warehouse(spark, new_location(spark), feeds)
     loads.full_load(wh, T1)
