@@ -135,3 +135,17 @@ def test_create_makes_every_table_once(spark):
     assert first.count() == sum(len(schemas.columns(t)) for t in schemas.TABLES)
     wh.create()
     assert all(wh.count(t) == 0 for t in schemas.TABLES)
+
+
+def test_failed_dimension_leaves_it_unchanged_and_skips_facts(spark):
+    from tests.feeds import retail_feeds
+
+    bad = retail_feeds(spark, extra_sales=[(dt.datetime(2024, 3, 4, 9), None, 10, 1, None)])
+    wh = loads.prepare_warehouse(spark, new_location(spark), bad)
+    before = bag(tuple(r) for r in wh.read("dwh.dim_store").collect())
+    rep = report(loads.full_load(wh, T1))
+    assert rep["dim_store"] == (0, "failed")
+    assert bag(tuple(r) for r in wh.read("dwh.dim_store").collect()) == before
+    for fact in ("fct_sales", "fct_sales_history", "fct_competitors"):
+        assert rep[fact] == (0, "skipped") and wh.count(f"dwh.{fact}") == 0
+    assert rep["fct_currency"][1] == "ok" and rep["fct_promotions"][1] == "ok"
