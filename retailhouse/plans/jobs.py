@@ -430,16 +430,16 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = staging.clean_sales(f.sales_generated)
     sales_fks = [("sale_date", f.dim_date, "date_id"), ("store_id", f.dim_store, "store_id"),
                  ("product_id", f.dim_product, "product_id")]
-    parts = [("fct_sales", sales, sales_fks), ("fct_sales_history", sales, sales_fks),
-             ("fct_competitors", staging.clean_competitor_prices(f.competitors_api),
+    # both sales facts load the same staged batch: check it once, report it for each
+    sales_facts = F.explode(F.array(F.lit("fct_sales"), F.lit("fct_sales_history"))).alias("fact")
+    out = foreign_key_report(sales, sales_fks).select(sales_facts, "column", "value", "n")
+    parts = [("fct_competitors", staging.clean_competitor_prices(f.competitors_api),
               [("check_date", f.dim_date, "date_id"), ("product_id", f.dim_product, "product_id")]),
              ("fct_currency", staging.clean_currency_rates(f.currency_rates), [("rate_date", f.dim_date, "date_id")]),
              ("fct_promotions", staging.clean_promotions(f.promotions_api),
               [("product_id", f.dim_product, "product_id")])]
-    out = None
     for fact, batch, fks in parts:
-        part = foreign_key_report(batch, fks).select(F.lit(fact).alias("fact"), "column", "value", "n")
-        out = part if out is None else out.unionByName(part)
+        out = out.unionByName(foreign_key_report(batch, fks).select(F.lit(fact).alias("fact"), "column", "value", "n"))
     return out
 
 
