@@ -413,8 +413,9 @@ def quarantine_invalid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                 staging.clean_products(f.products_catalog)))
     checked = wh.materialize(profiling.quarantine_reasons(staging.copy_sales(f.sales_generated), f.dim_store,
                                                          wh.read("dwh.dim_product")), "checked-sales")
-    wh.replace("staging.sales_quarantine", checked.where(F.col("reason").isNotNull()))
-    wh.replace("staging.sales_stg", checked.where(F.col("reason").isNull()).drop("reason"))
+    # both tables are rebuilt from the checked lines, never from themselves: written in place
+    wh.replace("staging.sales_quarantine", checked.where(F.col("reason").isNotNull()), direct=True)
+    wh.replace("staging.sales_stg", checked.where(F.col("reason").isNull()).drop("reason"), direct=True)
     return checked
 
 
@@ -469,7 +470,7 @@ def parse_csv_sales_records(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, ["staging.csv_quarantine"])
     valid, quarantine = csv_text.validate_sale_records(
         csv_text.split_csv_records(Feeds(spark, data_dir).raw_sales))
-    wh.replace("staging.csv_quarantine", quarantine)
+    wh.replace("staging.csv_quarantine", quarantine, direct=True)
     return valid
 
 
