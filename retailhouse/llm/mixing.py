@@ -15,7 +15,7 @@ from retailhouse.llm.text import WORD_PATTERN, stored, text_or_empty
 
 MAX_COPIES = 3
 WEIGHTS = (1, 2, 3)
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 5_000
 DRAWS = 2 ** 52
 
 

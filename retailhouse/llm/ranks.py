@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 5_000
 
 
 def number_within(df: DataFrame, group: str, keys: list[str], name: str, largest_group: int) -> DataFrame:
