@@ -11,6 +11,8 @@ likeness.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +30,9 @@ ROWS_PER_SLICE = 2_000
 MAX_SLICES = 100_000
 
 
-def _hashes(parts: Column, seed: int) -> Column:
-    return F.transform(parts, lambda part: F.xxhash64(F.lit(seed), part))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once and use it several times in one expression."""
+    return F.transform(F.array(value), lambda x: use(x))[0]
 
 
 def _total(hashes: Column, shift: int = 0, mask: int = MODULUS_MASK) -> Column:
@@ -39,13 +42,21 @@ def _total(hashes: Column, shift: int = 0, mask: int = MODULUS_MASK) -> Column:
     return F.aggregate(hashes, F.lit(0).cast("long"), add)
 
 
+def _rehashed(values: Column, seed: int) -> Column:
+    return F.transform(values, lambda x: F.xxhash64(F.lit(seed), x))
+
+
 def vector(text: Column) -> Column:
-    """The fingerprint of a text as an array of numbers; the first is its number of sentences."""
-    paragraphs, sentences = F.split(text, r"\n", -1), F.split(text, SENTENCE_END, -1)
-    wide = [_total(_hashes(paragraphs, seed)) for seed in range(WIDE_NUMBERS)]
-    counts = [_total(_hashes(sentences, WIDE_NUMBERS + seed), shift, LOW_BITS)
-              for seed in range(SEEDS) for shift in range(COUNTER_BITS)]
-    return F.array(F.size(sentences).cast("long"), *wide, *counts)
+    """The fingerprint of a text as an array of numbers: paragraph sums, the number of sentences, and counters."""
+    def wide(paragraphs: Column) -> Column:
+        return F.array(*[_total(_rehashed(paragraphs, seed)) for seed in range(WIDE_NUMBERS)])
+
+    def counts(hashes: Column) -> Column:
+        return F.array(*[_total(hashes, shift, LOW_BITS) for shift in range(COUNTER_BITS)])
+
+    sentences = F.transform(F.split(text, SENTENCE_END, -1), lambda s: F.xxhash64(s))
+    return F.concat(_with(F.split(text, r"\n", -1), wide), _with(sentences, lambda hashes: F.concat(
+        F.array(F.size(hashes).cast("long")), counts(hashes), _with(_rehashed(hashes, 1), counts))))
 
 
 def as_text(fingerprint: Column) -> Column:
@@ -67,7 +78,7 @@ def likeness(one: Column, other: Column) -> Column:
                         (total["bb"] + pair["b"] * pair["b"]).alias("bb"))
 
     pairs = F.zip_with(counters(one), counters(other),
-                       lambda x, y: F.struct(lean(x, one[0]).alias("a"), lean(y, other[0]).alias("b")))
+                       lambda x, y: F.struct(lean(x, one[WIDE_NUMBERS]).alias("a"), lean(y, other[WIDE_NUMBERS]).alias("b")))
     cosine = F.aggregate(pairs, F.struct(*[F.lit(0.0).alias(name) for name in ("ab", "aa", "bb")]), add,
                          lambda total: F.coalesce(F.try_divide(total["ab"], F.sqrt(total["aa"] * total["bb"])), F.lit(0.0)))
     return F.when(one == other, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)))

@@ -112,9 +112,15 @@ def _estimated(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
 
 
 def _leader_pairs(members: DataFrame, salt: int) -> DataFrame:
-    """Each bucket's leader beside every member of another component; the bucket's hash choice differs by band."""
+    """Each bucket's leader beside every member of another component.
+
+    First the leader is the member with the most neighbours over all its
+    buckets, which in a family of copies is the text they stem from; later
+    it is a member drawn for each band.
+    """
+    choice = -F.col("neighbours") if not salt else F.xxhash64("node", "band", F.lit(salt))
     leaders = (members.groupBy("band", "key")
-               .agg(F.min(F.struct(F.xxhash64("node", "band", F.lit(salt)), "node", "component")).alias("leader"),
+               .agg(F.min(F.struct(choice.alias("choice"), "node", "component")).alias("leader"),
                     F.min("component").alias("lowest"), F.max("component").alias("highest"))
                .where("lowest < highest").select("band", "key", F.col("leader.node").alias("other"),
                                                  F.col("leader.component").alias("other_component")))
@@ -147,8 +153,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = stored(with_set.groupBy("set_hash", "n_shingles")
                    .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "sets")
     buckets = nodes.select("node", F.posexplode("bands").alias("band", "key"))
-    shared = buckets.groupBy("band", "key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a < b")
-    buckets = stored(buckets.join(shared.select("band", "key"), ["band", "key"]), "buckets")
+    shared = (buckets.groupBy("band", "key")
+              .agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("members")).where("a < b"))
+    buckets = stored(buckets.join(shared.select("band", "key", "members"), ["band", "key"]), "buckets")
+    neighbours = buckets.groupBy("node").agg(F.sum("members").alias("neighbours"))
+    buckets = buckets.drop("members")
 
     in_buckets = buckets.select(F.col("node").alias("doc_id")).distinct()
     sets = stored(docs.select("doc_id", text_or_empty("text").alias("text")).join(in_buckets, "doc_id", "left_semi")
@@ -160,6 +169,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = None
     for attempt in range(LEADER_ROUNDS + 1):
         members = buckets.join(components, "node")
+        if not attempt:
+            members = members.join(neighbours, "node")
         pairs = _leader_pairs(members, attempt) if attempt < LEADER_ROUNDS else _remaining_pairs(members)
         found = stored(_confirmed(pairs, nodes, sets), "links")
         if found.isEmpty():
