@@ -11,7 +11,9 @@ from __future__ import annotations
 import bisect
 import os
 import re
+import struct
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -23,7 +25,7 @@ from retailhouse.llm.text import stored, text_or_empty
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 800_000
 CACHED_LENGTH = 64
 
 
@@ -46,28 +48,32 @@ class ChunkEncoder:
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
         if self.whole.search(text):
             return self.encode_all([text])[0]
         first, *rest = text.split(" ")
-        chunks = [first, *[" " + part for part in rest]]
         known = self.known
-        new = list({chunk for chunk in chunks if chunk not in known})
-        if new:
-            if len(known) > CACHED_CHUNKS:
-                known.clear()
-                new = list(set(chunks))
-            known.update(zip(new, self.encode_all(new), strict=True))
-        ids = b"".join(map(known.__getitem__, chunks))
-        for chunk in new:
-            if len(chunk) > CACHED_LENGTH:
-                del known[chunk]
+        new = list(set(rest).difference(known))
+        if new and len(known) > CACHED_CHUNKS:
+            known.clear()
+            new = list(set(rest))
+        known.update(zip(new, self.encode_all([" " + part for part in new]), strict=True))
+        ids = b"".join([self.encode_all([first])[0], *map(known.__getitem__, rest)])
+        for part in new:
+            if len(part) > CACHED_LENGTH:
+                del known[part]
         return ids
 
 
+@cache
+def _encoder(tokenizer_path: str) -> ChunkEncoder:
+    """One encoder per Python worker, which later tasks of that worker find warm."""
+    return ChunkEncoder(tokenizer_path)
+
+
 def tokenize_pieces(text: Column | str, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> Column:
     """Per text, an array of pieces (piece, start, length, ids) of at most `size` tokens.
 
@@ -78,7 +84,7 @@ def tokenize_pieces(text: Column | str, tokenizer_path: str, size: int = SEQUENC
     @F.pandas_udf("array<struct<piece: int, start: long, length: long, ids: binary>>")
     def pieces(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = ChunkEncoder(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for texts in batches:
             out = []
