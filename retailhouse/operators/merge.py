@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailhouse.config import new_location
 from retailhouse.functions import ts_literal
 
 
@@ -101,14 +102,17 @@ def next_id(target: DataFrame, id_col: str) -> int:
 def assign_ids(batch: DataFrame, id_col: str, start: int) -> DataFrame:
     """Number the batch ``start, start+1, ...`` without gaps, in parallel.
 
-    Rows are numbered within their input partition; each partition is
-    offset by the row counts of the partitions before it.  Only one count
-    per partition reaches the driver.  Call it on a stored table (a Parquet
-    scan), whose partitions are the same on every evaluation, so the ids
-    are stable under re-execution.
+    The rows are first stored below the shared work folder, each with its
+    partition and its position there.  Each partition is then offset by the
+    row counts of the partitions before it.  Counting and numbering read the
+    same stored columns, so no row is lost or numbered twice however the
+    table is split when it is read again.  Only one count per partition
+    reaches the driver.
     """
-    tagged = batch.withColumn("__part", F.spark_partition_id()).withColumn(
-        "__mono", F.monotonically_increasing_id())
+    path = new_location(batch.sparkSession, "numbered")
+    (batch.withColumn("__part", F.spark_partition_id()).withColumn("__mono", F.monotonically_increasing_id())
+     .write.parquet(path))
+    tagged = batch.sparkSession.read.parquet(path)
     counts = sorted((r[0], r[1]) for r in tagged.groupBy("__part").count().collect())
     offsets, running = [], 0
     for part, n in counts:

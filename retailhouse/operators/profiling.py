@@ -20,8 +20,13 @@ from retailhouse.operators.merge import absent_from
 
 def column_profile(table: str, df: DataFrame) -> DataFrame:
     """Per column of ``df``: table rows, NULL values and distinct non-NULL values."""
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value"))
-                                for c in df.columns]))
+    def value(name: str, kind: str) -> F.Column:
+        if kind == "timestamp":  # as text, the hour that clocks repeat would count once
+            return F.unix_micros(name).cast("string")
+        return F.sha2(name, 256) if kind == "string" else F.col(name).cast("string")
+
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), value(c, kind).alias("value"))
+                                for c, kind in df.dtypes]))
     counted = df.select(pairs.alias("p")).select("p.column", "p.value").groupBy("column", "value").count()
     return counted.groupBy("column").agg(
         F.sum("count").cast("bigint").alias("rows"),

@@ -84,8 +84,9 @@ def conform_schema(batch: DataFrame, table: str) -> DataFrame:
     Omitted columns become NULL; a column the table lacks is an error.  A
     value that does not fit its column type (numeric overflow) and text
     longer than the table's limit fail the whole batch when it is
-    evaluated, whatever the session's ANSI setting; text is never
-    truncated.
+    returned, whatever the session's ANSI setting; text is never
+    truncated.  The batch is checked before this returns, so that no later
+    step can leave the check out.
     """
     target = schemas.schema(table)
     names = {f.name for f in target.fields}
@@ -110,4 +111,6 @@ def conform_schema(batch: DataFrame, table: str) -> DataFrame:
                                               F.substring(c, 1, 40)))
                        ).otherwise(c).cast(field.dataType)
         cols.append(c.alias(field.name))
-    return batch.select(cols)
+    conformed = batch.select(cols)
+    conformed.agg(*[F.count(c) for c in conformed.columns]).collect()  # reads every value
+    return conformed

@@ -12,6 +12,7 @@ Jobs that write build a fresh warehouse below the session's
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from retailhouse.operators.quality import check_primary_key as primary_key_repor
 from retailhouse.operators.quality import conform_schema as conform_to_table
 from retailhouse.operators.quality import has_rows
 from retailhouse.plans import loads
-from retailhouse.plans.warehouse import Warehouse, path_exists
+from retailhouse.plans.warehouse import Warehouse
 from retailhouse.sources import csv_text, payloads
 from retailhouse.sources.feeds import Feeds
 
@@ -169,44 +170,33 @@ def dim_date_from_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # -- facts and pipelines ---------------------------------------------------------
-# Warehouses already loaded in this session, by (data_dir, load times).  A
-# full load is journaled, so running it again on the same warehouse with
-# the same load time only confirms the journal; reporting jobs therefore
-# share one loaded warehouse instead of each reloading it.
-_LOADED: dict[tuple[int, str, tuple[dt.datetime, ...]], str] = {}
-
-
-def _full_reloaded(spark: SparkSession, data_dir: str, runs: tuple[dt.datetime, ...] = (LOAD_TS,)) -> Warehouse:
-    key = (id(spark.sparkContext), data_dir, runs)
-    location = _LOADED.get(key)
-    if location is None or not path_exists(spark, location):
-        wh = loads.prepare_warehouse(spark, new_location(spark), data_dir)
-    else:
-        wh = Warehouse(spark, location, data_dir)
+def _full_reloaded(spark: SparkSession, data_dir: str, only: Iterable[str] = loads.WAREHOUSE_TABLES,
+                   runs: tuple[dt.datetime, ...] = (LOAD_TS,)) -> Warehouse:
+    """A new warehouse after full loads of the folder, with the steps that the named tables need."""
+    wh = loads.prepare_warehouse(spark, new_location(spark), data_dir)
     for ts in runs:
-        loads.full_load(wh, ts)
-    _LOADED[key] = wh.location
+        loads.full_load(wh, ts, strict=True, only=only)
     return wh
 
 
 def fct_sales_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales fact after a full load: staged sales appended after the key checks."""
-    return _full_reloaded(spark, data_dir).read("dwh.fct_sales")
+    return _full_reloaded(spark, data_dir, ["fct_sales"]).read("dwh.fct_sales")
 
 
 def fct_sales_history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales history after a full load: one snapshot with new ids and one load time."""
-    return _full_reloaded(spark, data_dir).read("dwh.fct_sales_history")
+    return _full_reloaded(spark, data_dir, ["fct_sales_history"]).read("dwh.fct_sales_history")
 
 
 def fct_competitors_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competitor fact after a full load."""
-    return _full_reloaded(spark, data_dir).read("dwh.fct_competitors")
+    return _full_reloaded(spark, data_dir, ["fct_competitors"]).read("dwh.fct_competitors")
 
 
 def fct_currency_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Currency fact after a full load."""
-    return _full_reloaded(spark, data_dir).read("dwh.fct_currency")
+    return _full_reloaded(spark, data_dir, ["fct_currency"]).read("dwh.fct_currency")
 
 
 def fct_promotions_insert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,36 +232,35 @@ def fct_promotions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five staging tables, cleaned; report rows per table."""
     wh = _warehouse(spark, data_dir)
-    return loads.refresh_staging(wh)
+    return loads.refresh_staging(wh, strict=True)
 
 
 def daily_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily refresh then the daily warehouse load; report per written table."""
     wh = loads.prepare_warehouse(spark, new_location(spark), data_dir)
-    loads.refresh_staging(wh)
-    return loads.load_warehouse(wh, LOAD_TS)
+    return loads.daily_run(wh, LOAD_TS, strict=True)[1]
 
 
 def full_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manual full load over the given warehouse state; report per written table."""
     wh = loads.prepare_warehouse(spark, new_location(spark), data_dir)
-    return loads.full_load(wh, LOAD_TS)
+    return loads.full_load(wh, LOAD_TS, strict=True)
 
 
 def full_reload_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes after two full loads on unchanged raw data."""
-    return loads.table_sizes(_full_reloaded(spark, data_dir, (LOAD_TS, RERUN_TS)))
+    return loads.table_sizes(_full_reloaded(spark, data_dir, runs=(LOAD_TS, RERUN_TS)))
 
 
 def sales_history_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, quantity, revenue and id range per load after two full loads."""
-    wh = _full_reloaded(spark, data_dir, (LOAD_TS, RERUN_TS))
+    wh = _full_reloaded(spark, data_dir, ["fct_sales_history"], (LOAD_TS, RERUN_TS))
     return analytics.sales_history_by_load(wh.read("dwh.fct_sales_history"))
 
 
 def latest_sales_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest load's rows of the sales history after two full loads."""
-    wh = _full_reloaded(spark, data_dir, (LOAD_TS, RERUN_TS))
+    wh = _full_reloaded(spark, data_dir, ["fct_sales_history"], (LOAD_TS, RERUN_TS))
     loaded = wh.loads("dwh.fct_sales_history")
     if not loaded:
         return analytics.latest_snapshot(wh.read("dwh.fct_sales_history"))
@@ -295,7 +284,7 @@ def warehouse_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- star schema analytics ----------------------------------------------------------
 def _star(spark: SparkSession, data_dir: str) -> Warehouse:
-    return _full_reloaded(spark, data_dir)
+    return _full_reloaded(spark, data_dir, ["fct_sales"])
 
 
 def sales_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -560,3 +549,22 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     holidays = f.dim_date.where(F.col("is_holiday")).select("date_id")
     return forecast.product_demand_forecast(staging.clean_sales(f.sales_generated), active.select("day", "product_id"),
                                             holidays)
+
+
+NAMED_TABLES = [
+    "raw.sales_generated", "raw.competitors_api", "raw.currency_rates", "raw.products_catalog", "raw.promotions_api",
+    "raw.raw_sales", "staging.sales_stg", "staging.competitors_stg", "staging.currency_stg", "staging.products_stg",
+    "staging.promotions_stg", "staging.sales", *[f"dwh.{table}" for table in loads.WAREHOUSE_TABLES],
+]
+
+
+def warehouse_tables_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name every table of a loaded warehouse in SQL, and count its rows under that name."""
+    from retailhouse.plans.csv_path import load_csv
+
+    wh = _full_reloaded(spark, data_dir)
+    wh.create(["raw.raw_sales"])
+    wh.create()
+    load_csv(wh, Feeds(spark, data_dir).raw_sales.select("source", "data"), None, LOAD_TS)
+    wh.register(NAMED_TABLES)
+    return spark.sql(" UNION ALL ".join(f"SELECT '{t}' AS table, count(*) AS row_count FROM {t}" for t in NAMED_TABLES))

@@ -18,7 +18,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from retailhouse.operators import dimensions as dims
 from retailhouse.operators import facts, staging
 from retailhouse.operators.merge import DuplicateKeyError, next_id, require_unique, upsert
-from retailhouse.operators.quality import has_rows
+from retailhouse.operators.quality import ConstraintError, has_rows
 from retailhouse.plans.concurrency import run_concurrently
 from retailhouse.plans.warehouse import Warehouse, load_id_of
 
@@ -59,8 +60,13 @@ def report(spark: SparkSession, rows: list[tuple[str, int, str]]) -> DataFrame:
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
-def _run(name: str, fn: Callable[[], int]) -> tuple[int, str]:
-    """Run one step; map its outcome to (rows_written, status)."""
+def is_data_fault(error: Exception) -> bool:
+    """Whether a step failed because of its rows: a NULL or repeated key, or a value its column refuses."""
+    return isinstance(error, (DuplicateKeyError, ConstraintError)) or "USER_RAISED_EXCEPTION" in str(error)
+
+
+def _run(unexpected: list[Exception], name: str, fn: Callable[[], int]) -> tuple[int, str]:
+    """Run one step; map its outcome to (rows_written, status), and remember errors that are no fault of the data."""
     try:
         return int(fn()), "ok"
     except LoadInterrupted:
@@ -70,22 +76,50 @@ def _run(name: str, fn: Callable[[], int]) -> tuple[int, str]:
         return 0, "refused"
     except Exception as e:  # a failed table must not stop the others
         log.warning("%s failed: %s", name, e)
+        if not is_data_fault(e):
+            unexpected.append(e)
         return 0, "failed"
 
 
 # -- daily path ---------------------------------------------------------------
-def refresh_staging(wh: Warehouse) -> DataFrame:
+def _finish(wh: Warehouse, rows: list[tuple[str, int, str]], unexpected: list[Exception], strict: bool) -> DataFrame:
+    """The report; a strict caller gets the first unexpected error instead."""
+    if strict and unexpected:
+        raise unexpected[0]
+    return report(wh.spark, rows)
+
+
+def refresh_staging(wh: Warehouse, strict: bool = False) -> DataFrame:
     """Rebuild the five staging tables from all raw rows, cleaned and deduplicated.
 
     Each table is emptied and refilled, so an empty feed leaves it empty.
     Staging never reads itself, so a failed write is repaired by running
-    the refresh again.
+    the refresh again.  ``strict`` raises an error that is no fault of the
+    data, after all tables were tried.
     """
+    unexpected: list[Exception] = []
+    attempt = partial(_run, unexpected)
     done = run_concurrently([
-        (table, lambda raw=raw, clean=clean, table=table: _run(table, lambda: wh.replace(
+        (table, lambda raw=raw, clean=clean, table=table: attempt(table, lambda: wh.replace(
             f"staging.{table}", clean(wh.read(raw)), direct=True)))
         for table, (raw, clean, _copy) in STAGING_STEPS.items()])
-    return report(wh.spark, [(table,) + done[table] for table in STAGING_STEPS])
+    return _finish(wh, [(table,) + done[table] for table in STAGING_STEPS], unexpected, strict)
+
+
+DAILY_TABLES = ["dim_product", "dim_date", "fct_sales", "fct_sales_history", "fct_competitors", "fct_currency",
+                "fct_promotions"]
+
+
+def daily_run(wh: Warehouse, load_ts: dt.datetime, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The daily chain: rebuild staging, and load the warehouse only if all five staging tables succeeded.
+
+    Returns both reports.  Otherwise the warehouse tables are 'skipped' and
+    stay as they are.
+    """
+    staged = refresh_staging(wh, strict)
+    if any(row.status != "ok" for row in staged.collect()):
+        return staged, report(wh.spark, [(table, 0, "skipped") for table in DAILY_TABLES])
+    return staged, load_warehouse(wh, load_ts, strict=strict)
 
 
 class OrphanCheck:
@@ -140,7 +174,7 @@ def _history_rows(wh: Warehouse, sales_stg: DataFrame, load_ts: dt.datetime, loa
 
 
 def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = False,
-                   fact_mode: str = "append") -> DataFrame:
+                   fact_mode: str = "append", strict: bool = False) -> DataFrame:
     """Daily staging-to-warehouse load.
 
     Step 1 inserts new products and new sale dates (existing members win).
@@ -155,17 +189,18 @@ def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = Fa
         raise ValueError(f"fact_mode must be one of {FACT_MODES}")
     load_id = load_id_of(load_ts)
     token = f"daily-{load_id}"
-    spark = wh.spark
+    unexpected: list[Exception] = []
+    attempt = partial(_run, unexpected)
 
     def grow(table: str, next_state: Callable[[], DataFrame], step: str = "insert") -> int:
         before = wh.count(table)
         return wh.replace(table, next_state(), f"{token}/{table}/{step}") - before
 
     step1 = run_concurrently([
-        ("dim_product", lambda: _run("dim_product", lambda: grow(
+        ("dim_product", lambda: attempt("dim_product", lambda: grow(
             "dwh.dim_product", lambda: dims.dim_product_insert(wh.read("dwh.dim_product"),
                                                                wh.read("staging.products_stg"))))),
-        ("dim_date", lambda: _run("dim_date", lambda: grow(
+        ("dim_date", lambda: attempt("dim_date", lambda: grow(
             "dwh.dim_date", lambda: dims.dim_date_from_sales(wh.read("dwh.dim_date"),
                                                              wh.read("staging.sales_stg"))))),
     ])
@@ -173,18 +208,18 @@ def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = Fa
     dims_ok = all(status == "ok" for _, status in step1.values())
     if infer_members and dims_ok:
         run_concurrently([
-            ("dim_product", lambda: _run("dim_product", lambda: grow("dwh.dim_product", lambda: dims.dim_product_infer(
+            ("dim_product", lambda: attempt("dim_product", lambda: grow("dwh.dim_product", lambda: dims.dim_product_infer(
                 wh.read("dwh.dim_product"), [wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
                                              wh.read("staging.promotions_stg")]), "infer"))),
-            ("dim_store", lambda: _run("dim_store", lambda: grow("dwh.dim_store", lambda: dims.dim_store_infer(
+            ("dim_store", lambda: attempt("dim_store", lambda: grow("dwh.dim_store", lambda: dims.dim_store_infer(
                 wh.read("dwh.dim_store"), wh.read("staging.sales_stg")), "infer"))),
-            ("dim_date", lambda: _run("dim_date", lambda: grow("dwh.dim_date", lambda: dims.dim_date_from_all(
+            ("dim_date", lambda: attempt("dim_date", lambda: grow("dwh.dim_date", lambda: dims.dim_date_from_all(
                 wh.read("dwh.dim_date"), wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
                 wh.read("staging.currency_stg"), wh.read("staging.promotions_stg")), "infer"))),
         ])
     fact_tables = ["fct_sales", "fct_sales_history", "fct_competitors", "fct_currency", "fct_promotions"]
     if not dims_ok:
-        return report(spark, rows + [(t, 0, "skipped") for t in fact_tables])
+        return _finish(wh, rows + [(t, 0, "skipped") for t in fact_tables], unexpected, strict)
 
     sales = wh.read("staging.sales_stg")
     comp = wh.read("staging.competitors_stg")
@@ -201,19 +236,19 @@ def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = Fa
         return wh.replace("dwh.fct_promotions", current.unionByName(new), f"{token}/dwh.fct_promotions/insert") - before
 
     loaded = run_concurrently([
-        ("fct_sales", lambda: _run("fct_sales", lambda: _append_fact(
+        ("fct_sales", lambda: attempt("fct_sales", lambda: _append_fact(
             wh, "dwh.fct_sales", sales_orphans, facts.sales_fact_rows(sales), load_id, mode=fact_mode))),
-        ("fct_sales_history", lambda: _run("fct_sales_history", lambda: _append_fact(
+        ("fct_sales_history", lambda: attempt("fct_sales_history", lambda: _append_fact(
             wh, "dwh.fct_sales_history", sales_orphans, _history_rows(wh, sales, load_ts, load_id), load_id))),
-        ("fct_competitors", lambda: _run("fct_competitors", lambda: _append_fact(
+        ("fct_competitors", lambda: attempt("fct_competitors", lambda: _append_fact(
             wh, "dwh.fct_competitors", facts.competitor_orphans(comp, d_date, d_product),
             facts.competitor_fact_rows(comp), load_id, mode=fact_mode))),
-        ("fct_currency", lambda: _run("fct_currency", lambda: _append_fact(
+        ("fct_currency", lambda: attempt("fct_currency", lambda: _append_fact(
             wh, "dwh.fct_currency", facts.currency_orphans(cur, d_date), facts.currency_fact_rows(cur), load_id,
             mode=fact_mode))),
-        ("fct_promotions", lambda: _run("fct_promotions", insert_promotions)),
+        ("fct_promotions", lambda: attempt("fct_promotions", insert_promotions)),
     ])
-    return report(spark, rows + [(t,) + loaded[t] for t in fact_tables])
+    return _finish(wh, rows + [(t,) + loaded[t] for t in fact_tables], unexpected, strict)
 
 
 # -- full load ----------------------------------------------------------------
@@ -221,17 +256,21 @@ FULL_LOAD_TABLES = ["sales_stg", "competitors_stg", "currency_stg", "products_st
                     "dim_product", "dim_store", "dim_date",
                     "fct_sales", "fct_sales_history", "fct_competitors", "fct_currency", "fct_promotions"]
 
-# Dimensions each fact needs written before it may run.
-FACT_NEEDS = {
-    "fct_sales": ("dim_product", "dim_store", "dim_date"),
-    "fct_sales_history": ("dim_product", "dim_store", "dim_date"),
-    "fct_competitors": ("dim_product", "dim_store", "dim_date"),
-    "fct_currency": ("dim_date",),
-    "fct_promotions": ("dim_product", "dim_date"),
+# What each step needs written before it may run.
+STEP_NEEDS = {
+    "dim_product": ("products_stg", "sales_stg", "competitors_stg", "promotions_stg"),
+    "dim_store": ("sales_stg",),
+    "dim_date": ("sales_stg", "competitors_stg", "currency_stg", "promotions_stg"),
+    "fct_sales": ("sales_stg", "dim_product", "dim_store", "dim_date"),
+    "fct_sales_history": ("sales_stg", "dim_product", "dim_store", "dim_date"),
+    "fct_competitors": ("competitors_stg", "dim_product", "dim_store", "dim_date"),
+    "fct_currency": ("currency_stg", "dim_date"),
+    "fct_promotions": ("promotions_stg", "dim_product", "dim_date"),
 }
 
 
-def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None, fact_mode: str = "append") -> DataFrame:
+def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None, fact_mode: str = "append",
+              strict: bool = False, only: Iterable[str] = FULL_LOAD_TABLES) -> DataFrame:
     """Manual full load: raw copied to staging, dimensions upserted and inferred, facts loaded.
 
     Staging is replaced by uncleaned copies; ``dim_product`` is upserted
@@ -243,7 +282,10 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None, fac
     Calling it again with the same ``load_ts`` resumes an interrupted run.
     ``hook(step, phase)`` is called at phase 'start' of each step and at
     'before_publish' of each write; raising ``LoadInterrupted`` from it stops
-    the load there.  ``fact_mode`` is as in ``load_warehouse``.
+    the load there.  ``fact_mode`` is as in ``load_warehouse``.  A step whose
+    needs were not written is skipped; it is not journaled, so a resumed run
+    makes up for it.  ``only`` names the tables that the caller reads: other
+    steps run only if these need them.
     """
     if fact_mode not in FACT_MODES:
         raise ValueError(f"fact_mode must be one of {FACT_MODES}")
@@ -251,15 +293,26 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None, fac
     run_id = f"full-{load_id}"
     done = wh.journal(run_id)
     results: dict[str, tuple[int, str]] = {}
+    unexpected: list[Exception] = []
+    attempt = partial(_run, unexpected)
+    wanted: set[str] = set()
+    for name in reversed(FULL_LOAD_TABLES):
+        if name in only or any(name in STEP_NEEDS.get(user, ()) for user in wanted):
+            wanted.add(name)
 
     def step(name: str, fn: Callable[[], int]) -> None:
+        if name not in wanted:
+            return
         if name in done:
             status, n = done[name]
             results[name] = (n, status)
             return
+        if any(results[need][1] != "ok" for need in STEP_NEEDS.get(name, ())):
+            results[name] = (0, "skipped")
+            return
         if hook is not None:
             hook(name, "start")
-        n, status = _run(name, fn)
+        n, status = attempt(name, fn)
         if status in ("ok", "refused"):
             wh.record(run_id, name, status, n)
         results[name] = (n, status)
@@ -269,7 +322,7 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None, fac
 
     run_concurrently([
         (table, lambda raw=raw, copy=copy, table=table: step(table, lambda: wh.replace(
-            f"staging.{table}", copy(wh.read(raw)), on_published=hook, direct=True)))
+            f"staging.{table}", copy(wh.read(raw)), token(table), on_published=hook)))
         for table, (raw, _clean, copy) in STAGING_STEPS.items()])
 
     def product_step() -> int:
@@ -297,13 +350,6 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None, fac
             wh.read("staging.currency_stg"), wh.read("staging.promotions_stg"))))),
     ])
 
-    def fact_step(name: str, fn: Callable[[], int]) -> None:
-        if any(results.get(d, (0, ""))[1] != "ok" for d in FACT_NEEDS[name]):
-            if name not in done:
-                results[name] = (0, "skipped")
-                return
-        step(name, fn)
-
     sales = wh.read("staging.sales_stg")
     comp = wh.read("staging.competitors_stg")
     cur = wh.read("staging.currency_stg")
@@ -320,20 +366,20 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None, fac
         return batch.count()
 
     run_concurrently([
-        ("fct_sales", lambda: fact_step("fct_sales", lambda: _append_fact(
+        ("fct_sales", lambda: step("fct_sales", lambda: _append_fact(
             wh, "dwh.fct_sales", sales_orphans, facts.sales_fact_rows(sales), load_id, hook, fact_mode))),
-        ("fct_sales_history", lambda: fact_step("fct_sales_history", lambda: _append_fact(
+        ("fct_sales_history", lambda: step("fct_sales_history", lambda: _append_fact(
             wh, "dwh.fct_sales_history", sales_orphans, _history_rows(wh, sales, load_ts, load_id), load_id,
             hook))),
-        ("fct_competitors", lambda: fact_step("fct_competitors", lambda: _append_fact(
+        ("fct_competitors", lambda: step("fct_competitors", lambda: _append_fact(
             wh, "dwh.fct_competitors", facts.competitor_orphans(comp, d_date, d_product),
             facts.competitor_fact_rows(comp), load_id, hook, fact_mode))),
-        ("fct_currency", lambda: fact_step("fct_currency", lambda: _append_fact(
+        ("fct_currency", lambda: step("fct_currency", lambda: _append_fact(
             wh, "dwh.fct_currency", facts.currency_orphans(cur, d_date), facts.currency_fact_rows(cur), load_id,
             hook, fact_mode))),
-        ("fct_promotions", lambda: fact_step("fct_promotions", upsert_promotions)),
+        ("fct_promotions", lambda: step("fct_promotions", upsert_promotions)),
     ])
-    return report(wh.spark, [(t,) + results[t] for t in FULL_LOAD_TABLES])
+    return _finish(wh, [(t,) + results[t] for t in FULL_LOAD_TABLES if t in wanted], unexpected, strict)
 
 
 WAREHOUSE_TABLES = ["dim_product", "dim_store", "dim_date", "fct_sales", "fct_sales_history", "fct_competitors",

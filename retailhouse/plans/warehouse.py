@@ -35,6 +35,9 @@ from retailhouse import schemas
 from retailhouse.sources.feeds import FEED_LAYOUTS, read_feed
 
 
+NO_LOAD = "0"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm
@@ -104,11 +107,10 @@ class Warehouse:
                       if not (t.startswith("raw.") and t.split(".")[1] in attached)]
         for table in tables:
             if not self.holds(table):
-                empty = self.spark.createDataFrame([], self.stored_schema(table))
-                writer = empty.write.mode("overwrite")
-                if table in schemas.APPEND_ONLY:
-                    writer = writer.partitionBy(schemas.LOAD_COLUMN)
-                writer.parquet(self.path(table))
+                # an append-only table starts with an empty partition, so that its folder tells its columns
+                first = f"/{schemas.LOAD_COLUMN}={NO_LOAD}" if table in schemas.APPEND_ONLY else ""
+                empty = self.spark.createDataFrame([], schemas.schema(table))
+                empty.write.mode("overwrite").parquet(self.path(table) + first)
             rows += [(table, f.name, f.dataType.simpleString()) for f in schemas.schema(table).fields]
         return self.spark.createDataFrame(rows, "table string, column string, type string")
 
@@ -152,7 +154,31 @@ class Warehouse:
         return f"{self.location}/_snapshots/{token}/{table}"
 
     def has_snapshot(self, table: str, token: str) -> bool:
-        return path_exists(self.spark, self.snapshot_path(table, token) + "/_SUCCESS")
+        """Whether a complete snapshot still waits to be published."""
+        snap = self.snapshot_path(table, token)
+        return path_exists(self.spark, f"{snap}/_SUCCESS") and not path_exists(self.spark, f"{snap}/_PUBLISHED")
+
+    def _retire(self, snap: str, own: bool) -> None:
+        """Delete a published snapshot that this call made; mark one that an earlier run left."""
+        path, fs = self._fs(snap)
+        if own:
+            fs.delete(path, True)
+        else:
+            fs.create(self._fs(f"{snap}/_PUBLISHED")[0], True).close()
+
+    @staticmethod
+    def _fitted(table: str, df: DataFrame) -> list:
+        """The table's columns from ``df``; the write fails on text longer than its column allows."""
+        limits = schemas.MAX_LENGTHS.get(table, {})
+        columns = []
+        for field in schemas.schema(table).fields:
+            value = F.col(field.name).cast(field.dataType)
+            if field.name in limits:
+                message = F.lit(f"{table}.{field.name} is longer than {limits[field.name]} characters")
+                value = F.when(F.char_length(value) > limits[field.name], F.raise_error(message).cast(field.dataType)
+                               ).otherwise(value)
+            columns.append(value.alias(field.name))
+        return columns
 
     def replace(self, table: str, df: DataFrame | None, token: str | None = None,
                 on_published=None, direct: bool = False) -> int:
@@ -160,10 +186,10 @@ class Warehouse:
 
         The rows are written to a snapshot first and the table is then
         overwritten from it.  ``direct`` skips the snapshot for rows that do
-        not read the table itself (such as staging rebuilt from raw).  With a ``token`` whose snapshot is already
-        complete, ``df`` is not evaluated again: the snapshot is published
-        as it is, which repairs a table whose earlier overwrite was cut
-        short.
+        not read the table itself (such as staging rebuilt from raw).  With a
+        ``token`` whose snapshot is complete but was never published, ``df``
+        is not evaluated again: the snapshot is published as it is, which
+        repairs a table whose earlier overwrite was cut short.
         """
         target = schemas.schema(table)
         if direct:
@@ -171,18 +197,19 @@ class Warehouse:
             # repaired by simply writing again.
             if on_published is not None:
                 on_published(table, "before_publish")
-            return write_counted(df.select([F.col(f.name).cast(f.dataType) for f in target.fields]),
+            return write_counted(df.select(self._fitted(table, df)),
                                  lambda d: d.write.mode("overwrite").parquet(self.path(table)))
         token = token or f"adhoc-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
         snap = self.snapshot_path(table, token)
         rows = None
         if not self.has_snapshot(table, token):
-            rows = write_counted(df.select([F.col(f.name).cast(f.dataType) for f in target.fields]),
+            rows = write_counted(df.select(self._fitted(table, df)),
                                  lambda d: d.write.mode("overwrite").parquet(snap))
         stored = self.spark.read.schema(target).parquet(snap)
         if on_published is not None:
             on_published(table, "before_publish")
         published = write_counted(stored, lambda d: d.write.mode("overwrite").parquet(self.path(table)))
+        self._retire(snap, own=rows is not None)
         return published if rows is None else rows
 
     def append(self, table: str, df: DataFrame, load_id: str, on_published=None) -> int:
@@ -193,8 +220,7 @@ class Warehouse:
         """
         if table not in schemas.APPEND_ONLY:
             raise ValueError(f"{table} is not an append-only table")
-        target = schemas.schema(table)
-        rows = df.select([F.col(f.name).cast(f.dataType) for f in target.fields]).withColumn(
+        rows = df.select(self._fitted(table, df)).withColumn(
             schemas.LOAD_COLUMN, F.lit(load_id))
         if on_published is not None:
             on_published(table, "before_publish")
@@ -209,8 +235,7 @@ class Warehouse:
         """
         if table not in schemas.APPEND_ONLY:
             raise ValueError(f"{table} is not an append-only table")
-        target = schemas.schema(table)
-        rows = df.select([F.col(f.name).cast(f.dataType) for f in target.fields]).withColumn(
+        rows = df.select(self._fitted(table, df)).withColumn(
             schemas.LOAD_COLUMN, F.lit(load_id))
         if on_published is not None:
             on_published(table, "before_publish")
@@ -222,8 +247,7 @@ class Warehouse:
 
         Returns the rows written.  Unlike ``append``, a retry appends again.
         """
-        target = schemas.schema(table)
-        rows = df.select([F.col(f.name).cast(f.dataType) for f in target.fields])
+        rows = df.select(self._fitted(table, df))
         return write_counted(rows, lambda d: d.write.mode("append").parquet(self.path(table)))
 
     def loads(self, table: str) -> list[str]:
@@ -232,7 +256,7 @@ class Warehouse:
             return []
         files = self.spark.read.schema(self.stored_schema(table)).parquet(self.path(table)).inputFiles()
         marker = f"/{schemas.LOAD_COLUMN}="
-        return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f})
+        return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f} - {NO_LOAD})
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once below the warehouse and return it read back.
@@ -244,6 +268,20 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def discard(self, name: str) -> None:
+        """Delete what ``materialize`` wrote under this name in the same run."""
+        path, fs = self._fs(f"{self.location}/_scratch/{name}")
+        fs.delete(path, True)
+
+    def register(self, tables: list[str]) -> None:
+        """Make tables readable in SQL as layer.table; later loads show at the next read."""
+        for table in tables:
+            layer, name = table.split(".")
+            path = self.path(table) if self.holds(table) else f"{self.feeds}/{name}.parquet"
+            columns = ", ".join(f"`{c}`" for c in schemas.columns(table))
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM parquet.`{path}`")
+
     # -- journal of completed steps ------------------------------------------
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm

@@ -93,10 +93,10 @@ def split_csv_records(files: DataFrame) -> DataFrame:
 
 
 # A record is a sale when it has 5 or 6 fields with these shapes.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DOTTED_DATE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
-INTEGER = r"^[+-]?[0-9]+$"
-DECIMAL = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DOTTED_DATE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z"
+INTEGER = r"^[+-]?[0-9]+\z"
+DECIMAL = r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)\z"
 
 
 def typed_sale_columns() -> dict[str, F.Column]:
@@ -110,7 +110,8 @@ def typed_sale_columns() -> dict[str, F.Column]:
     qty = F.when(qty_text.rlike(INTEGER), qty_text.try_cast("int"))
     price_text = F.get(f, 4)
     exact = F.when(price_text.rlike(DECIMAL),
-                   F.regexp_replace(price_text, ",", ".").try_cast("decimal(38,10)"))
+                   F.regexp_extract(F.regexp_replace(price_text, ",", "."), r"^[+-]?[0-9]*\.?[0-9]{0,3}", 0)
+                   .try_cast("decimal(38,3)"))  # later decimals never change how the second one rounds
     price = F.when(F.abs(F.round(exact, 2)) < F.lit(10_000_000_000), F.round(exact, 2)).cast("decimal(12,2)")
     note = F.when(n == 6, F.nullif(F.get(f, 5), F.lit("")))
     return {"n": n, "sale_date": sale_date, "sku": F.get(f, 1), "store": F.get(f, 2), "qty": qty,

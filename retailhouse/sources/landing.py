@@ -101,16 +101,15 @@ class _StreamReader(DataSourceStreamReader):
         self.path = path
 
     def initialOffset(self) -> dict:
-        return {"mark": ""}
+        return {"files": []}
 
     def latestOffset(self) -> dict:
-        files = list_files(self.path)
-        return {"mark": files[-1][0] if files else ""}
+        return {"files": [key for key, _, _ in list_files(self.path)]}
 
     def partitions(self, start: dict, end: dict):
-        lo, hi = start.get("mark", ""), end.get("mark", "")
-        picked = [f for f in list_files(self.path) if lo < f[0] <= hi]
-        return _groups(self.path, picked)
+        # a file may be put in place long after it was written, so files are told apart by name, not by age
+        admitted, wanted = set(start["files"]), set(end["files"])
+        return _groups(self.path, [f for f in list_files(self.path) if f[0] in wanted - admitted])
 
     def read(self, partition: FileGroup):
         yield from _read_group(partition)
