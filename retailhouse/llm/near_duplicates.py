@@ -7,8 +7,9 @@ Bands of four registers propose pairs, a joint likelihood over all registers
 drops hopeless ones, and the full shingle sets confirm the rest.
 
 Equal sets are one node, and pairs inside a known component are never
-formed: in each bucket one leader is compared with the others first, and
-only members that are still apart afterwards meet each other.
+formed: in each bucket one leader is compared with the others first.
+Members that are still apart afterwards meet only where their differences
+from the family's best connected member allow a link.
 """
 
 from __future__ import annotations
@@ -127,13 +128,81 @@ def _leader_pairs(members: DataFrame, salt: int) -> DataFrame:
     return members.join(leaders, ["band", "key"]).where("component != other_component").select("node", "other")
 
 
-def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """Every pair of a bucket whose members are still in different components."""
-    apart = (members.groupBy("band", "key").agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
-             .where("lowest < highest").select("band", "key"))
-    members = members.join(apart, ["band", "key"])
-    others = members.select("band", "key", F.col("node").alias("other"), F.col("component").alias("other_component"))
-    return members.join(others, ["band", "key"]).where("component < other_component").select("node", "other")
+def _apart(rows: DataFrame, *keys: str) -> DataFrame:
+    """The groups of rows that still hold several components."""
+    return (rows.groupBy(*keys).agg(F.min("component").alias("lowest"), F.max("component").alias("highest"))
+            .where("lowest < highest").select(*keys))
+
+
+def _pairs_within(rows: DataFrame, keys: list[str], condition: str) -> DataFrame:
+    """Pairs of rows with equal keys, different components and the given condition on both rows."""
+    others = rows.select(*keys, *[F.col(name).alias(f"other_{name}") for name in rows.columns if name not in keys])
+    return (rows.join(others, keys).where(f"component < other_component and {condition}")
+            .select("node", F.col("other_node").alias("other")))
+
+
+def _beside_hubs(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each member's set against that of its hub, the best connected member it shares a bucket with.
+
+    `inside` counts the shingles that the hub has too.  `rare` holds the
+    shingles that the hub lacks, without as many of the last ones as any
+    similar set must share beyond `inside`: two similar sets that have any of
+    the hub's missing shingles in common have one of these in common.
+    """
+    leaders = (members.groupBy("band", "key").agg(F.min(F.struct((-F.col("neighbours")).alias("choice"), "node"))
+                                                  .alias("leader")))
+    hubs = (members.select("node", "component", "band", "key").join(leaders, ["band", "key"])
+            .groupBy("node", "component").agg(F.min("leader").getField("node").alias("hub")))
+    beyond = (hubs.join(components.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub")
+              .join(sets, "node")
+              .join(sets.select(F.col("node").alias("hub"), F.col("members").alias("hub_members")), "hub")
+              .select("node", "component", "hub", (F.col("component") == F.col("hub_component")).alias("with_hub"),
+                      F.size("members").cast("long").alias("n"),
+                      F.array_except("members", "hub_members").alias("beyond"))
+              .withColumn("inside", F.col("n") - F.size("beyond")))
+    needed = F.greatest(F.ceil(F.col("n") * MIN_SIMILARITY_PERCENT / 100) - F.col("inside"), F.lit(1))
+    return beyond.select("node", "component", "hub", "with_hub", "n", "inside",
+                         F.slice("beyond", F.lit(1), (F.size("beyond") - needed + 1).cast("int")).alias("rare"))
+
+
+def _remaining_pairs(members: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every pair that may still link two components.
+
+    A large family of edited copies has many pairs that are alike, but not
+    enough.  Seen from the family's hub, two members are similar only if they
+    share a shingle that the hub lacks, or if what both share with the hub is
+    enough by itself, which takes a member smaller than the hub.  Members of
+    a bucket with different hubs are all compared.
+    """
+    members = stored(members.join(_apart(members, "band", "key"), ["band", "key"]), "apart")
+    beside = stored(_beside_hubs(members, components, sets), "hubs")
+
+    rare = beside.select("hub", "node", "component", F.explode("rare").alias("shingle"))
+    # shingles with the same owners give the same pairs, so one of them is enough
+    telling = (rare.groupBy("hub", "shingle")
+               .agg(F.min("component").alias("lowest"), F.max("component").alias("highest"),
+                    F.bit_xor(F.xxhash64("node")).alias("owners"), F.count("*").alias("n_owners"))
+               .where("lowest < highest").groupBy("hub", "owners", "n_owners").agg(F.min("shingle").alias("shingle"))
+               .select("hub", "shingle"))
+    by_shingle = _pairs_within(rare.join(telling, ["hub", "shingle"]), ["hub", "shingle"], "true")
+
+    # the largest set, times the least percentage, that can be similar on the hub's shingles alone
+    whole, part = 100 + MIN_SIMILARITY_PERCENT, MIN_SIMILARITY_PERCENT
+    placed = members.select("node", "band", "key").join(
+        beside.select("node", "component", "hub", "with_hub", (part * F.col("n")).alias("size"),
+                      (whole * F.col("inside") - part * F.col("n")).alias("reach")), "node")
+    limits = (placed.groupBy("band", "key", "hub")
+              .agg(F.min("size").alias("least"), F.max(F.when(~F.col("with_hub"), F.col("reach"))).alias("most"),
+                   F.min("component").alias("lowest"), F.max("component").alias("highest"))
+              .where("lowest < highest").select("band", "key", "hub", "least", "most"))
+    small = (placed.join(limits, ["band", "key", "hub"])
+             .where("if(with_hub, size <= most, reach >= least)").drop("least", "most", "with_hub"))
+    by_size = _pairs_within(small, ["band", "key", "hub"], "reach >= other_size and other_reach >= size")
+
+    several = placed.groupBy("band", "key").agg(F.min("hub").alias("a"), F.max("hub").alias("b")).where("a < b")
+    across = _pairs_within(placed.select("node", "band", "key", "component", "hub")
+                           .join(several.select("band", "key"), ["band", "key"]), ["band", "key"], "hub != other_hub")
+    return by_shingle.unionByName(by_size).unionByName(across)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -168,10 +237,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     components = nodes.select("node", F.col("node").alias("component")).distinct()
     links = None
     for attempt in range(LEADER_ROUNDS + 1):
-        members = buckets.join(components, "node")
-        if not attempt:
-            members = members.join(neighbours, "node")
-        pairs = _leader_pairs(members, attempt) if attempt < LEADER_ROUNDS else _remaining_pairs(members)
+        members = buckets.join(components, "node").join(neighbours, "node")
+        pairs = (_leader_pairs(members, attempt) if attempt < LEADER_ROUNDS
+                 else _remaining_pairs(members, components, sets))
         found = stored(_confirmed(pairs, nodes, sets), "links")
         if found.isEmpty():
             if attempt < LEADER_ROUNDS:
