@@ -1,11 +1,9 @@
-"""Pricing formulas that turn drawn feed inputs into landed feed rows.
-
-Feed producers draw quantities, price deltas, competitor factors and
-promotion plans; those draws arrive here as input columns, and these
-functions apply the calculations around them.  Each joins its input to the
-catalog's list prices on the product id (an inner join: lines of products
-the catalog lacks are dropped) and rounds money half up, once, after
-multiplying.
+"""Landed feed rows made from drawn quantities, factors and promotion plans.
+
+Each drawn row names the catalog fetch it was drawn from.  ``with_listing``
+finds its product in that fetch; the other functions then split the rows
+into landed feed rows and those that cannot be completed.  Money is computed
+exactly and rounded half up, once, after multiplying.
 """
 
 from __future__ import annotations
@@ -14,63 +12,72 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse.operators.merge import assign_ids
+from retailhouse.sources.payloads import PARSE_CATALOG_PAYLOADS_SQL
 
-# Prefix of every generated promotion description ("Discount on "), followed by the product title.
+# Prefix of every promotion description ("Discount on "), followed by the product title.
 PROMOTION_PREFIX = "Скидка на "
 
 
-def _list_prices(catalog: DataFrame) -> DataFrame:
-    return catalog.select(F.col("id").alias("product_id"), F.col("price").alias("list_price"),
-                          F.col("title").alias("title"))
-
+def with_listing(drawn: DataFrame, elements: DataFrame) -> DataFrame:
+    """Each drawn row with its product's entry in its own fetch: ``listing`` (pos, price, title), or NULL.
 
-def price_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Sales rows: ``revenue = round(qty * (list price + price_delta), 2)``; no floor at zero.
-
-    ``lines`` has date, store_id, product_id, qty and price_delta; ``catalog``
-    has id and price.
+    ``drawn`` has payload_id and product_id; ``elements`` are parsed catalog
+    elements.  Of several entries for one product the first counts.
     """
-    priced = lines.join(_list_prices(catalog), "product_id", "inner")
-    exact = F.col("qty").cast("decimal(38,10)") * (F.col("list_price") + F.col("price_delta"))
-    return priced.select("date", "store_id", "product_id", "qty",
-                         F.round(exact, 2).cast("decimal(18,2)").alias("revenue"))
+    listed = (elements.groupBy("payload_id", F.col("id").alias("product_id"))
+              .agg(F.min(F.struct("pos", "price", "title")).alias("listing")))
+    return drawn.join(listed, ["payload_id", "product_id"], "left")
 
 
-def price_competitor_quotes(quotes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Competitor rows: ``price = round(list price * factor, 2)``.
+def price_sales(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sales rows with revenue = qty * (list price + price_delta), and the line_id of lines without a price.
 
-    ``quotes`` has date, competitor, product_id and factor.
+    Zero and negative revenues stay.
     """
-    priced = quotes.join(_list_prices(catalog), "product_id", "inner")
-    return priced.select("date", "competitor", "product_id",
-                         F.round(F.col("list_price") * F.col("factor"), 2).cast("decimal(18,2)").alias("price"))
-
+    revenue = F.round(F.col("qty") * (F.col("listing.price") + F.col("price_delta")), 2).cast("decimal(18,2)")
+    priced = listed.withColumn("revenue", revenue)
+    return (priced.where("revenue is not null").select("date", "store_id", "product_id", "qty", "revenue"),
+            priced.where("revenue is null").select("line_id"))
 
-def build_promotions(plans: DataFrame, catalog: DataFrame, first_id: int,
-                     prefix: str = PROMOTION_PREFIX) -> DataFrame:
-    """Promotion rows from plans, each with a new id.
 
-    start = run_date - days_back; end = start + duration_days; the discount
-    (a percentage) is rounded to cents; the description is ``prefix`` plus
-    the product title.  Overlapping promotions are allowed.  Call on stored
-    plans so that the ids are stable.
-    """
-    planned = plans.join(_list_prices(catalog), "product_id", "inner")
-    start = F.date_sub(F.col("run_date"), F.col("days_back"))
-    rows = planned.select(F.col("product_id").cast("bigint").alias("product_id"), start.alias("start_date"),
-                          F.date_add(start, F.col("duration_days")).alias("end_date"),
-                          F.round(F.col("discount"), 2).cast("decimal(5,2)").alias("discount"),
-                          F.concat(F.lit(prefix), F.col("title")).alias("description"))
-    return assign_ids(rows, "promo_id", first_id)
+def price_competitor_quotes(listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Competitor price checks with price = list price * factor, and the quote_id of quotes without a price."""
+    priced = listed.withColumn("price", F.round(F.col("listing.price") * F.col("factor"), 2).cast("decimal(18,2)"))
+    return (priced.where("price is not null").select("date", "competitor", "product_id", "price"),
+            priced.where("price is null").select("quote_id"))
 
 
-def build_catalog_rows(catalog: DataFrame, brand: F.Column | str = "Unknown") -> DataFrame:
-    """Raw catalog rows from parsed catalog items (id, title, category): see ``sources.payloads``."""
-    from retailhouse.sources.payloads import build_products
+def build_promotions(listed: DataFrame, first_id: int, prefix: str = PROMOTION_PREFIX) -> tuple[DataFrame, DataFrame]:
+    """Promotions with ids from ``first_id`` on, and the plan_id of plans whose product is not listed.
 
-    items = catalog.select(F.lit(0).cast("bigint").alias("payload_id"), F.lit(0).alias("pos"), "id", "title",
-                           "category")
-    if "pos" in catalog.columns:
-        items = catalog.select("payload_id", "pos", "id", "title", "category")
-    return build_products(items, brand)
+    A promotion starts days_back days before its plan's run_date and lasts
+    duration_days.  The discount (a percentage) is rounded to two places.  A
+    NULL part leaves only what is built from it NULL.
+    """
+    start = F.date_sub("run_date", F.col("days_back"))
+    rows = listed.where("listing is not null").select(
+        "product_id", start.alias("start_date"), F.date_add(start, F.col("duration_days")).alias("end_date"),
+        F.round("discount", 2).cast("decimal(5,2)").alias("discount"),
+        F.concat(F.lit(prefix), F.col("listing.title")).alias("description"))
+    return assign_ids(rows, "promo_id", first_id), listed.where("listing is null").select("plan_id")
+
+
+# Reference SQL (DuckDB, over the landed tables by name).
+_LISTING_SQL = f"""
+parsed AS ({PARSE_CATALOG_PAYLOADS_SQL}),
+listing AS (SELECT payload_id, id AS product_id, price, title FROM parsed
+            QUALIFY row_number() OVER (PARTITION BY payload_id, id ORDER BY pos) = 1)"""
+
+PRICE_SALES_SQL = f"""
+WITH {_LISTING_SQL}
+SELECT date, store_id, product_id, qty, CAST(round(qty * (price + price_delta), 2) AS DECIMAL(18,2)) AS revenue
+FROM sale_draws JOIN listing USING (payload_id, product_id)
+WHERE qty * (price + price_delta) IS NOT NULL
+"""
 
+PRICE_COMPETITOR_QUOTES_SQL = f"""
+WITH {_LISTING_SQL}
+SELECT date, competitor, product_id, CAST(round(price * factor, 2) AS DECIMAL(18,2)) AS price
+FROM quote_draws JOIN listing USING (payload_id, product_id)
+WHERE price * factor IS NOT NULL
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailhouse.functions import strip_white_space
@@ -61,6 +61,29 @@ def duplicate_rows_report(tables: Mapping[str, tuple[DataFrame, DataFrame]]) ->
           for m in ("rows", "distinct_rows", "cleaned_rows")])
 
 
+def feed_landing_calendar(tables: Mapping[str, DataFrame], days_before: int = 28) -> DataFrame:
+    """Rows landed per feed and calendar day, days without rows included.
+
+    ``repeated_rows`` counts rows beyond the first of each distinct row.
+    ``prior_mean`` is the mean of the days before, up to ``days_before`` of
+    them; it is NULL on a feed's first day.  Rows without a date are ignored.
+    """
+    landed = None
+    for name, df in tables.items():
+        distinct = df.where(F.col("date").isNotNull()).groupBy(*df.columns).agg(F.count("*").alias("copies"))
+        part = (distinct.groupBy(F.lit(name).alias("feed"), F.col("date").cast("date").alias("day"))
+                .agg(F.sum("copies").alias("n_rows"), F.sum(F.col("copies") - 1).alias("repeated_rows")))
+        landed = part if landed is None else landed.unionByName(part)
+    # a list of days per feed, which a later day without rows extends with zeros
+    following = Window.partitionBy("feed").orderBy("day")
+    missed = (landed.withColumn("next_day", F.lead("day").over(following))
+              .where(F.date_diff("next_day", "day") > 1)
+              .select("feed", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next_day", 1))).alias("day"),
+                      F.lit(0).cast("bigint").alias("n_rows"), F.lit(0).cast("bigint").alias("repeated_rows")))
+    return landed.unionByName(missed).withColumn(
+        "prior_mean", F.avg("n_rows").over(following.rowsBetween(-days_before, -1)))
+
+
 def currency_rate_conflicts(rates: DataFrame) -> DataFrame:
     """Days on which one currency carries two or more distinct rates."""
     known = rates.where(F.col("date").isNotNull() & F.col("currency").isNotNull() & F.col("rate").isNotNull())
@@ -194,3 +217,23 @@ WITH s AS (SELECT lower(regexp_replace(competitor, '^[\\s\\x{00A0}\\x{FEFF}]+|[\
 SELECT name_key, spelling, n FROM s
 WHERE name_key IN (SELECT name_key FROM s GROUP BY name_key HAVING count(*) >= 2)
 """
+
+FEED_LANDING_CALENDAR_SQL = """
+WITH landed AS (
+  SELECT 'sales_generated' AS feed, CAST(date AS DATE) AS day, count(*) AS n_rows,
+         count(*) - count(DISTINCT (date, store_id, product_id, qty, revenue, 0)) AS repeated_rows
+  FROM sales_generated WHERE date IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'competitors_api', CAST(date AS DATE), count(*),
+         count(*) - count(DISTINCT (date, competitor, product_id, price, 0))
+  FROM competitors_api WHERE date IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'currency_rates', CAST(date AS DATE), count(*), count(*) - count(DISTINCT (date, currency, rate, 0))
+  FROM currency_rates WHERE date IS NOT NULL GROUP BY ALL),
+days AS (SELECT feed, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM landed GROUP BY feed)
+SELECT feed, day, coalesce(n_rows, 0) AS n_rows, coalesce(repeated_rows, 0) AS repeated_rows,
+       avg(coalesce(n_rows, 0)) OVER (PARTITION BY feed ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)
+         AS prior_mean
+FROM days LEFT JOIN landed USING (feed, day)
+"""

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailhouse.config import new_location
-from retailhouse.operators import analytics, approx, dimensions, facts, profiling, promotions, staging
-from retailhouse.operators.merge import DuplicateKeyError, require_unique
+from retailhouse.operators import analytics, approx, dimensions, facts, feeds, profiling, promotions, staging
+from retailhouse.operators.merge import DuplicateKeyError, next_id, require_unique
 from retailhouse.operators.quality import check_foreign_keys as foreign_key_report
 from retailhouse.operators.quality import check_primary_key as primary_key_report
 from retailhouse.operators.quality import conform_schema as conform_to_table
@@ -377,6 +377,13 @@ def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+def feed_landing_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows landed per daily feed and calendar day beside the feed's recent average."""
+    f = Feeds(spark, data_dir)
+    return profiling.feed_landing_calendar(
+        {name: getattr(f, name) for name in ("sales_generated", "competitors_api", "currency_rates")})
+
+
 def currency_rate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which one currency carries several rates."""
     return profiling.currency_rate_conflicts(Feeds(spark, data_dir).currency_rates)
@@ -535,6 +542,43 @@ def ingest_rate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read_load("raw.currency_rates", load_id)
 
 
+def _drawn(spark: SparkSession, data_dir: str, draws: str, table: str) -> tuple[Warehouse, DataFrame]:
+    """A warehouse holding the landed rows of ``table``, and the drawn rows beside their catalog listing."""
+    wh = _warehouse(spark, data_dir, ["raw.draw_quarantine"])
+    wh.append(table, wh.read(table), "landed")
+    elements, _ = payloads.parse_catalog(wh.read("raw.api_payloads"))
+    return wh, wh.materialize(feeds.with_listing(wh.read(draws), elements), "listed")
+
+
+def _land_drawn(wh: Warehouse, table: str, rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Append completed rows to their raw table and the ids of the others to the quarantine."""
+    load_id = f"drawn-{LOAD_TS:%Y%m%dT%H%M%S}"
+    wh.append("raw.draw_quarantine", rejected.select(F.lit(table.split(".")[1]).alias("feed"),
+                                                     F.col(rejected.columns[0]).alias("id")), load_id)
+    wh.append(table, rows, load_id)
+    wh.discard("listed")
+    return wh.read_load(table, load_id)
+
+
+def price_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawn sale lines priced from their own catalog fetch and appended to raw sales."""
+    wh, listed = _drawn(spark, data_dir, "raw.sale_draws", "raw.sales_generated")
+    return _land_drawn(wh, "raw.sales_generated", *feeds.price_sales(listed))
+
+
+def price_competitor_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drawn competitor quotes priced from their own catalog fetch and appended to raw price checks."""
+    wh, listed = _drawn(spark, data_dir, "raw.quote_draws", "raw.competitors_api")
+    return _land_drawn(wh, "raw.competitors_api", *feeds.price_competitor_quotes(listed))
+
+
+def build_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotions built from plans, with new ids, appended to raw promotions."""
+    wh, listed = _drawn(spark, data_dir, "raw.promotion_plans", "raw.promotions_api")
+    first_id = next_id(wh.read("raw.promotions_api"), "promo_id")
+    return _land_drawn(wh, "raw.promotions_api", *feeds.build_promotions(listed, first_id))
+
+
 def payload_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse status, element count and missing currency codes of every payload."""
     return payloads.payload_health(Feeds(spark, data_dir).api_payloads)

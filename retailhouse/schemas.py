@@ -21,6 +21,14 @@ TABLES: dict[str, str] = {
     "raw.raw_sales": "id bigint, source string, data string, created_at timestamp",
     "raw.api_payloads": "payload_id bigint, feed string, fetched_at timestamp, body string",
     "raw.payload_quarantine": "payload_id bigint, feed string, reason string",
+    # Drawn sale lines, competitor quotes and promotion plans before the catalog's prices and titles are applied.
+    "raw.sale_draws": ("line_id bigint, payload_id bigint, date timestamp_ntz, store_id bigint, product_id bigint, "
+                       "qty int, price_delta decimal(9,6)"),
+    "raw.quote_draws": ("quote_id bigint, payload_id bigint, date timestamp_ntz, competitor string, "
+                        "product_id bigint, factor decimal(9,6)"),
+    "raw.promotion_plans": ("plan_id bigint, payload_id bigint, product_id bigint, run_date date, days_back int, "
+                            "duration_days int, discount decimal(8,6)"),
+    "raw.draw_quarantine": "feed string, id bigint",
     "staging.sales_stg": "sale_date date, store_id bigint, product_id bigint, qty int, revenue decimal(18,2)",
     "staging.competitors_stg": "check_date date, competitor string, product_id bigint, price decimal(18,2)",
     "staging.currency_stg": "rate_date date, currency string, rate decimal(18,6)",
@@ -78,7 +86,8 @@ FOREIGN_KEYS: dict[str, list[tuple[str, str, str]]] = {
 # stream micro-batch) that wrote them, so a retried load replaces exactly
 # its own rows and is never counted twice.
 APPEND_ONLY = ("dwh.fct_sales", "dwh.fct_sales_history", "dwh.fct_competitors", "dwh.fct_currency",
-               "raw.raw_sales", "raw.currency_rates", "raw.payload_quarantine", "staging.sales")
+               "raw.raw_sales", "raw.currency_rates", "raw.sales_generated", "raw.competitors_api", "raw.promotions_api",
+               "raw.payload_quarantine", "raw.draw_quarantine", "staging.sales")
 LOAD_COLUMN = "load_id"
 
 # Text columns with a length limit in the table definition.

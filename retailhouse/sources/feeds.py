@@ -24,6 +24,9 @@ FEED_LAYOUTS = {
     "promotions_api": "raw.promotions_api",
     "raw_sales": "raw.raw_sales",
     "api_payloads": "raw.api_payloads",
+    "sale_draws": "raw.sale_draws",
+    "quote_draws": "raw.quote_draws",
+    "promotion_plans": "raw.promotion_plans",
     "dim_product": "dwh.dim_product",
     "dim_store": "dwh.dim_store",
     "dim_date": "dwh.dim_date",
