@@ -18,7 +18,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings every job relies on: UTC wall clock, ANSI arithmetic and casts
 # (overflow is an error, never a silent NULL), and adaptive execution so
-# that shuffle partitions are coalesced and skewed join partitions split.
+# that shuffle partitions are coalesced and skewed join partitions split;
+# stream state on disk, since distinct lines may outgrow executor memory.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -26,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
