@@ -47,6 +47,20 @@ def test_components_equal_brute_force(spark):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.component_id == r.doc_id) for r in found)
 
 
+def test_members_too_far_from_their_family_still_find_each_other(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, edited(rng, words, rng.randrange(4, 14))) for i in range(40)]
+    for branch in range(6):        # copies of a distant copy, and shortened ones, are alike among themselves
+        distant = edited(rng, words, 12).split()
+        rows += [(100 + 10 * branch + i, edited(rng, distant, 3)) for i in range(3)]
+        rows += [(200 + 10 * branch + i, " ".join(words[20 * branch:20 * branch + 170 + 9 * i])) for i in range(3)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    component, _ = expected_components(rows)
+    assert len(set(component.values())) > 5
+    assert {r.doc_id: r.component_id for r in found} == component
+
+
 def test_a_chain_of_edits_is_one_group_though_its_ends_differ(spark):
     words = [f"w{i}" for i in range(400)]
     rows = []
