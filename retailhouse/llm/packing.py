@@ -11,7 +11,6 @@ from __future__ import annotations
 import bisect
 import os
 import re
-import struct
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,53 +24,47 @@ from retailhouse.llm.text import stored, text_or_empty
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-CACHED_CHUNKS = 800_000
-CACHED_LENGTH = 64
+# How byte-level vocabularies cut a text into the parts that merges stay within.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The splitter of the rank encoder overflows on white space of some 100,000 characters.
+LONG_SPACE = re.compile(r"\s{1000}")
 
 
-class ChunkEncoder:
-    """Encodes texts chunk by chunk and remembers the ids of frequent chunks.
+class Encoder:
+    """Encodes texts with a byte-level vocabulary whose ids follow the order of its merges.
 
-    A byte-level vocabulary never joins characters across the start of a
-    single space, so the ids of a text are those of its space-led chunks in a
-    row.  Texts with a run of white space around a space, or with the name of
-    a special token, are encoded whole.
+    The rank encoder takes a third of the time of the vocabulary's own
+    library, for the same ids.  Texts with the name of a special token or with
+    very long white space go through that library.
     """
 
     def __init__(self, tokenizer_path: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.whole = re.compile("|".join([r"\s \s", *special]))
-        self.known: dict[str, bytes] = {}
-
-    def encode_all(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
+        self.special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        # the vocabulary writes printable Latin-1 bytes as themselves, the others as the characters from 256 on
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [byte for byte in range(256) if byte not in printable]
+        byte_of = dict(zip(map(chr, [*printable, *range(256, 256 + len(others))]), printable + others, strict=True))
+        ranks = {bytes(map(byte_of.__getitem__, token)): rank
+                 for token, rank in self.tokenizer.get_vocab().items() if token not in self.special}
+        self.by_rank = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit numbers."""
-        if self.whole.search(text):
-            return self.encode_all([text])[0]
-        first, *rest = text.split(" ")
-        known = self.known
-        new = list(set(rest).difference(known))
-        if new and len(known) > CACHED_CHUNKS:
-            known.clear()
-            new = list(set(rest))
-        known.update(zip(new, self.encode_all([" " + part for part in new]), strict=True))
-        ids = b"".join([self.encode_all([first])[0], *map(known.__getitem__, rest)])
-        for part in new:
-            if len(part) > CACHED_LENGTH:
-                del known[part]
-        return ids
+        if LONG_SPACE.search(text) or any(name in text for name in self.special):
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        else:
+            ids = self.by_rank.encode_to_numpy(text, disallowed_special=())
+        return ids.astype("<u4").tobytes()
 
 
 @cache
-def _encoder(tokenizer_path: str) -> ChunkEncoder:
-    """One encoder per Python worker, which later tasks of that worker find warm."""
-    return ChunkEncoder(tokenizer_path)
+def _encoder(tokenizer_path: str) -> Encoder:
+    """One encoder per Python worker, which later tasks of that worker find ready."""
+    return Encoder(tokenizer_path)
 
 
 def tokenize_pieces(text: Column | str, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> Column:
