@@ -3,9 +3,8 @@
 Dashboard queries aggregate the sales fact *before* joining dimensions:
 the fact is summed to one row per (date, store) or (date, product) with
 partial aggregation, so the join sees thousands of rows instead of the
-whole fact and a hot product costs nothing extra.  Dimensions of a proven
-small size (dates, stores) are broadcast; others are left to the planner's
-size-checked join choice.
+whole fact and a hot product costs nothing extra.  Which dimensions are
+broadcast is left to the planner, which checks their size in bytes.
 """
 
 from __future__ import annotations
@@ -13,17 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Upper bounds used before broadcasting a dimension: dates span a
-# calendar, stores are a fixed estate.
-MAX_BROADCAST_DATES = 200_000
-MAX_BROADCAST_STORES = 1_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for ``df`` only when it holds at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def sku_summary(sales: DataFrame) -> DataFrame:
     """Per SKU: total quantity and the plain (unweighted) mean unit price.
@@ -55,9 +43,8 @@ def star_view(fact: DataFrame, dim_date: DataFrame, dim_store: DataFrame, dim_pr
     Left joins on the declared keys: a fact row whose key is NULL or
     unmatched keeps NULL attributes and is never dropped.
     """
-    dates = bounded_broadcast(dim_date.select("date_id", "year", "month", "week", "day", "is_holiday"),
-                              MAX_BROADCAST_DATES)
-    stores = bounded_broadcast(dim_store.select("store_id", "store_name", "region"), MAX_BROADCAST_STORES)
+    dates = dim_date.select("date_id", "year", "month", "week", "day", "is_holiday")
+    stores = dim_store.select("store_id", "store_name", "region")
     return (fact.select("date_id", "store_id", "product_id", "qty", "revenue")
             .join(dates, "date_id", "left")
             .join(stores, "store_id", "left")
@@ -79,7 +66,7 @@ def _resum() -> list:
 def revenue_by_category_month(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Revenue, quantity and lines per (year, month, category) of the star view."""
     per_key = fact.groupBy("date_id", "product_id").agg(*_sums())
-    dates = bounded_broadcast(dim_date.select("date_id", "year", "month"), MAX_BROADCAST_DATES)
+    dates = dim_date.select("date_id", "year", "month")
     joined = (per_key.join(dates, "date_id", "left")
               .join(dim_product.select("product_id", "category"), "product_id", "left"))
     return joined.groupBy("year", "month", "category").agg(*_resum()).select(
@@ -89,8 +76,8 @@ def revenue_by_category_month(fact: DataFrame, dim_date: DataFrame, dim_product:
 def revenue_by_region_week(fact: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Revenue, quantity and lines per stored (year, ISO week) and store region."""
     per_key = fact.groupBy("date_id", "store_id").agg(*_sums())
-    dates = bounded_broadcast(dim_date.select("date_id", "year", "week"), MAX_BROADCAST_DATES)
-    stores = bounded_broadcast(dim_store.select("store_id", "region"), MAX_BROADCAST_STORES)
+    dates = dim_date.select("date_id", "year", "week")
+    stores = dim_store.select("store_id", "region")
     joined = per_key.join(dates, "date_id", "left").join(stores, "store_id", "left")
     return joined.groupBy("year", "week", "region").agg(*_resum()).select(
         "year", "week", "region", "revenue", "qty", "lines")

@@ -47,18 +47,17 @@ def raw_feed_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_rows_report(tables: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Per table: rows, distinct rows and rows left after its daily cleaning.
 
-    ``tables`` maps a name to (raw rows, cleaned rows).  The three counts of
-    each table are stacked as (table, measure, n) and folded into columns.
+    ``tables`` maps a name to (raw rows, cleaned rows).
     """
-    measures = None
+    counts = None
     for name, (raw, cleaned) in tables.items():
-        for measure, df in (("rows", raw), ("distinct_rows", raw.distinct()), ("cleaned_rows", cleaned)):
-            part = df.agg(F.count(F.lit(1)).alias("n")).select(
-                F.lit(name).alias("table"), F.lit(measure).alias("measure"), "n")
-            measures = part if measures is None else measures.unionByName(part)
-    return measures.groupBy("table").agg(
-        *[F.max(F.when(F.col("measure") == m, F.col("n"))).cast("bigint").alias(m)
-          for m in ("rows", "distinct_rows", "cleaned_rows")])
+        copies = raw.groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
+        for part in (copies.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
+                                F.count("*").alias("distinct_rows")),
+                     cleaned.agg(F.count("*").alias("cleaned_rows"))):
+            part = part.withColumn("table", F.lit(name))
+            counts = part if counts is None else counts.unionByName(part, allowMissingColumns=True)
+    return counts.groupBy("table").agg(*[F.max(m).alias(m) for m in ("rows", "distinct_rows", "cleaned_rows")])
 
 
 def feed_landing_calendar(tables: Mapping[str, DataFrame], days_before: int = 28) -> DataFrame:

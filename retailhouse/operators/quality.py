@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from retailhouse import schemas
 from retailhouse.operators.merge import absent_from
@@ -51,26 +50,22 @@ def check_primary_key(batch: DataFrame, keys: Sequence[str], target: DataFrame |
     return out
 
 
-def missing_keys(batch: DataFrame, column: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Non-NULL values of ``batch[column]`` absent from ``dim[dim_key]``, with counts."""
-    values = batch.where(F.col(column).isNotNull()).groupBy(column).count()
-    keys = dim.select(F.col(dim_key).alias(column)).where(F.col(column).isNotNull())
-    return absent_from(values, keys, [column])
-
-
 def check_foreign_keys(batch: DataFrame, constraints: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """Orphan values of a batch: one row per (column, value) with n batch rows.
 
     ``constraints`` lists (batch column, dimension DataFrame, dimension key).
-    NULL values pass.  Values are reported as text (dates as yyyy-mm-dd).
+    NULL values pass.  Values are compared and reported as text (dates as
+    yyyy-mm-dd), so that one pass over the batch serves all its keys.
     """
-    out = None
+    pairs = F.array(*[F.struct(F.lit(column).alias("column"), F.col(column).cast("string").alias("value"))
+                      for column, _, _ in constraints])
+    values = (batch.select(F.explode(pairs).alias("pair")).select("pair.*").where("value is not null")
+              .groupBy("column", "value").agg(F.count("*").alias("n")))
+    keys = None
     for column, dim, dim_key in constraints:
-        part = missing_keys(batch, column, dim, dim_key).select(
-            F.lit(column).alias("column"), F.col(column).cast(StringType()).alias("value"),
-            F.col("count").alias("n"))
-        out = part if out is None else out.unionByName(part)
-    return out
+        known = dim.select(F.lit(column).alias("column"), F.col(dim_key).cast("string").alias("value"))
+        keys = known if keys is None else keys.unionByName(known)
+    return absent_from(values, keys.where("value is not null"), ["column", "value"])
 
 
 def has_rows(df: DataFrame) -> bool:

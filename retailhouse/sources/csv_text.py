@@ -14,7 +14,11 @@ no record; a blank line is a record with zero fields.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import io
+import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,10 +29,25 @@ from retailhouse.functions import ts_literal
 from retailhouse.operators.merge import assign_ids
 
 
+LONE_RETURN = re.compile(r"\r(?!\n)")
+
+
 def split_records(text: str | None) -> list[list[str]]:
-    """Split CSV text into records of field texts (quotes removed)."""
+    """Split CSV text into records of field texts (quotes removed).
+
+    The standard reader ends a record at a CR without LF, which is content
+    here, so texts with one are split character by character.
+    """
     if not text:
         return []
+    if LONE_RETURN.search(text):
+        return split_characters(text)
+    csv.field_size_limit(sys.maxsize)
+    return list(csv.reader(io.StringIO(text, newline="")))
+
+
+def split_characters(text: str) -> list[list[str]]:
+    """Split CSV text by the same rules, whatever its line ends."""
     records: list[list[str]] = []
     fields: list[str] = []
     buf: list[str] = []

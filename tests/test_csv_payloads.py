@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 from decimal import Decimal as D
 
@@ -32,6 +33,15 @@ def test_split_records_rules():
     assert csv_text.split_records("h\n,\n") == [["h"], ["", ""]]
 
 
+def test_both_ways_to_split_agree():
+    rng = random.Random(1)
+    for _ in range(20_000):
+        text = "".join(rng.choices(["a", '"', ",", "\n", "\r\n", " ", "\0", "\u2028"], k=rng.randrange(1, 12)))
+        assert csv_text.split_records(text) == csv_text.split_characters(text), text
+    assert csv_text.split_records("a\rb,c\nd") == [["a\rb", "c"], ["d"]]
+    assert csv_text.split_records("x" * 200_000 + ",y") == [["x" * 200_000, "y"]]      # beyond the reader's usual limit
+
+
 def test_split_csv_records_keeps_order_and_blank_records(spark):
     files = spark.createDataFrame([(1, HEADER + "".join(f"r{i}\n" for i in range(12))), (2, HEADER + "a\nb\n"),
                                    (3, HEADER), (4, ""), (5, None),
