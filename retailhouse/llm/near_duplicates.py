@@ -282,6 +282,9 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     The document with the group's smallest doc_id stays; if several rows
     carry it, one of them stays.  Rows without a doc_id all stay.
     """
-    gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti")
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    marked = stored(near_duplicates(docs).where("doc_id is not null").groupBy("doc_id")
+                    .agg(F.min("kept").alias("kept"), F.count("*").alias("n_rows")).where("not kept or n_rows > 1"),
+                    "marked")
+    # only rows that share a doc_id are gathered; all others stay where they are
+    repeated = docs.join(marked.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(marked.select("doc_id"), "doc_id", "left_anti").unionByName(repeated)

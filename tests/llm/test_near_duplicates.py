@@ -91,3 +91,13 @@ def test_connected_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(200, 201), (7, 7), (300, None)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
     assert found == {**{i: 0 for i in range(61)}, 200: 200, 201: 200}
+
+
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, text, "a"), (2, text, "b"), (2, "another text", "c"), (3, text + " x", "d"), (4, "own words", "e"),
+            (4, "own words", "e"), (5, None, "f"), (6, "", "g"), (None, text, "h"), (None, None, "i")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.kept for r in kept.collect()) == ["a", "e", "f", "g", "h", "i"]
