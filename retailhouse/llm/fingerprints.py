@@ -20,9 +20,10 @@ from retailhouse.llm.text import text_or_empty
 
 MODULUS_MASK = 2 ** 60 - 1
 WIDE_NUMBERS = 4
-# Each packed number holds four counters of 15 bits; 15 shifts of a hash fill them with 60 of its bits.
-COUNTER_BITS = 15
-COUNTERS = 4
+# Each packed number holds two counters of 30 bits; 30 shifts of a hash fill them with 60 of its bits.
+COUNTER_BITS = 30
+COUNTERS = 2
+HEX_DIGITS = 15
 LOW_BITS = sum(1 << (COUNTER_BITS * i) for i in range(COUNTERS))
 SEEDS = 2
 SENTENCE_END = r"\n|(?<=[.!?])[ \t]++"
@@ -60,7 +61,7 @@ def vector(text: Column) -> Column:
 
 
 def as_text(fingerprint: Column) -> Column:
-    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), COUNTER_BITS, "0")), "")
+    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.lower(F.hex(x)), HEX_DIGITS, "0")), "")
 
 
 def likeness(one: Column, other: Column) -> Column:
