@@ -85,6 +85,34 @@ def likeness(one: Column, other: Column) -> Column:
     return F.when(one == other, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), cosine)))
 
 
+def _constant(values: list, kind: str) -> Column:
+    """A list of numbers as one expression, however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>") if values else F.lit(None).cast(f"array<{kind}>")
+
+
+def dealt(docs: DataFrame) -> DataFrame:
+    """Add slice, which falls along the order of documents, with about as many rows in each.
+
+    Its bounds are approximate quantiles of doc_id; rows without one are dealt out by a hash of their text.
+    """
+    rows = docs.agg(F.count("doc_id").alias("n"), F.count_if(F.col("doc_id").isNull()).alias("nameless")).first()
+    slices = min(MAX_SLICES, rows.n // ROWS_PER_SLICE + 1)
+    bounds = []
+    if slices > 1:
+        shares = _constant([i / slices for i in range(1, slices)], "double")
+        bounds = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 4 * slices))).first()[0] or []))
+    listed = _constant(bounds, "long")
+
+    def search(found: Column, step: Column) -> Column:  # binary search for the number of bounds up to doc_id
+        return F.when(F.get(listed, found + step - 1) <= F.col("doc_id"), found + step).otherwise(found)
+
+    steps = F.array(*[F.lit(2 ** i) for i in reversed(range(len(bounds).bit_length()))] or [F.lit(1)])
+    last = min(MAX_SLICES, rows.nameless // ROWS_PER_SLICE + 1)
+    by_text = F.least(F.floor((F.xxhash64("text") / F.lit(2.0 ** 64) + 0.5) * last), F.lit(last - 1)) - last
+    return docs.withColumn("slice", F.when(F.col("doc_id").isNull(), by_text)
+                           .otherwise(F.aggregate(steps, F.lit(0), search)).cast("long"))
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """Add next_text and next_vector, those of the document with the next smaller doc_id, after the last the first.
 
@@ -92,11 +120,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     of doc_id, and the first of each range also closes the range before it,
     so that only one range at a time is ordered.
     """
-    ends = docs.agg(F.count("doc_id").alias("n"), F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).first()
-    slices = min(MAX_SLICES, ends.n // ROWS_PER_SLICE + 1)
-    low, width = float(ends.low or 0), float((ends.high or 0) - (ends.low or 0)) + 1
-    position = F.coalesce(F.floor((F.col("doc_id").cast("double") - low) / width * slices), F.lit(-1))
-    docs = docs.withColumn("slice", position).withColumn("borrowed", F.lit(False))
+    docs = dealt(docs).withColumn("borrowed", F.lit(False))
     heads = docs.groupBy("slice").agg(F.max(F.struct("doc_id", F.xxhash64("text").alias("hash"))).alias("head"))
     # at most as many rows as there are ranges
     before = heads.select(F.col("head.doc_id").alias("head_id"), F.col("head.hash").alias("head_hash"),
