@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import pandas as pd
@@ -27,18 +28,33 @@ TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)
                    re.DOTALL)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role|aria-label|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 # Elements whose content is not text.
-RAW = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "title", "math", "canvas", "object"}
-SIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "select", "button", "header", "head", "figcaption"} | RAW
+RAW = {"script", "style", "noscript", "template", "svg", "iframe", "textarea", "title", "canvas", "object"}
+SIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "select", "button", "header", "head"} | RAW
 HOLDERS = {"article", "main", "section", "div", "td", "body", "blockquote"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
           "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub",
-          "sup", "time", "tt", "u", "var", "wbr"}
+          "sup", "time", "tt", "u", "var", "wbr", "math", "mfrac", "mi", "mn", "mo", "mover", "mrow", "mspace", "msqrt", "mstyle",
+          "msub", "msubsup", "msup", "mtext", "munder", "munderover", "semantics"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|"
-    r"sidebar|side|comments?|respond|replies|disqus|menu|nav\w*|breadcrumbs?|footer|header|masthead|share|sharing|"
-    r"social|related|recommend\w*|newsletter|subscribe|signup|login|search|pagination|pager|widget|copyright|"
-    r"complementary|contentinfo|dialog|alert)(?:$|[\s_-])", re.IGNORECASE)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Start tags that close an element whose end tag was left out.
+IMPLIED_END = {"p": {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer",
+                     "form", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"} | HEADINGS,
+               "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
+               "tr": {"tr"}}
+NESTING = ("ul", "ol", "menu", "dl", "table")
+NO_ARTICLE = {"nav", "header", "head", "menu", "form", "select", "button"}  # an article in one shows a missing end tag
+_COMMENTS = r"comments?|respond|replies|disqus"
+_SIDE_WORD = (rf"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notice|popup|modal|overlay|sidebar|side|"
+              rf"{_COMMENTS}|menu|nav|navbar|navigation|breadcrumbs?|footer|header|masthead|share|sharing|social|related|"
+              r"recommend\w*|newsletter|subscribe|signup|login|search|pagination|pager|widgets?|copyright|complementary|"
+              r"contentinfo|dialog|alert)")
+_PLAIN_WORD = (r"(?:site|page|main|global|top|bottom|left|right|primary|secondary|list|area|box|bar|links?|buttons?|icons?|"
+               r"items?|wrap|wrapper|container|section|block|panel|form|body|posts?|articles?|stories|media|\d+)")
+# A whole name of a side part, such as "cookie-notice" or "related-posts", but not "related-work".
+SIDE_NAMES = re.compile(rf"(?<!\S)(?:{_PLAIN_WORD}[_-]+)*{_SIDE_WORD}(?:[_-]+(?:{_SIDE_WORD}|{_PLAIN_WORD}))*(?!\S)",
+                        re.IGNORECASE)
+COMMENT_NAMES = re.compile(rf"(?<![^\s_-])(?:{_COMMENTS})(?![^\s_-])", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
 
@@ -48,12 +64,17 @@ class Line(NamedTuple):
     article: bool
 
 
-def lines(page: str) -> list[Line]:
-    """The text blocks of a page in order; skipped parts leave empty lines."""
+def lines(page: str, content: frozenset[int] = frozenset()) -> list[Line]:
+    """The text blocks of a page in order; skipped parts leave empty lines.
+
+    Elements that start at the places in `content` are kept whatever they are
+    called; so are those that turn out to hold most of the page's text.
+    """
     found: list[Line] = []
     parts: list[str] = []
     holders, next_holder = [(0, "", False)], 1
-    skip, depth, at = "", 0, 0
+    skip, inner, at = "", Counter(), 0
+    named, skipped, total = -1, Counter(), 0  # where the skipped element starts, if only its name tells
 
     def close() -> None:
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
@@ -62,23 +83,36 @@ def lines(page: str) -> list[Line]:
             found.append(Line(text, holders[-1][0], holders[-1][2]))
 
     while token := TOKEN.search(page, at):
+        text = page[at:token.start()]
+        size = len(text.strip())
+        total += size
         if not skip:
-            parts.append(page[at:token.start()])
+            parts.append(text)
+        elif named >= 0:
+            skipped[named] += size
         at = token.end()
         name = (token[2] or "").lower()
         if not name:
             continue
         closing = bool(token[1])
         if skip:
-            if name == skip and not token[3].endswith("/"):
-                depth += -1 if closing else 1
-            elif name in ("article", "main") and not closing and skip not in ("article", "main"):
-                depth = 0  # an element that was never closed
-            if depth:
-                continue
-            skip = ""
             if closing:
+                if inner[name]:
+                    inner[name] -= 1
+                    continue
+                if name == skip:
+                    skip = ""
+                    continue
+                if not any(tag == name for _, tag, _ in holders):
+                    continue
+            elif not (name in IMPLIED_END.get(skip, ()) and not any(inner[x] for x in NESTING)
+                      or name == "main" or name == "article" and skip in NO_ARTICLE):
+                if name in RAW:
+                    at = _raw_end(page, name, at)
+                elif name not in VOID and not token[3].endswith("/"):
+                    inner[name] += 1
                 continue
+            skip = ""  # the end tag was left out
         if name in INLINE:
             if name == "br":
                 parts.append(" ")
@@ -92,21 +126,28 @@ def lines(page: str) -> list[Line]:
         in_article = holders[-1][2]
         names = " ".join(x.strip("\"'") for x in ATTRIBUTE.findall(token[3])) if token[3] else ""
         aside = name in SIDE and not (name == "header" and in_article)
-        if (aside or names and name not in ("article", "main", "body", "html") and SIDE_NAMES.search(names)) \
-                and name not in VOID and not token[3].endswith("/"):
+        by_name = names and name not in {"article", "main", "body", "html"} | HEADINGS and token.start() not in content \
+            and SIDE_NAMES.search(names)
+        if (aside or by_name) and name not in VOID and not token[3].endswith("/"):
             found.append(Line("", -1, False))
             if name in RAW:  # markup in scripts is not markup
-                end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
+                at = _raw_end(page, name, at)
             else:
-                skip, depth = name, 1
+                skip, inner = name, Counter()
+                named = -1 if aside or COMMENT_NAMES.search(names) else token.start()
         elif name in HOLDERS:
             holders.append((next_holder, name, in_article or name in ("article", "main")))
             next_holder += 1
     if not skip:
         parts.append(page[at:])
     close()
-    return found
+    most = {start for start, size in skipped.items() if 2 * size > total + len(page[at:].strip())}
+    return lines(page, content | most) if most else found
+
+
+def _raw_end(page: str, name: str, at: int) -> int:
+    end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(page, at)
+    return end.end() if end else len(page)
 
 
 def main_text(page: str) -> str:

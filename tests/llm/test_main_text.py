@@ -27,6 +27,19 @@ def test_odd_pages(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<article><p class=share>Share<p>The next one</p><p>Last</p></article>", "The next one\n\nLast"),
+    ("<article><div><span><div class=share>Share</span></div></div><p>The next one</p></article>", "The next one"),
+    ("<article><ul><li class=share>Share<li>The next one</ul></article>", "The next one"),
+    ("<article><section><p class=share>Share</section><p>The next one</p></article>", "The next one"),
+    ("<article><h2 id='social-history'>A</h2><section id='related-work'><p>B</p></section></article>", "A\n\nB"),
+    ("<div class='content with-sidebar'><p>Text</p></div>", "Text"), ("<div class=widget><p>All there is</p></div>", "All there is"),
+    ("<article><figure><figcaption>A cat</figcaption></figure><p>x = <math><mi>y</mi></math></p></article>", "A cat\n\nx = y"),
+    ("<article><p>Text</p></article><div id=comments><article class=comment-body><p>Me too</p></article></div>", "Text")])
+def test_skipped_parts_end_where_they_should(page, text):
+    assert main_text(page) == text
+
+
 def test_one_row_per_page(spark):
     rows = [(1, "u", "<p>x</p>", 5), (2, None, None, 5), (2, None, None, 5), (3, "v", "<p>" * 50_000 + "deep", 5)]
     found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")).collect()
