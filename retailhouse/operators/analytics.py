@@ -222,6 +222,30 @@ def latest_snapshot(history: DataFrame) -> DataFrame:
         "date_id", "store_id", "product_id", "qty", "revenue")
 
 
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Days whose sales lines differ between two snapshots of the sales history.
+
+    Lines are compared on store, product, quantity and revenue, NULLs equal,
+    and counted with repeats.  Both snapshots are first reduced to one row per
+    distinct line, which merges before the shuffle.
+    """
+    sides = before.select("*", F.lit(1).alias("side")).unionByName(after.select("*", F.lit(2).alias("side")))
+
+    def lines(side: int) -> F.Column:
+        return F.count(F.when(F.col("side") == side, 1))
+
+    def revenue(side: int) -> F.Column:
+        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col("revenue"))), F.lit(0)).cast("decimal(28,2)")
+
+    per_line = sides.groupBy("date_id", "store_id", "product_id", "qty", F.col("revenue").alias("line_revenue")).agg(
+        lines(1).alias("n1"), lines(2).alias("n2"), revenue(1).alias("r1"), revenue(2).alias("r2"))
+    per_day = per_line.groupBy("date_id").agg(
+        F.sum("n1").alias("lines_before"), F.sum("n2").alias("lines_after"),
+        F.sum("r1").cast("decimal(28,2)").alias("revenue_before"), F.sum("r2").cast("decimal(28,2)").alias("revenue_after"),
+        F.max(F.col("n1") != F.col("n2")).alias("changed"))
+    return per_day.where("changed").drop("changed")
+
+
 # Reference SQL (DuckDB) over the raw tables.
 COMPETITOR_PRICE_GAP_SQL = """
 WITH c AS (SELECT DISTINCT CAST(date AS DATE) AS check_date, trim(competitor, ' ') AS competitor, product_id, price

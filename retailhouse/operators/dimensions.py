@@ -4,8 +4,7 @@ Each function takes the current dimension and the staged inputs and
 returns the dimension's next state; nothing is ever deleted.  Steps that
 must fail on a NULL key do so lazily with ``raise_error`` inside the same
 job that computes the new members, so the check costs no extra pass over
-the sales; the warehouse writes the next state to a snapshot first, so a
-failure leaves the dimension as it was.
+the sales; a write that fails leaves the dimension as it was.
 """
 
 from __future__ import annotations
@@ -43,8 +42,8 @@ def dim_product_upsert(dim: DataFrame, products: DataFrame) -> DataFrame:
     return upsert(dim, batch, ["product_id"])
 
 
-def dim_product_infer(dim: DataFrame, id_sources: Sequence[DataFrame]) -> DataFrame:
-    """Add an all-'Unknown' member for every used product id the dimension lacks.
+def unknown_products(dim: DataFrame, id_sources: Sequence[DataFrame]) -> DataFrame:
+    """An all-'Unknown' member for every used product id the dimension lacks.
 
     ``id_sources`` are DataFrames with a ``product_id`` column; NULL ids
     never add a member.
@@ -54,20 +53,28 @@ def dim_product_infer(dim: DataFrame, id_sources: Sequence[DataFrame]) -> DataFr
         part = src.select("product_id").where(F.col("product_id").isNotNull())
         ids = part if ids is None else ids.unionByName(part)
     missing = absent_from(ids.distinct(), dim, ["product_id"])
-    members = missing.select("product_id", F.lit(UNKNOWN).alias("product_name"),
-                             F.lit(UNKNOWN).alias("category"), F.lit(UNKNOWN).alias("brand"))
-    return dim.unionByName(members)
+    return missing.select("product_id", F.lit(UNKNOWN).alias("product_name"),
+                          F.lit(UNKNOWN).alias("category"), F.lit(UNKNOWN).alias("brand"))
 
 
-def dim_store_infer(dim: DataFrame, sales: DataFrame) -> DataFrame:
-    """Add an 'Unknown' store for each selling store id the dimension lacks.
+def dim_product_infer(dim: DataFrame, id_sources: Sequence[DataFrame]) -> DataFrame:
+    """The dimension with a member for every used product id."""
+    return dim.unionByName(unknown_products(dim, id_sources))
+
+
+def unknown_stores(dim: DataFrame, sales: DataFrame) -> DataFrame:
+    """An 'Unknown' store for each selling store id the dimension lacks.
 
     A NULL store id fails the job.
     """
     ids = sales.select(fail_on_null("store_id", "NULL store_id in sales").alias("store_id")).distinct()
-    members = absent_from(ids, dim, ["store_id"]).select(
+    return absent_from(ids, dim, ["store_id"]).select(
         "store_id", F.lit(UNKNOWN).alias("store_name"), F.lit(UNKNOWN).alias("region"))
-    return dim.unionByName(members)
+
+
+def dim_store_infer(dim: DataFrame, sales: DataFrame) -> DataFrame:
+    """The dimension with a member for every selling store."""
+    return dim.unionByName(unknown_stores(dim, sales))
 
 
 def date_members(dates: DataFrame) -> DataFrame:
@@ -75,29 +82,34 @@ def date_members(dates: DataFrame) -> DataFrame:
     return dates.select("date_id", *date_parts("date_id"), F.lit(False).alias("is_holiday"))
 
 
-def dim_date_add(dim: DataFrame, dates: DataFrame) -> DataFrame:
-    """Add a row per new date of ``dates`` (column ``date_id``); a NULL date fails."""
+def new_dates(dim: DataFrame, dates: DataFrame) -> DataFrame:
+    """A row per date of ``dates`` (column ``date_id``) that the dimension lacks; a NULL date fails."""
     checked = dates.select(fail_on_null("date_id", "NULL date for the date dimension").alias("date_id"))
-    new = absent_from(checked.distinct(), dim, ["date_id"])
-    return dim.unionByName(date_members(new))
+    return date_members(absent_from(checked.distinct(), dim, ["date_id"]))
+
+
+def sale_dates(sales_stg: DataFrame) -> DataFrame:
+    """The dates that the daily load adds: those of sales."""
+    return sales_stg.select(F.col("sale_date").alias("date_id"))
+
+
+def used_dates(sales_stg: DataFrame, competitors_stg: DataFrame, currency_stg: DataFrame,
+               promotions_stg: DataFrame) -> DataFrame:
+    """The dates that the full load adds: sales, price checks, rates and both ends of promotions, not the days between."""
+    return (sale_dates(sales_stg)
+            .unionByName(competitors_stg.select(F.col("check_date").alias("date_id")))
+            .unionByName(currency_stg.select(F.col("rate_date").alias("date_id")))
+            .unionByName(promotions_stg.select(F.explode(F.array("start_date", "end_date")).alias("date_id"))))
 
 
 def dim_date_from_sales(dim: DataFrame, sales_stg: DataFrame) -> DataFrame:
     """Daily load: one row per new sale date; existing dates, holidays included, stay."""
-    return dim_date_add(dim, sales_stg.select(F.col("sale_date").alias("date_id")))
-
+    return dim.unionByName(new_dates(dim, sale_dates(sales_stg)))
 
-def dim_date_from_all(dim: DataFrame, sales_stg: DataFrame, competitors_stg: DataFrame,
-                      currency_stg: DataFrame, promotions_stg: DataFrame) -> DataFrame:
-    """Full load: dates of sales, price checks, rates and promotion start and end days.
 
-    Only the two ends of a promotion count, not the days between.
-    """
-    dates = (sales_stg.select(F.col("sale_date").alias("date_id"))
-             .unionByName(competitors_stg.select(F.col("check_date").alias("date_id")))
-             .unionByName(currency_stg.select(F.col("rate_date").alias("date_id")))
-             .unionByName(promotions_stg.select(F.explode(F.array("start_date", "end_date")).alias("date_id"))))
-    return dim_date_add(dim, dates)
+def dim_date_from_all(dim: DataFrame, *staged: DataFrame) -> DataFrame:
+    """Full load: one row per new date of the staged sales, price checks, rates and promotions."""
+    return dim.unionByName(new_dates(dim, used_dates(*staged)))
 
 
 # Reference SQL (DuckDB) for the dimension steps, over the given tables.

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailhouse.operators.merge import assign_ids, new_rows, stamp_load_time, upsert
+from retailhouse.operators.merge import new_rows, stamp_load_time, upsert
 from retailhouse.operators.quality import check_foreign_keys
 
 PROMOTION_COLUMNS = ["promo_id", "product_id", "start_date", "end_date", "discount", "description"]
@@ -24,12 +24,13 @@ def sales_fact_rows(sales_stg: DataFrame) -> DataFrame:
 
 
 def sales_history_rows(sales_stg: DataFrame, load_ts: dt.datetime, first_id: int) -> DataFrame:
-    """A full snapshot of staged sales, each row with a new id and the load time.
+    """A full snapshot of staged sales, each row with a new id from ``first_id`` on and the load time.
 
-    ``sales_stg`` should be a stored table, so that the ids are stable.
+    The ids increase with gaps between partitions, which spares the history,
+    the largest table, a numbering pass of its own.
     """
     rows = stamp_load_time(sales_fact_rows(sales_stg), "load_timestamp", load_ts)
-    return assign_ids(rows, "history_id", first_id)
+    return rows.select((F.lit(first_id) + F.monotonically_increasing_id()).alias("history_id"), "*")
 
 
 def competitor_fact_rows(competitors_stg: DataFrame) -> DataFrame:

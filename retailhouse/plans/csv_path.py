@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse.operators.analytics import SKU_SUMMARY_VIEW_SQL
-from retailhouse.operators.merge import next_id
 from retailhouse.plans.warehouse import Warehouse, load_id_of
 from retailhouse.sources.csv_text import split_csv_records, stage_sku_rows
 from retailhouse.sources.files import land_files
@@ -34,10 +33,10 @@ def load_csv(wh: Warehouse, files: DataFrame, source: str | None, load_ts: dt.da
     instead of landing the files twice.
     """
     load_id = load_id or load_id_of(load_ts)
-    first_file_id = next_id(wh.read_other_loads("raw.raw_sales", load_id), "id")
+    first_file_id = wh.next_id("raw.raw_sales", load_id)
     wh.append("raw.raw_sales", land_files(files, source, load_ts, first_file_id), load_id)
     landed = wh.read_load("raw.raw_sales", load_id)
-    first_row_id = next_id(wh.read_other_loads("staging.sales", load_id), "id")
+    first_row_id = wh.next_id("staging.sales", load_id)
     staged = stage_sku_rows(split_csv_records(landed), load_ts, first_row_id, limit=limit)
     wh.append("staging.sales", staged, load_id)
     return wh.read_load("staging.sales", load_id)
@@ -56,6 +55,6 @@ def publish_view(spark, sql: str, name: str, database: str = ANALYTICS_DATABASE)
 
 def publish_sku_summary(wh: Warehouse, name: str = "sku_summary") -> DataFrame:
     """Create or replace ``analytics.<name>`` over the SKU staging table; returns the view."""
-    source = f"parquet.`{wh.path('staging.sales')}`"  # load partitions are discovered at read time
-    view = publish_view(wh.spark, SKU_SUMMARY_VIEW_SQL.format(sales=source), name)
+    wh.register(["staging.sales"])
+    view = publish_view(wh.spark, SKU_SUMMARY_VIEW_SQL.format(sales="staging.sales"), name)
     return view.select("sku", F.col("total_qty").cast("bigint").alias("total_qty"), "avg_price")

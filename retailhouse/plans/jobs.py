@@ -18,14 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailhouse.config import new_location
-from retailhouse.operators import analytics, approx, dimensions, facts, feeds, profiling, promotions, staging
-from retailhouse.operators.merge import DuplicateKeyError, next_id, require_unique
+from retailhouse.operators import (
+    abc_classes,
+    analytics,
+    approx,
+    dimensions,
+    facts,
+    pricing,
+    profiling,
+    promotions,
+    replays,
+    staging,
+)
+from retailhouse.operators.merge import DuplicateKeyError, require_unique
 from retailhouse.operators.quality import check_foreign_keys as foreign_key_report
 from retailhouse.operators.quality import check_primary_key as primary_key_report
 from retailhouse.operators.quality import conform_schema as conform_to_table
 from retailhouse.operators.quality import has_rows
-from retailhouse.plans import loads
-from retailhouse.plans.warehouse import Warehouse
+from retailhouse.plans import backup, incremental, landing, loads
+from retailhouse.plans.warehouse import Warehouse, load_id_of
 from retailhouse.sources import csv_text, payloads
 from retailhouse.sources.feeds import Feeds
 
@@ -40,15 +51,14 @@ def _warehouse(spark: SparkSession, data_dir: str, tables: list[str] | None = No
     wh = Warehouse(spark, new_location(spark), data_dir)
     wh.create(tables)
     if seed:
-        wh.seed(seed)
+        wh.attach(seed)
     return wh
 
 
 # -- staging --------------------------------------------------------------------
 def _stage(spark: SparkSession, data_dir: str, table: str, rows: DataFrame) -> DataFrame:
-    # staging is rebuilt from raw and never reads itself, so it is written in place
     wh = Warehouse(spark, new_location(spark), data_dir)
-    wh.replace(table, rows, direct=True)
+    wh.replace(table, rows)
     return wh.read(table)
 
 
@@ -252,6 +262,62 @@ def full_reload_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.table_sizes(_full_reloaded(spark, data_dir, runs=(LOAD_TS, RERUN_TS)))
 
 
+END_TO_END_LAYERS = ("raw", "staging", "dwh")
+
+
+def daily_end_to_end_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One day's run over all layers: land five feeds, rebuild staging, load the warehouse; report per table."""
+    wh = loads.prepare_warehouse(spark, new_location(spark), data_dir)
+    landed = landing.land_feeds(wh, load_id_of(LOAD_TS), strict=True)
+    reports = [landed, *loads.daily_run(wh, LOAD_TS, strict=True)]
+    out = None
+    for layer, report in zip(END_TO_END_LAYERS, reports):
+        part = report.select(F.lit(layer).alias("layer"), "table", "rows_written", "status")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def incremental_staging_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging kept by day, after one more load of sales, price checks and rates: the days that it rewrote."""
+    wh = Warehouse(spark, new_location(spark), data_dir)
+    incremental.stage_all_by_day(wh)
+    for feed in ("sales", "competitors", "rates"):
+        landing.land_feed(wh, feed, load_id_of(LOAD_TS))
+    return incremental.refresh_staging_days(wh)
+
+
+def restated_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose sales differ between two full loads, after lines landed late in between."""
+    wh = loads.prepare_warehouse(spark, new_location(spark), data_dir)
+    history = "dwh.fct_sales_history"
+    loads.full_load(wh, LOAD_TS, strict=True, only=["fct_sales_history"])
+    landing.land_feed(wh, "sales", f"late-{load_id_of(LOAD_TS)}")
+    loads.full_load(wh, RERUN_TS, strict=True, only=["fct_sales_history"])
+    if len(wh.loads(history)) < 2:
+        return analytics.restated_days(wh.read(history).limit(0), wh.read(history).limit(0))
+    return analytics.restated_days(*[wh.read_load(history, load_id_of(ts)) for ts in (LOAD_TS, RERUN_TS)])
+
+
+def rebuild_inflated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the facts that two full loads filled twice: one copy of the present staging each."""
+    wh = _full_reloaded(spark, data_dir, runs=(LOAD_TS, RERUN_TS))
+    return loads.rebuild_facts(wh, RERUN_TS, strict=True)
+
+
+def warehouse_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up a loaded warehouse, load it again, restore it, and compare each table with its backup."""
+    wh = _full_reloaded(spark, data_dir)
+    tables = [f"dwh.{t}" for t in loads.WAREHOUSE_TABLES]
+    saved = backup.back_up(wh, new_location(spark, "backup"), tables)
+    loads.full_load(wh, RERUN_TS, strict=True)
+    later = {t: wh.count(t) for t in tables}
+    backup.restore(wh, saved)
+    rows = [(t.split(".")[1], backup.read(wh, saved, t).count(), later[t], wh.count(t),
+             backup.differing_rows(backup.read(wh, saved, t), wh.read(t))) for t in tables]
+    return spark.createDataFrame(rows, "table string, rows_backed_up bigint, rows_before_restore bigint, "
+                                       "rows_restored bigint, differing_rows bigint")
+
+
 def sales_history_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, quantity, revenue and id range per load after two full loads."""
     wh = _full_reloaded(spark, data_dir, ["fct_sales_history"], (LOAD_TS, RERUN_TS))
@@ -335,6 +401,11 @@ def competitor_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
                                             staging.clean_sales(f.sales_generated))
 
 
+def price_elasticity_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product's daily quantity responds to its own unit price."""
+    return pricing.price_elasticity_by_product(staging.clean_sales(Feeds(spark, data_dir).sales_generated))
+
+
 def revenue_converted_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue converted by the latest known USD, EUR and GBP rates."""
     f = Feeds(spark, data_dir)
@@ -367,6 +438,16 @@ def raw_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.raw_feed_profile({n: getattr(f, n) for n in names})
 
 
+def remove_replayed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines without landings that were delivered again; genuine equal sales stay."""
+    return replays.remove_replayed_sales(Feeds(spark, data_dir).sales_generated)
+
+
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products in classes A, B and C by their share of revenue."""
+    return abc_classes.product_abc_classes(staging.clean_sales(Feeds(spark, data_dir).sales_generated))
+
+
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct rows and cleaned rows of the keyless raw feeds."""
     f = Feeds(spark, data_dir)
@@ -409,9 +490,8 @@ def quarantine_invalid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                 staging.clean_products(f.products_catalog)))
     checked = wh.materialize(profiling.quarantine_reasons(staging.copy_sales(f.sales_generated), f.dim_store,
                                                          wh.read("dwh.dim_product")), "checked-sales")
-    # both tables are rebuilt from the checked lines, never from themselves: written in place
-    wh.replace("staging.sales_quarantine", checked.where(F.col("reason").isNotNull()), direct=True)
-    wh.replace("staging.sales_stg", checked.where(F.col("reason").isNull()).drop("reason"), direct=True)
+    wh.replace("staging.sales_quarantine", checked.where(F.col("reason").isNotNull()))
+    wh.replace("staging.sales_stg", checked.where(F.col("reason").isNull()).drop("reason"))
     return checked
 
 
@@ -466,7 +546,7 @@ def parse_csv_sales_records(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, ["staging.csv_quarantine"])
     valid, quarantine = csv_text.validate_sale_records(
         csv_text.split_csv_records(Feeds(spark, data_dir).raw_sales))
-    wh.replace("staging.csv_quarantine", quarantine, direct=True)
+    wh.replace("staging.csv_quarantine", quarantine)
     return valid
 
 
@@ -521,62 +601,37 @@ def build_products_from_catalog(spark: SparkSession, data_dir: str) -> DataFrame
 
 def ingest_catalog_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw catalog after landing every parsable catalog payload."""
-    wh = _warehouse(spark, data_dir, ["raw.payload_quarantine"])
-    f = Feeds(spark, data_dir)
-    rows, quarantine = payloads.parse_catalog(f.api_payloads)
-    wh.append("raw.payload_quarantine", quarantine, "catalog")
-    wh.replace("raw.products_catalog", payloads.merge_catalog(f.products_catalog,
-                                                               payloads.build_products(rows, "Unknown")))
+    wh = Warehouse(spark, new_location(spark), data_dir)
+    landing.land_feed(wh, "catalog", load_id_of(LOAD_TS))
     return wh.read("raw.products_catalog")
 
 
+def _landed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The rows that one feed's landing adds to its raw table."""
+    wh = Warehouse(spark, new_location(spark), data_dir)
+    load_id = load_id_of(LOAD_TS)
+    table = landing.land_feed(wh, feed, load_id)[0]
+    return wh.read_load(table, load_id)
+
+
 def ingest_rate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """USD, EUR and GBP rates of every good rates payload, appended to raw rates."""
-    wh = _warehouse(spark, data_dir, ["raw.payload_quarantine", "raw.currency_rates"])
-    f = Feeds(spark, data_dir)
-    wh.append("raw.currency_rates", f.currency_rates, "landed")
-    rows, quarantine = payloads.extract_rates(f.api_payloads)
-    wh.append("raw.payload_quarantine", quarantine, "rates")
-    load_id = f"rates-{LOAD_TS:%Y%m%dT%H%M%S}"
-    wh.append("raw.currency_rates", rows.select("date", "currency", "rate"), load_id)
-    return wh.read_load("raw.currency_rates", load_id)
-
-
-def _drawn(spark: SparkSession, data_dir: str, draws: str, table: str) -> tuple[Warehouse, DataFrame]:
-    """A warehouse holding the landed rows of ``table``, and the drawn rows beside their catalog listing."""
-    wh = _warehouse(spark, data_dir, ["raw.draw_quarantine"])
-    wh.append(table, wh.read(table), "landed")
-    elements, _ = payloads.parse_catalog(wh.read("raw.api_payloads"))
-    return wh, wh.materialize(feeds.with_listing(wh.read(draws), elements), "listed")
-
-
-def _land_drawn(wh: Warehouse, table: str, rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Append completed rows to their raw table and the ids of the others to the quarantine."""
-    load_id = f"drawn-{LOAD_TS:%Y%m%dT%H%M%S}"
-    wh.append("raw.draw_quarantine", rejected.select(F.lit(table.split(".")[1]).alias("feed"),
-                                                     F.col(rejected.columns[0]).alias("id")), load_id)
-    wh.append(table, rows, load_id)
-    wh.discard("listed")
-    return wh.read_load(table, load_id)
+    return _landed(spark, data_dir, "rates")
 
 
 def price_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drawn sale lines priced from their own catalog fetch and appended to raw sales."""
-    wh, listed = _drawn(spark, data_dir, "raw.sale_draws", "raw.sales_generated")
-    return _land_drawn(wh, "raw.sales_generated", *feeds.price_sales(listed))
+    return _landed(spark, data_dir, "sales")
 
 
 def price_competitor_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drawn competitor quotes priced from their own catalog fetch and appended to raw price checks."""
-    wh, listed = _drawn(spark, data_dir, "raw.quote_draws", "raw.competitors_api")
-    return _land_drawn(wh, "raw.competitors_api", *feeds.price_competitor_quotes(listed))
+    return _landed(spark, data_dir, "competitors")
 
 
 def build_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promotions built from plans, with new ids, appended to raw promotions."""
-    wh, listed = _drawn(spark, data_dir, "raw.promotion_plans", "raw.promotions_api")
-    first_id = next_id(wh.read("raw.promotions_api"), "promo_id")
-    return _land_drawn(wh, "raw.promotions_api", *feeds.build_promotions(listed, first_id))
+    return _landed(spark, data_dir, "promotions")
 
 
 def payload_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -585,7 +640,7 @@ def payload_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily quantity forecast per product and store for the week after the last sale."""
+    """Daily quantity forecast per product and store for the four weeks after the last sale."""
     from retailhouse.operators import forecast
 
     f = Feeds(spark, data_dir)

@@ -6,11 +6,10 @@ status``.  Status is 'ok', 'refused' (a foreign-key orphan refused the
 batch whole), 'failed' (another error) or 'skipped' (a dimension it needs
 was not written).  A refused, failed or skipped table is left unchanged.
 
-The full load is resumable.  Every completed step is journaled under the
-run's id, which derives from its load time; running it again with the same
-load time skips completed steps, republishes a table whose overwrite was
-cut short from its snapshot, and rewrites an interrupted append's own load
-partition, so the warehouse ends as after one uninterrupted run.
+The full load is resumable.  Each write commits, together with its rows,
+that the run has written the table; the run's id derives from its load time.
+Running it again with the same load time skips those tables and does the
+others, so the warehouse ends as after one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -26,10 +25,10 @@ from pyspark.sql import functions as F
 
 from retailhouse.operators import dimensions as dims
 from retailhouse.operators import facts, staging
-from retailhouse.operators.merge import DuplicateKeyError, next_id, require_unique, upsert
+from retailhouse.operators.merge import DuplicateKeyError, new_rows, require_unique, upsert
 from retailhouse.operators.quality import ConstraintError, has_rows
 from retailhouse.plans.concurrency import run_concurrently
-from retailhouse.plans.warehouse import Warehouse, load_id_of
+from retailhouse.plans.warehouse import WHOLE, Warehouse, load_id_of
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +64,7 @@ def is_data_fault(error: Exception) -> bool:
     return isinstance(error, (DuplicateKeyError, ConstraintError)) or "USER_RAISED_EXCEPTION" in str(error)
 
 
-def _run(unexpected: list[Exception], name: str, fn: Callable[[], int]) -> tuple[int, str]:
+def run_step(unexpected: list[Exception], name: str, fn: Callable[[], int]) -> tuple[int, str]:
     """Run one step; map its outcome to (rows_written, status), and remember errors that are no fault of the data."""
     try:
         return int(fn()), "ok"
@@ -82,7 +81,7 @@ def _run(unexpected: list[Exception], name: str, fn: Callable[[], int]) -> tuple
 
 
 # -- daily path ---------------------------------------------------------------
-def _finish(wh: Warehouse, rows: list[tuple[str, int, str]], unexpected: list[Exception], strict: bool) -> DataFrame:
+def finish_report(wh: Warehouse, rows: list[tuple[str, int, str]], unexpected: list[Exception], strict: bool) -> DataFrame:
     """The report; a strict caller gets the first unexpected error instead."""
     if strict and unexpected:
         raise unexpected[0]
@@ -98,12 +97,12 @@ def refresh_staging(wh: Warehouse, strict: bool = False) -> DataFrame:
     data, after all tables were tried.
     """
     unexpected: list[Exception] = []
-    attempt = partial(_run, unexpected)
+    attempt = partial(run_step, unexpected)
     done = run_concurrently([
         (table, lambda raw=raw, clean=clean, table=table: attempt(table, lambda: wh.replace(
-            f"staging.{table}", clean(wh.read(raw)), direct=True)))
+            f"staging.{table}", clean(wh.read(raw)))))
         for table, (raw, clean, _copy) in STAGING_STEPS.items()])
-    return _finish(wh, [(table,) + done[table] for table in STAGING_STEPS], unexpected, strict)
+    return finish_report(wh, [(table,) + done[table] for table in STAGING_STEPS], unexpected, strict)
 
 
 DAILY_TABLES = ["dim_product", "dim_date", "fct_sales", "fct_sales_history", "fct_competitors", "fct_currency",
@@ -141,17 +140,17 @@ class OrphanCheck:
 # this load's rows to earlier loads' rows; 'replace' keeps only this load's.
 # The sales history always appends.
 FACT_MODES = ("append", "replace")
+APPENDED_FACTS = ["fct_sales", "fct_sales_history", "fct_competitors", "fct_currency"]
 
 
-def _append_fact(wh: Warehouse, table: str, orphans: OrphanCheck | DataFrame | None, rows: DataFrame,
-                 load_id: str, hook: Hook | None = None, mode: str = "append") -> int:
+def _append_fact(wh: Warehouse, table: str, orphans: OrphanCheck | DataFrame, rows: Callable[[], DataFrame],
+                 load_id: str, hook: Hook | None = None, mode: str = "append", **notes) -> int:
+    """Check a batch's keys, then write it; ``rows`` is built only for a batch that is not refused."""
     if isinstance(orphans, DataFrame):
         orphans = OrphanCheck(orphans)
-    if orphans is not None and orphans.found():
+    if orphans.found():
         raise Refused(f"{table} holds keys missing from their dimensions")
-    if mode == "replace":
-        return wh.replace_with_load(table, rows, load_id, on_published=hook)
-    return wh.append(table, rows, load_id, on_published=hook)
+    return wh.append(table, rows(), load_id, hook, whole=mode == "replace", **notes)
 
 
 def _keys_in_target(batch: DataFrame, target: DataFrame, key: str) -> int:
@@ -168,9 +167,38 @@ def _keys_in_target(batch: DataFrame, target: DataFrame, key: str) -> int:
     return int(updated)
 
 
-def _history_rows(wh: Warehouse, sales_stg: DataFrame, load_ts: dt.datetime, load_id: str) -> DataFrame:
-    first = next_id(wh.read_other_loads("dwh.fct_sales_history", load_id), "history_id")
-    return facts.sales_history_rows(sales_stg, load_ts, first)
+class StagedFacts:
+    """The append-only facts of the present staging: their key checks and their rows.
+
+    Both sales facts load the same batch, so its keys are checked once.
+    """
+
+    def __init__(self, wh: Warehouse):
+        self.wh = wh
+        self.sales, self.competitors, self.currency = (
+            wh.read(f"staging.{t}") for t in ("sales_stg", "competitors_stg", "currency_stg"))
+        self.products = wh.read("dwh.dim_product")
+        dates, stores = wh.read("dwh.dim_date"), wh.read("dwh.dim_store")
+        sales_orphans = OrphanCheck(facts.sales_orphans(self.sales, dates, stores, self.products))
+        self.orphans = {
+            "fct_sales": sales_orphans,
+            "fct_sales_history": sales_orphans,
+            "fct_competitors": OrphanCheck(facts.competitor_orphans(self.competitors, dates, self.products)),
+            "fct_currency": OrphanCheck(facts.currency_orphans(self.currency, dates)),
+        }
+
+    def rows(self, fact: str, load_ts: dt.datetime) -> DataFrame:
+        if fact == "fct_sales":
+            return facts.sales_fact_rows(self.sales)
+        if fact == "fct_sales_history":
+            first = self.wh.next_id("dwh.fct_sales_history", load_id_of(load_ts))
+            return facts.sales_history_rows(self.sales, load_ts, first)
+        return (facts.competitor_fact_rows(self.competitors) if fact == "fct_competitors"
+                else facts.currency_fact_rows(self.currency))
+
+    def append(self, fact: str, load_ts: dt.datetime, hook: Hook | None = None, mode: str = "append", **notes) -> int:
+        return _append_fact(self.wh, f"dwh.{fact}", self.orphans[fact], lambda: self.rows(fact, load_ts),
+                            load_id_of(load_ts), hook, "append" if fact == "fct_sales_history" else mode, **notes)
 
 
 def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = False,
@@ -187,78 +215,79 @@ def load_warehouse(wh: Warehouse, load_ts: dt.datetime, infer_members: bool = Fa
     """
     if fact_mode not in FACT_MODES:
         raise ValueError(f"fact_mode must be one of {FACT_MODES}")
-    load_id = load_id_of(load_ts)
-    token = f"daily-{load_id}"
     unexpected: list[Exception] = []
-    attempt = partial(_run, unexpected)
+    attempt = partial(run_step, unexpected)
+
+    def read(*tables: str) -> list[DataFrame]:
+        return [wh.read(f"staging.{t}") for t in tables]
 
-    def grow(table: str, next_state: Callable[[], DataFrame], step: str = "insert") -> int:
-        before = wh.count(table)
-        return wh.replace(table, next_state(), f"{token}/{table}/{step}") - before
+    def add(dim: str, members: Callable[[DataFrame], DataFrame]) -> tuple[str, Callable[[], tuple[int, str]]]:
+        """A step that adds the members a dimension lacks; a repeated step finds nothing left to add."""
+        return dim, lambda: attempt(dim, lambda: wh.append(f"dwh.{dim}", members(wh.read(f"dwh.{dim}"))))
 
     step1 = run_concurrently([
-        ("dim_product", lambda: attempt("dim_product", lambda: grow(
-            "dwh.dim_product", lambda: dims.dim_product_insert(wh.read("dwh.dim_product"),
-                                                               wh.read("staging.products_stg"))))),
-        ("dim_date", lambda: attempt("dim_date", lambda: grow(
-            "dwh.dim_date", lambda: dims.dim_date_from_sales(wh.read("dwh.dim_date"),
-                                                             wh.read("staging.sales_stg"))))),
+        add("dim_product", lambda dim: new_rows(dim, read("products_stg")[0], ["product_id"])),
+        add("dim_date", lambda dim: dims.new_dates(dim, dims.sale_dates(read("sales_stg")[0]))),
     ])
     rows = [("dim_product",) + step1["dim_product"], ("dim_date",) + step1["dim_date"]]
     dims_ok = all(status == "ok" for _, status in step1.values())
     if infer_members and dims_ok:
         run_concurrently([
-            ("dim_product", lambda: attempt("dim_product", lambda: grow("dwh.dim_product", lambda: dims.dim_product_infer(
-                wh.read("dwh.dim_product"), [wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
-                                             wh.read("staging.promotions_stg")]), "infer"))),
-            ("dim_store", lambda: attempt("dim_store", lambda: grow("dwh.dim_store", lambda: dims.dim_store_infer(
-                wh.read("dwh.dim_store"), wh.read("staging.sales_stg")), "infer"))),
-            ("dim_date", lambda: attempt("dim_date", lambda: grow("dwh.dim_date", lambda: dims.dim_date_from_all(
-                wh.read("dwh.dim_date"), wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
-                wh.read("staging.currency_stg"), wh.read("staging.promotions_stg")), "infer"))),
+            add("dim_product", lambda dim: dims.unknown_products(
+                dim, read("sales_stg", "competitors_stg", "promotions_stg"))),
+            add("dim_store", lambda dim: dims.unknown_stores(dim, read("sales_stg")[0])),
+            add("dim_date", lambda dim: dims.new_dates(dim, dims.used_dates(
+                *read("sales_stg", "competitors_stg", "currency_stg", "promotions_stg")))),
         ])
-    fact_tables = ["fct_sales", "fct_sales_history", "fct_competitors", "fct_currency", "fct_promotions"]
+    fact_tables = [*APPENDED_FACTS, "fct_promotions"]
     if not dims_ok:
-        return _finish(wh, rows + [(t, 0, "skipped") for t in fact_tables], unexpected, strict)
-
-    sales = wh.read("staging.sales_stg")
-    comp = wh.read("staging.competitors_stg")
-    cur = wh.read("staging.currency_stg")
-    d_date, d_store, d_product = wh.read("dwh.dim_date"), wh.read("dwh.dim_store"), wh.read("dwh.dim_product")
-    sales_orphans = OrphanCheck(facts.sales_orphans(sales, d_date, d_store, d_product))
+        return finish_report(wh, rows + [(t, 0, "skipped") for t in fact_tables], unexpected, strict)
+    staged = StagedFacts(wh)
 
     def insert_promotions() -> int:
-        current = wh.read("dwh.fct_promotions")
-        new = facts.promotions_to_insert(current, wh.read("staging.promotions_stg"))
-        if has_rows(facts.promotion_orphans(new, d_product)):
+        new = facts.promotions_to_insert(wh.read("dwh.fct_promotions"), wh.read("staging.promotions_stg"))
+        if has_rows(facts.promotion_orphans(new, staged.products)):
             raise Refused("new promotions name unknown products")
-        before = wh.count("dwh.fct_promotions")
-        return wh.replace("dwh.fct_promotions", current.unionByName(new), f"{token}/dwh.fct_promotions/insert") - before
+        return wh.append("dwh.fct_promotions", new)
 
     loaded = run_concurrently([
-        ("fct_sales", lambda: attempt("fct_sales", lambda: _append_fact(
-            wh, "dwh.fct_sales", sales_orphans, facts.sales_fact_rows(sales), load_id, mode=fact_mode))),
-        ("fct_sales_history", lambda: attempt("fct_sales_history", lambda: _append_fact(
-            wh, "dwh.fct_sales_history", sales_orphans, _history_rows(wh, sales, load_ts, load_id), load_id))),
-        ("fct_competitors", lambda: attempt("fct_competitors", lambda: _append_fact(
-            wh, "dwh.fct_competitors", facts.competitor_orphans(comp, d_date, d_product),
-            facts.competitor_fact_rows(comp), load_id, mode=fact_mode))),
-        ("fct_currency", lambda: attempt("fct_currency", lambda: _append_fact(
-            wh, "dwh.fct_currency", facts.currency_orphans(cur, d_date), facts.currency_fact_rows(cur), load_id,
-            mode=fact_mode))),
+        *[(fact, lambda fact=fact: attempt(fact, lambda: staged.append(fact, load_ts, mode=fact_mode)))
+          for fact in APPENDED_FACTS],
         ("fct_promotions", lambda: attempt("fct_promotions", insert_promotions)),
     ])
-    return _finish(wh, rows + [(t,) + loaded[t] for t in fact_tables], unexpected, strict)
+    return finish_report(wh, rows + [(t,) + loaded[t] for t in fact_tables], unexpected, strict)
+
+
+REBUILT_FACTS = ["fct_sales", "fct_competitors", "fct_currency"]
+
+
+def rebuild_facts(wh: Warehouse, load_ts: dt.datetime, strict: bool = False) -> DataFrame:
+    """Replace the facts that every repeated load adds to by one copy of the present staging.
+
+    Each fact is checked against its dimensions and written first, and then
+    switched at once: whenever the job stops, a fact holds its old rows or
+    its new ones, and a second run gives the same rows.  An orphan key refuses
+    a fact and another error fails it; both leave its old rows.  Returns
+    ``table, rows_before, rows_after, status``.
+    """
+    unexpected: list[Exception] = []
+    staged = StagedFacts(wh)
+    before = {fact: wh.rows(f"dwh.{fact}") for fact in REBUILT_FACTS}
+    done = run_concurrently([
+        (fact, lambda fact=fact: run_step(unexpected, fact, lambda: staged.append(fact, load_ts, mode="replace")))
+        for fact in REBUILT_FACTS])
+    if strict and unexpected:
+        raise unexpected[0]
+    rows = [(fact, before[fact], wh.rows(f"dwh.{fact}"), done[fact][1]) for fact in REBUILT_FACTS]
+    return wh.spark.createDataFrame(rows, "table string, rows_before bigint, rows_after bigint, status string")
 
 
 # -- full load ----------------------------------------------------------------
-FULL_LOAD_TABLES = ["sales_stg", "competitors_stg", "currency_stg", "products_stg", "promotions_stg",
-                    "dim_product", "dim_store", "dim_date",
-                    "fct_sales", "fct_sales_history", "fct_competitors", "fct_currency", "fct_promotions"]
+FULL_LOAD_TABLES = [*STAGING_STEPS, "dim_product", "dim_store", "dim_date", *APPENDED_FACTS, "fct_promotions"]
 
 # What each step needs written before it may run.
 STEP_NEEDS = {
-    "dim_product": ("products_stg", "sales_stg", "competitors_stg", "promotions_stg"),
+    "dim_product": tuple(STAGING_STEPS),
     "dim_store": ("sales_stg",),
     "dim_date": ("sales_stg", "competitors_stg", "currency_stg", "promotions_stg"),
     "fct_sales": ("sales_stg", "dim_product", "dim_store", "dim_date"),
@@ -283,107 +312,82 @@ def full_load(wh: Warehouse, load_ts: dt.datetime, hook: Hook | None = None, fac
     ``hook(step, phase)`` is called at phase 'start' of each step and at
     'before_publish' of each write; raising ``LoadInterrupted`` from it stops
     the load there.  ``fact_mode`` is as in ``load_warehouse``.  A step whose
-    needs were not written is skipped; it is not journaled, so a resumed run
-    makes up for it.  ``only`` names the tables that the caller reads: other
+    needs were not written is skipped, and a resumed run makes up for it.  ``only`` names the tables that the caller reads: other
     steps run only if these need them.
     """
     if fact_mode not in FACT_MODES:
         raise ValueError(f"fact_mode must be one of {FACT_MODES}")
-    load_id = load_id_of(load_ts)
-    run_id = f"full-{load_id}"
-    done = wh.journal(run_id)
+    run = f"full-{load_id_of(load_ts)}"
     results: dict[str, tuple[int, str]] = {}
     unexpected: list[Exception] = []
-    attempt = partial(_run, unexpected)
     wanted: set[str] = set()
     for name in reversed(FULL_LOAD_TABLES):
         if name in only or any(name in STEP_NEEDS.get(user, ()) for user in wanted):
             wanted.add(name)
 
-    def step(name: str, fn: Callable[[], int]) -> None:
-        if name not in wanted:
-            return
-        if name in done:
-            status, n = done[name]
-            results[name] = (n, status)
-            return
-        if any(results[need][1] != "ok" for need in STEP_NEEDS.get(name, ())):
-            results[name] = (0, "skipped")
-            return
+    def step(name: str, fn: Callable[[], int]) -> tuple[str, Callable[[], None]]:
+        def take() -> None:
+            if name not in wanted:
+                return
+            written = wh.done(f"{'staging' if name in STAGING_STEPS else 'dwh'}.{name}", run)
+            if written is not None:
+                results[name] = (written, "ok")
+            elif any(results[need][1] != "ok" for need in STEP_NEEDS.get(name, ())):
+                results[name] = (0, "skipped")
+            else:
+                if hook is not None:
+                    hook(name, "start")
+                results[name] = run_step(unexpected, name, fn)
+        return name, take
+
+    def read(*tables: str) -> list[DataFrame]:
+        return [wh.read(f"staging.{t}") for t in tables]
+
+    def put_whole(table: str, rows: DataFrame, written: Callable[[int], int]) -> int:
+        """Replace a table; ``written`` turns its new row count into the rows inserted plus updated."""
+        part = wh.write(table, rows)
         if hook is not None:
-            hook(name, "start")
-        n, status = attempt(name, fn)
-        if status in ("ok", "refused"):
-            wh.record(run_id, name, status, n)
-        results[name] = (n, status)
-
-    def token(name: str) -> str:
-        return f"{run_id}/{name}"
-
-    run_concurrently([
-        (table, lambda raw=raw, copy=copy, table=table: step(table, lambda: wh.replace(
-            f"staging.{table}", copy(wh.read(raw)), token(table), on_published=hook)))
-        for table, (raw, _clean, copy) in STAGING_STEPS.items()])
+            hook(table, "before_publish")
+        n = written(part["rows"])
+        wh.put(table, {WHOLE: part}, whole=True, run=run, written=n)
+        return n
 
     def product_step() -> int:
-        current = wh.read("dwh.dim_product")
-        batch = wh.read("staging.products_stg").distinct()
-        before = wh.count("dwh.dim_product")
+        current, (batch,) = wh.read("dwh.dim_product"), read("products_stg")
+        before, batch = wh.rows("dwh.dim_product"), batch.distinct()
         updated = _keys_in_target(batch, current, "product_id")
-        upserted = upsert(current, batch, ["product_id"])
-        inferred = dims.dim_product_infer(upserted, [wh.read("staging.sales_stg"),
-                                                     wh.read("staging.competitors_stg"),
-                                                     wh.read("staging.promotions_stg")])
-        after = wh.replace("dwh.dim_product", inferred, token("dim_product"), on_published=hook)
-        return (after - before) + updated
-
-    def grow(table: str, next_state: Callable[[], DataFrame]) -> int:
-        before = wh.count(table)
-        return wh.replace(table, next_state(), token(table.split(".")[1]), on_published=hook) - before
-
-    run_concurrently([
-        ("dim_product", lambda: step("dim_product", product_step)),
-        ("dim_store", lambda: step("dim_store", lambda: grow("dwh.dim_store", lambda: dims.dim_store_infer(
-            wh.read("dwh.dim_store"), wh.read("staging.sales_stg"))))),
-        ("dim_date", lambda: step("dim_date", lambda: grow("dwh.dim_date", lambda: dims.dim_date_from_all(
-            wh.read("dwh.dim_date"), wh.read("staging.sales_stg"), wh.read("staging.competitors_stg"),
-            wh.read("staging.currency_stg"), wh.read("staging.promotions_stg"))))),
-    ])
-
-    sales = wh.read("staging.sales_stg")
-    comp = wh.read("staging.competitors_stg")
-    cur = wh.read("staging.currency_stg")
-    d_date, d_store, d_product = wh.read("dwh.dim_date"), wh.read("dwh.dim_store"), wh.read("dwh.dim_product")
-    sales_orphans = OrphanCheck(facts.sales_orphans(sales, d_date, d_store, d_product))
+        rows = dims.dim_product_infer(upsert(current, batch, ["product_id"]),
+                                      read("sales_stg", "competitors_stg", "promotions_stg"))
+        return put_whole("dwh.dim_product", rows, lambda after: after - before + updated)
 
     def upsert_promotions() -> int:
-        batch = wh.read("staging.promotions_stg")
+        (batch,) = read("promotions_stg")
         require_unique(batch, ["promo_id"])
-        if has_rows(facts.promotion_orphans(batch, d_product)):
+        if has_rows(facts.promotion_orphans(batch, wh.read("dwh.dim_product"))):
             raise Refused("promotions name unknown products")
-        wh.replace("dwh.fct_promotions", facts.promotions_upserted(wh.read("dwh.fct_promotions"), batch),
-                   token("fct_promotions"), on_published=hook)
-        return batch.count()
+        return put_whole("dwh.fct_promotions", facts.promotions_upserted(wh.read("dwh.fct_promotions"), batch),
+                         lambda _: wh.rows("staging.promotions_stg"))
 
     run_concurrently([
-        ("fct_sales", lambda: step("fct_sales", lambda: _append_fact(
-            wh, "dwh.fct_sales", sales_orphans, facts.sales_fact_rows(sales), load_id, hook, fact_mode))),
-        ("fct_sales_history", lambda: step("fct_sales_history", lambda: _append_fact(
-            wh, "dwh.fct_sales_history", sales_orphans, _history_rows(wh, sales, load_ts, load_id), load_id,
-            hook))),
-        ("fct_competitors", lambda: step("fct_competitors", lambda: _append_fact(
-            wh, "dwh.fct_competitors", facts.competitor_orphans(comp, d_date, d_product),
-            facts.competitor_fact_rows(comp), load_id, hook, fact_mode))),
-        ("fct_currency", lambda: step("fct_currency", lambda: _append_fact(
-            wh, "dwh.fct_currency", facts.currency_orphans(cur, d_date), facts.currency_fact_rows(cur), load_id,
-            hook, fact_mode))),
-        ("fct_promotions", lambda: step("fct_promotions", upsert_promotions)),
+        step(table, lambda raw=raw, copy=copy, table=table: wh.replace(
+            f"staging.{table}", copy(wh.read(raw)), hook, run=run))
+        for table, (raw, _clean, copy) in STAGING_STEPS.items()])
+    run_concurrently([
+        step("dim_product", product_step),
+        step("dim_store", lambda: wh.append("dwh.dim_store", dims.unknown_stores(
+            wh.read("dwh.dim_store"), *read("sales_stg")), None, hook, run=run)),
+        step("dim_date", lambda: wh.append("dwh.dim_date", dims.new_dates(wh.read("dwh.dim_date"), dims.used_dates(
+            *read("sales_stg", "competitors_stg", "currency_stg", "promotions_stg"))), None, hook, run=run)),
+    ])
+    staged = StagedFacts(wh)
+    run_concurrently([
+        *[step(fact, lambda fact=fact: staged.append(fact, load_ts, hook, fact_mode, run=run)) for fact in APPENDED_FACTS],
+        step("fct_promotions", upsert_promotions),
     ])
-    return _finish(wh, [(t,) + results[t] for t in FULL_LOAD_TABLES if t in wanted], unexpected, strict)
+    return finish_report(wh, [(t,) + results[t] for t in FULL_LOAD_TABLES if t in wanted], unexpected, strict)
 
 
-WAREHOUSE_TABLES = ["dim_product", "dim_store", "dim_date", "fct_sales", "fct_sales_history", "fct_competitors",
-                    "fct_currency", "fct_promotions"]
+WAREHOUSE_TABLES = ["dim_product", "dim_store", "dim_date", *APPENDED_FACTS, "fct_promotions"]
 
 
 def table_sizes(wh: Warehouse) -> DataFrame:
@@ -395,7 +399,7 @@ def table_sizes(wh: Warehouse) -> DataFrame:
 def prepare_warehouse(spark: SparkSession, location: str, feeds: str) -> Warehouse:
     """A new warehouse over a feeds folder, holding the folder's prior dimension and promotion state."""
     wh = Warehouse(spark, location, feeds)
-    wh.seed(["dwh.dim_product", "dwh.dim_store", "dwh.dim_date", "dwh.fct_promotions"])
+    wh.attach(["dwh.dim_product", "dwh.dim_store", "dwh.dim_date", "dwh.fct_promotions"])
     return wh
 
 

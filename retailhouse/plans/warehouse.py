@@ -1,104 +1,167 @@
-"""Warehouse storage: one Parquet folder per table, in four layers.
+"""Warehouse storage: immutable Parquet folders per table, and a manifest that says which of them count.
 
 Layout below ``location``::
 
-    raw/<table>  staging/<table>  dwh/<table>  analytics (views only)
-    _snapshots/<token>/<layer>.<table>   next states waiting to be published
-    _journal                             completed load steps
-
-Plain Parquet cannot overwrite a table that the same query reads, and an
-overwrite that dies part-way leaves the table empty.  So every
-*replacement* first writes the next state to a snapshot folder, then
-overwrites the table from the snapshot; the snapshot stays until the
-overwrite has succeeded, and a rerun with the same token publishes it
-again instead of recomputing from a damaged table.
-
-Append-only facts are partitioned by ``load_id``.  An append overwrites
-only its own load's partition (dynamic partition overwrite), so a retried
-or resumed load writes its rows exactly once.
-
-Raw feeds can be *attached* from a landing folder: reads of a raw table
-that the warehouse does not hold come from there, so a load never copies
-the largest tables.
+    <layer>/<table>/<folder>/              rows of one write, never changed afterwards
+    <layer>/<table>/_versions/<n>.json     the table after its n-th commit
+    _scratch/<name>                        intermediate results of a running job
+
+A manifest lists the table's *parts* by name: the rows of one load, of one
+day, of one key bucket, or ``all`` for a table that is replaced whole.  A
+write stores its rows once, in a new folder, and a commit then adds the next
+manifest.  Readers see the table before or after a commit, never half of it;
+a write that dies part-way leaves a folder that no manifest names.  Writing a
+part of the same name again replaces it, so a repeated load or a replayed
+micro-batch keeps its rows once.
+
+Tables can be *attached* from a folder of landed feeds: their rows are read
+where they lie, beside the parts that the warehouse adds, and are not copied.
+
+One process at a time may commit to a table.  Folders that no manifest needs
+any more stay (``unused_folders`` lists them), since an earlier version may
+still be read or backed up; streams that rewrite parts all the time drop the
+folders they made themselves (``drop_superseded``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import re
+import threading
+import uuid
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from retailhouse import schemas
-from retailhouse.sources.feeds import FEED_LAYOUTS, read_feed
-
+from retailhouse.sources.feeds import FEED_LAYOUTS, feed_path
 
-NO_LOAD = "0"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def write_counted(df: DataFrame, write) -> int:
-    """Run ``write(df)`` and return how many rows it wrote, counted during the write.
-
-    The count is an observed metric of the write job itself, so no second
-    pass over the data is needed.
-    """
-    observation = Observation()
-    write(df.observe(observation, F.count(F.lit(1)).alias("rows")))
-    return int(observation.get["rows"])
+WHOLE = "all"        # the one part of a table that is replaced whole
+LANDED = "landed"    # the part read from the attached feeds folder
+PART_COLUMN = "part"
 
 
 def load_id_of(load_ts: dt.datetime) -> str:
-    """The partition value that identifies one load."""
+    """The part name of one load; names of later loads sort after it."""
     return load_ts.strftime("%Y%m%dT%H%M%S%f")
 
 
+def no_rows(spark: SparkSession, layout: StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in layout.fields])
+
+
 class Warehouse:
     """Tables of one warehouse below ``location``.
 
-    ``feeds`` optionally names a folder of landed raw feeds (see
-    ``sources.feeds``) and prior warehouse tables; raw tables are read from
-    it when the warehouse does not hold them, and ``seed`` copies the prior
-    dimension and fact state from it.
+    ``feeds`` optionally names a folder of landed raw feeds and prior
+    warehouse tables (see ``sources.feeds``).  Raw tables start out attached
+    to it; ``attach`` does the same for the prior dimensions and facts.
     """
 
     def __init__(self, spark: SparkSession, location: str, feeds: str | None = None):
         self.spark = spark
         self.location = location.rstrip("/")
         self.feeds = feeds
+        self._locks: dict[str, threading.Lock] = {}
+        self._newest: dict[str, int] = {}
+        self._made: dict[str, set[str]] = {}
+        self._named: set[str] = set()
 
-    # -- paths and layouts -------------------------------------------------
     def path(self, table: str) -> str:
         layer, name = table.split(".")
         return f"{self.location}/{layer}/{name}"
 
-    @staticmethod
-    def stored_schema(table: str) -> StructType:
-        s = schemas.schema(table)
-        if table in schemas.APPEND_ONLY:
-            s = StructType(s.fields + [StructField(schemas.LOAD_COLUMN, StringType())])
-        return s
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        p, fs = self._fs(path)
+        return fs.exists(p)
+
+    # -- manifests -----------------------------------------------------------
+    def _manifest(self, table: str, version: int) -> str:
+        return f"{self.path(table)}/_versions/{version:012d}.json"
+
+    def version(self, table: str) -> int:
+        """Number of the table's newest manifest; 0 if it has none."""
+        newest = self._newest.get(table)
+        if newest is None:
+            folder, fs = self._fs(f"{self.path(table)}/_versions")
+            names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+            newest = max([int(n[:12]) for n in names if re.fullmatch(r"\d{12}\.json", n)], default=0)
+        while self.exists(self._manifest(table, newest + 1)):
+            newest += 1
+        if newest:
+            self._newest[table] = newest
+        return newest
+
+    def read_json(self, path: str) -> dict:
+        p, fs = self._fs(path)
+        jvm, stream = self.spark.sparkContext._jvm, fs.open(p)
+        try:
+            return json.loads(jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine())
+        finally:
+            stream.close()
+
+    def write_json(self, path: str, value: dict) -> None:
+        """Put a small file in place whole: written under another name first, then renamed."""
+        folder, name = path.rsplit("/", 1)
+        temporary, fs = self._fs(f"{folder}/.{uuid.uuid4().hex}-{name}")
+        stream = fs.create(temporary, False)
+        try:
+            stream.write(bytearray(json.dumps(value).encode("utf-8")))
+        finally:
+            stream.close()
+        target = self._fs(path)[0]
+        if fs.exists(target) or not fs.rename(temporary, target):
+            fs.delete(temporary, False)
+            raise FileExistsError(f"{path} is already there: another process committed to this table")
+
+    def state(self, table: str) -> dict:
+        """The newest manifest: ``parts`` (name -> folder, rows, last_id) and ``runs`` (load -> rows written)."""
+        version = self.version(table)
+        if version:
+            return self.read_json(self._manifest(table, version))
+        name = table.split(".")[1]
+        attached = table.startswith("raw.") and self.feeds and name in FEED_LAYOUTS
+        return {"parts": {LANDED: {"feed": feed_path(self.feeds, name)}} if attached else {}, "runs": {}}
+
+    def commit(self, table: str, change: Callable[[dict], None]) -> None:
+        """Make ``change(state)`` the table's next version."""
+        with self._locks.setdefault(table, threading.Lock()):
+            state = self.state(table)
+            change(state)
+            self.write_json(self._manifest(table, self.version(table) + 1), state)
+        if table in self._named:
+            self.register([table])
+
+    def put(self, table: str, parts: dict[str, dict], whole: bool = False, run: str | None = None,
+            written: int | None = None, **notes) -> None:
+        """Commit parts beside the others, or in place of all (``whole``); a part without rows is left out.
+
+        ``run`` and ``written`` record that a load has written this table,
+        ``notes`` whatever else must change together with the rows.
+        """
+        def change(state: dict) -> None:
+            kept = {} if whole else state["parts"]
+            state["parts"] = {name: part for name, part in {**kept, **parts}.items() if part.get("rows") != 0}
+            if run is not None:
+                state["runs"][run] = written
+            state.update(notes)
 
-    def holds(self, table: str) -> bool:
-        return path_exists(self.spark, self.path(table))
+        self.commit(table, change)
 
-    # -- creation ----------------------------------------------------------
+    # -- creation ------------------------------------------------------------
     def create(self, tables: list[str] | None = None) -> DataFrame:
         """Create every missing table empty; safe to repeat.
 
-        Raw tables attached from the feeds folder are not created unless
-        named, so reads keep coming from the feeds until the warehouse
-        writes its own copy.
-
-        Returns one row per (table, column, type) of the warehouse.
+        Raw tables of an attached feeds folder keep their landed rows unless
+        they are named.  Returns one row per (table, column, type).
         """
         rows = []
         if tables is None:
@@ -106,73 +169,90 @@ class Warehouse:
             tables = [t for t in schemas.TABLES
                       if not (t.startswith("raw.") and t.split(".")[1] in attached)]
         for table in tables:
-            if not self.holds(table):
-                # an append-only table starts with an empty partition, so that its folder tells its columns
-                first = f"/{schemas.LOAD_COLUMN}={NO_LOAD}" if table in schemas.APPEND_ONLY else ""
-                empty = self.spark.createDataFrame([], schemas.schema(table))
-                empty.write.mode("overwrite").parquet(self.path(table) + first)
+            if not self.version(table):
+                self.put(table, {}, whole=True)
             rows += [(table, f.name, f.dataType.simpleString()) for f in schemas.schema(table).fields]
         return self.spark.createDataFrame(rows, "table string, column string, type string")
 
-    def seed(self, tables: list[str]) -> None:
-        """Copy the prior state of warehouse tables from the feeds folder, concurrently."""
-        from retailhouse.plans.concurrency import run_concurrently
-
-        run_concurrently([(table, lambda table=table: self.replace(
-            table, read_feed(self.spark, self.feeds, table.split(".")[1]), direct=True)) for table in tables])
+    def attach(self, tables: list[str]) -> None:
+        """Start tables from their prior rows in the feeds folder, read in place."""
+        for table in tables:
+            self.put(table, {LANDED: {"feed": feed_path(self.feeds, table.split(".")[1])}}, whole=True)
+
+    # -- reads ---------------------------------------------------------------
+    def folder(self, table: str, part: dict) -> str:
+        return part.get("feed") or f"{self.path(table)}/{part['folder']}"
+
+    def read_parts(self, table: str, parts: Iterable[dict]) -> DataFrame:
+        """The rows of some parts of a table, also of parts that are not committed yet."""
+        layout = schemas.schema(table)
+        parts = list(parts)
+        own = [self.folder(table, part) for part in parts if "feed" not in part]
+        frames = [self.spark.read.parquet(part["feed"]).select([F.col(f.name).cast(f.dataType).alias(f.name)
+                                                                for f in layout.fields])
+                  for part in parts if "feed" in part]
+        if own:
+            frames.append(self.spark.read.schema(layout).parquet(*own))
+        out = frames[0] if frames else no_rows(self.spark, layout)
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
 
-    # -- reads -------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
-        """The current rows of a table, read afresh, with its declared columns."""
-        name = table.split(".")[1]
-        if not self.holds(table):
-            if table.startswith("raw.") and self.feeds and name in FEED_LAYOUTS:
-                return read_feed(self.spark, self.feeds, name)
-            return self.spark.createDataFrame([], schemas.schema(table))
-        df = self.spark.read.schema(self.stored_schema(table)).parquet(self.path(table))
-        return df.select(*schemas.columns(table))
+        """The current rows of a table.  Later commits do not change what the DataFrame reads."""
+        return self.read_parts(table, self.state(table)["parts"].values())
 
     def read_load(self, table: str, load_id: str) -> DataFrame:
-        """The rows one load appended to an append-only fact (partition pruned)."""
-        if not self.holds(table):
-            return self.spark.createDataFrame([], schemas.schema(table))
-        df = self.spark.read.schema(self.stored_schema(table)).parquet(self.path(table))
-        return df.where(F.col(schemas.LOAD_COLUMN) == load_id).select(*schemas.columns(table))
+        """The rows that one load added; no other load's files are opened."""
+        return self.read_parts(table, [p for name, p in self.state(table)["parts"].items() if name == load_id])
 
     def read_other_loads(self, table: str, load_id: str) -> DataFrame:
-        """The rows of an append-only table written by loads other than ``load_id``."""
-        if not self.holds(table):
-            return self.spark.createDataFrame([], schemas.schema(table))
-        df = self.spark.read.schema(self.stored_schema(table)).parquet(self.path(table))
-        return df.where(F.col(schemas.LOAD_COLUMN) != load_id).select(*schemas.columns(table))
+        """The rows of all parts but the one that ``load_id`` wrote."""
+        return self.read_parts(table, [p for name, p in self.state(table)["parts"].items() if name != load_id])
 
     def count(self, table: str) -> int:
         return self.read(table).count()
 
-    # -- writes ------------------------------------------------------------
-    def snapshot_path(self, table: str, token: str) -> str:
-        return f"{self.location}/_snapshots/{token}/{table}"
+    def rows(self, table: str) -> int:
+        """The row count by the manifest; only attached parts are counted anew."""
+        parts = self.state(table)["parts"].values()
+        attached = [p for p in parts if "feed" in p]
+        return sum(p["rows"] for p in parts if "feed" not in p) + (
+            self.read_parts(table, attached).count() if attached else 0)
+
+    def next_id(self, table: str, load_id: str | None = None) -> int:
+        """The first id after every id of the table, leaving out what ``load_id`` itself wrote before."""
+        parts = [p for name, p in self.state(table)["parts"].items() if name != load_id]
+        ids = [p["last_id"] for p in parts if p.get("last_id") is not None]
+        attached = [p for p in parts if "feed" in p]
+        if attached:
+            ids.append(self.read_parts(table, attached).agg(F.max(schemas.ID_COLUMNS[table])).first()[0] or 0)
+        return max(ids, default=0) + 1
 
-    def has_snapshot(self, table: str, token: str) -> bool:
-        """Whether a complete snapshot still waits to be published."""
-        snap = self.snapshot_path(table, token)
-        return path_exists(self.spark, f"{snap}/_SUCCESS") and not path_exists(self.spark, f"{snap}/_PUBLISHED")
+    def loads(self, table: str) -> list[str]:
+        """The loads whose rows a table holds, oldest first."""
+        return sorted(name for name in self.state(table)["parts"] if name not in (LANDED, WHOLE))
 
-    def _retire(self, snap: str, own: bool) -> None:
-        """Delete a published snapshot that this call made; mark one that an earlier run left."""
-        path, fs = self._fs(snap)
-        if own:
-            fs.delete(path, True)
-        else:
-            fs.create(self._fs(f"{snap}/_PUBLISHED")[0], True).close()
+    def done(self, table: str, run: str) -> int | None:
+        """How many rows a load wrote to the table, or None if it has not written it."""
+        return self.state(table)["runs"].get(run)
 
+    # -- writes --------------------------------------------------------------
     @staticmethod
-    def _fitted(table: str, df: DataFrame) -> list:
-        """The table's columns from ``df``; the write fails on text longer than its column allows."""
+    def _fitted(table: str, df: DataFrame) -> list[Column]:
+        """The table's columns from ``df``.
+
+        A column that the table lacks is refused, a missing one becomes NULL,
+        and the write fails on text longer than its column allows.
+        """
+        layout = schemas.schema(table)
+        unknown = [c for c in df.columns if c not in layout.names]
+        if unknown:
+            raise ValueError(f"{table} has no column {', '.join(unknown)}")
         limits = schemas.MAX_LENGTHS.get(table, {})
         columns = []
-        for field in schemas.schema(table).fields:
-            value = F.col(field.name).cast(field.dataType)
+        for field in layout.fields:
+            value = (F.col(field.name) if field.name in df.columns else F.lit(None)).cast(field.dataType)
             if field.name in limits:
                 message = F.lit(f"{table}.{field.name} is longer than {limits[field.name]} characters")
                 value = F.when(F.char_length(value) > limits[field.name], F.raise_error(message).cast(field.dataType)
@@ -180,84 +260,76 @@ class Warehouse:
             columns.append(value.alias(field.name))
         return columns
 
-    def replace(self, table: str, df: DataFrame | None, token: str | None = None,
-                on_published=None, direct: bool = False) -> int:
-        """Make ``df`` the table's whole content; returns its row count.
-
-        The rows are written to a snapshot first and the table is then
-        overwritten from it.  ``direct`` skips the snapshot for rows that do
-        not read the table itself (such as staging rebuilt from raw).  With a
-        ``token`` whose snapshot is complete but was never published, ``df``
-        is not evaluated again: the snapshot is published as it is, which
-        repairs a table whose earlier overwrite was cut short.
-        """
-        target = schemas.schema(table)
-        if direct:
-            # The rows do not depend on the table itself, so a failed write is
-            # repaired by simply writing again.
-            if on_published is not None:
-                on_published(table, "before_publish")
-            return write_counted(df.select(self._fitted(table, df)),
-                                 lambda d: d.write.mode("overwrite").parquet(self.path(table)))
-        token = token or f"adhoc-{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-        snap = self.snapshot_path(table, token)
-        rows = None
-        if not self.has_snapshot(table, token):
-            rows = write_counted(df.select(self._fitted(table, df)),
-                                 lambda d: d.write.mode("overwrite").parquet(snap))
-        stored = self.spark.read.schema(target).parquet(snap)
-        if on_published is not None:
-            on_published(table, "before_publish")
-        published = write_counted(stored, lambda d: d.write.mode("overwrite").parquet(self.path(table)))
-        self._retire(snap, own=rows is not None)
-        return published if rows is None else rows
-
-    def append(self, table: str, df: DataFrame, load_id: str, on_published=None) -> int:
-        """Append one load's rows to an append-only table; returns the rows written.
-
-        Writing the same load again replaces its earlier rows instead of
-        adding them twice.
+    def _store(self, table: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> dict:
+        """Write rows to a new folder; they are counted during the write, so no second pass is needed."""
+        folder = uuid.uuid4().hex
+        id_column = schemas.ID_COLUMNS.get(table)
+        observation = Observation()
+        measures = [F.count(F.lit(1)).alias("rows")] + ([F.max(id_column).alias("last_id")] if id_column else [])
+        write(rows.observe(observation, *measures), f"{self.path(table)}/{folder}")
+        self._made.setdefault(table, set()).add(folder)
+        found = observation.get
+        return {"folder": folder, "rows": int(found["rows"]), "last_id": found.get("last_id")}
+
+    def write(self, table: str, df: DataFrame) -> dict:
+        """Store rows as a part that no reader sees until it is committed with ``put``."""
+        return self._store(table, df.select(self._fitted(table, df)), lambda rows, path: rows.write.parquet(path))
+
+    def replace(self, table: str, df: DataFrame, on_written: Callable[[str, str], None] | None = None, **notes) -> int:
+        """Make ``df`` the table's whole content, written once; returns its row count."""
+        return self.append(table, df, WHOLE, on_written, whole=True, **notes)
+
+    def append(self, table: str, df: DataFrame, load_id: str | None = None,
+               on_written: Callable[[str, str], None] | None = None, whole: bool = False, **notes) -> int:
+        """Add one load's rows, repeats included; returns how many.
+
+        The same load again replaces its earlier rows instead of adding them
+        twice; without a ``load_id`` every call adds.  ``whole`` drops all
+        other loads.  ``on_written(table, 'before_publish')`` is called when
+        the rows are stored but not yet visible.
         """
-        if table not in schemas.APPEND_ONLY:
-            raise ValueError(f"{table} is not an append-only table")
-        rows = df.select(self._fitted(table, df)).withColumn(
-            schemas.LOAD_COLUMN, F.lit(load_id))
-        if on_published is not None:
-            on_published(table, "before_publish")
-        return write_counted(rows, lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                             .partitionBy(schemas.LOAD_COLUMN).parquet(self.path(table)))
-
-    def replace_with_load(self, table: str, df: DataFrame, load_id: str, on_published=None) -> int:
-        """Make one load's rows the whole content of an append-only table.
-
-        Earlier loads' partitions are dropped.  Writing the same load again
-        gives the same table.
+        part = self.write(table, df)
+        if on_written is not None:
+            on_written(table, "before_publish")
+        if "run" in notes:
+            notes.setdefault("written", part["rows"])
+        self.put(table, {load_id or f"added-{uuid.uuid4().hex}": part}, whole=whole, **notes)
+        return part["rows"]
+
+    def replace_parts(self, table: str, df: DataFrame, part: Column, touched: Iterable[str], **notes) -> dict[str, int]:
+        """Rewrite only the ``touched`` parts of a table; returns their new row counts.
+
+        ``part`` names the part of each row of ``df``, which holds all rows
+        that the touched parts shall have.  Other parts keep their files.
         """
-        if table not in schemas.APPEND_ONLY:
-            raise ValueError(f"{table} is not an append-only table")
-        rows = df.select(self._fitted(table, df)).withColumn(
-            schemas.LOAD_COLUMN, F.lit(load_id))
-        if on_published is not None:
-            on_published(table, "before_publish")
-        return write_counted(rows, lambda d: d.write.mode("overwrite").option("partitionOverwriteMode", "static")
-                             .partitionBy(schemas.LOAD_COLUMN).parquet(self.path(table)))
-
-    def append_rows(self, table: str, df: DataFrame) -> int:
-        """Plain ``INSERT ... SELECT`` into a table that is not load-partitioned; duplicates are kept.
-
-        Returns the rows written.  Unlike ``append``, a retry appends again.
-        """
-        rows = df.select(self._fitted(table, df))
-        return write_counted(rows, lambda d: d.write.mode("append").parquet(self.path(table)))
-
-    def loads(self, table: str) -> list[str]:
-        """The load ids an append-only table holds, oldest first, from its file listing alone."""
-        if not self.holds(table):
-            return []
-        files = self.spark.read.schema(self.stored_schema(table)).parquet(self.path(table)).inputFiles()
-        marker = f"/{schemas.LOAD_COLUMN}="
-        return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f} - {NO_LOAD})
+        split = df.select(*self._fitted(table, df), part.cast("string").alias(PART_COLUMN)).hint("rebalance", PART_COLUMN)
+        stored = self._store(table, split, lambda rows, path: rows.write.partitionBy(PART_COLUMN).parquet(path))
+        layout = StructType([StructField(PART_COLUMN, StringType())])
+        counts = {} if not stored["rows"] else {row[0]: row[1] for row in self.spark.read.schema(layout).parquet(
+            self.folder(table, stored)).groupBy(PART_COLUMN).count().collect()}
+        self.put(table, {name: {"folder": f"{stored['folder']}/{PART_COLUMN}={name}", "rows": counts.get(name, 0)}
+                         for name in {*touched, *counts}}, **notes)
+        return {name: counts.get(name, 0) for name in touched}
+
+    # -- folders that are no longer needed --------------------------------------
+    def unused_folders(self, table: str) -> list[str]:
+        """Folders of a table that its newest version does not name."""
+        folder, fs = self._fs(self.path(table))
+        used = {p["folder"].split("/")[0] for p in self.state(table)["parts"].values() if "folder" in p}
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        return sorted(f"{self.path(table)}/{name}" for name in names if name not in used and name[0] not in "_.")
+
+    def drop_superseded(self, table: str) -> None:
+        """Delete the folders that this object wrote and that the two newest versions do not name."""
+        version = self.version(table)
+        used = {p["folder"].split("/")[0] for v in (version, version - 1) if v > 0
+                for p in self.read_json(self._manifest(table, v))["parts"].values() if "folder" in p}
+        for folder in self._made.get(table, set()) - used:
+            path, fs = self._fs(f"{self.path(table)}/{folder}")
+            fs.delete(path, True)
+        self._made[table] = self._made.get(table, set()) & used
 
+    # -- intermediate results --------------------------------------------------
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once below the warehouse and return it read back.
 
@@ -273,48 +345,21 @@ class Warehouse:
         path, fs = self._fs(f"{self.location}/_scratch/{name}")
         fs.delete(path, True)
 
+    # -- names in SQL ------------------------------------------------------------
     def register(self, tables: list[str]) -> None:
-        """Make tables readable in SQL as layer.table; later loads show at the next read."""
-        for table in tables:
-            layer, name = table.split(".")
-            path = self.path(table) if self.holds(table) else f"{self.feeds}/{name}.parquet"
-            columns = ", ".join(f"`{c}`" for c in schemas.columns(table))
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT {columns} FROM parquet.`{path}`")
-
-    # -- journal of completed steps ------------------------------------------
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        """Make tables readable in SQL as layer.table.
 
-    def journal(self, run_id: str) -> dict[str, tuple[str, int]]:
-        """Steps a run has completed: step -> (status, rows_written).
-
-        The journal is one small JSON file per completed step, written and
-        read through the Hadoop file system API without starting a job.
+        The views follow the commits of this object; another process
+        registers again to see them.
         """
-        folder, fs = self._fs(f"{self.location}/_journal/{run_id}")
-        if not fs.exists(folder):
-            return {}
-        out = {}
-        for status in fs.listStatus(folder):
-            stream = fs.open(status.getPath())
-            try:
-                reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                    self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-                entry = json.loads(reader.readLine())
-            finally:
-                stream.close()
-            out[entry["step"]] = (entry["status"], int(entry["rows_written"]))
-        return out
-
-    def record(self, run_id: str, step: str, status: str, rows_written: int) -> None:
-        entry = json.dumps({"run_id": run_id, "step": step, "status": status, "rows_written": int(rows_written),
-                            "finished_at": dt.datetime.now(dt.timezone.utc).isoformat()})
-        path, fs = self._fs(f"{self.location}/_journal/{run_id}/{step}.json")
-        stream = fs.create(path, True)
-        try:
-            stream.write(bytearray(entry.encode("utf-8")))
-        finally:
-            stream.close()
+        for table in tables:
+            fields = schemas.schema(table).fields
+            columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+            parts = self.state(table)["parts"].values()
+            own = ",".join(p["folder"] for p in parts if "folder" in p)
+            sources = [p["feed"] for p in parts if "feed" in p] + ([f"{self.path(table)}/{{{own}}}"] if own else [])
+            rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.`{s}`" for s in sources)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.split('.')[0]}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table} AS {rows or f'SELECT {nothing} WHERE false'}")
+            self._named.add(table)

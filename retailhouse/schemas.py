@@ -82,13 +82,9 @@ FOREIGN_KEYS: dict[str, list[tuple[str, str, str]]] = {
     "dwh.fct_promotions": [("product_id", "dwh.dim_product", "product_id")],
 }
 
-# Tables that only grow.  They are stored partitioned by the load (or
-# stream micro-batch) that wrote them, so a retried load replaces exactly
-# its own rows and is never counted twice.
-APPEND_ONLY = ("dwh.fct_sales", "dwh.fct_sales_history", "dwh.fct_competitors", "dwh.fct_currency",
-               "raw.raw_sales", "raw.currency_rates", "raw.sales_generated", "raw.competitors_api", "raw.promotions_api",
-               "raw.payload_quarantine", "raw.draw_quarantine", "staging.sales")
-LOAD_COLUMN = "load_id"
+# Columns that the loads number on from the highest id a table holds.
+ID_COLUMNS = {"raw.raw_sales": "id", "raw.promotions_api": "promo_id", "staging.sales": "id",
+              "dwh.fct_sales_history": "history_id"}
 
 # Text columns with a length limit in the table definition.
 MAX_LENGTHS: dict[str, dict[str, int]] = {

@@ -3,10 +3,15 @@
 Spark's own file formats drop zero-length files, yet an empty landed file
 is still a file that arrived.  ``landing_folder`` lists the folder and
 reads each file whole (UTF-8, line endings and byte-order mark kept).  It
-works as a batch source and as a streaming source: a stream's offset is the
-(modification time, name) of the newest file it has admitted, so every
-file is admitted exactly once as long as files are put in place whole and
-are not modified afterwards - the usual write-then-rename landing.
+works as a batch source and as a streaming source.
+
+A streamed folder has an arrival log beside its files, in ``_arrivals`` (or
+the folder that the option ``log`` names).  Each look into the folder adds one
+numbered entry with the names that are new, and a stream's offset is just the
+number of the last entry it read.  Files are told apart by name: one that is
+touched or copied back is no new arrival.  They must be put in place whole -
+the usual write-then-rename landing.  Every 50th entry also repeats all earlier
+ones, so that a restart reads few entries.
 
 Reads run on the executors, one partition per group of files; only the
 listing happens on the driver, as with any file source.
@@ -19,6 +24,7 @@ Register once per session with ``register(spark)``, then::
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -32,6 +38,7 @@ from pyspark.sql.datasource import (
 
 SCHEMA = "path string, data string, size bigint"
 FILES_PER_PARTITION = 64
+COMPACT_EVERY = 50
 
 
 def _filesystem(path: str):
@@ -46,23 +53,56 @@ def _filesystem(path: str):
     return pafs.LocalFileSystem(), path.removeprefix("file://").removeprefix("file:")
 
 
-def list_files(path: str) -> list[tuple[str, str, int]]:
-    """(sort key, file path, size) of every regular file in the folder, sorted.
-
-    The key is the modification time in nanoseconds followed by the name.
-    Hidden and temporary names (starting with '.' or '_') are skipped.
-    """
+def list_files(path: str) -> list[str]:
+    """The names of the folder's regular files, sorted; hidden and temporary ones (after '.' or '_') are skipped."""
     import pyarrow.fs as pafs
 
     fs, root = _filesystem(path)
     infos = fs.get_file_info(pafs.FileSelector(root, allow_not_found=True, recursive=False))
-    out = []
-    for info in infos:
-        name = os.path.basename(info.path)
-        if info.type != pafs.FileType.File or name.startswith((".", "_")):
-            continue
-        out.append((f"{info.mtime_ns:020d}|{name}", info.path, info.size))
-    return sorted(out)
+    names = (os.path.basename(info.path) for info in infos if info.type == pafs.FileType.File)
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+class ArrivalLog:
+    """Which files came with which look into a folder: name -> number of its entry.
+
+    One stream per folder may add entries at a time; others can read along.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.last = 0
+        self.entry_of: dict[str, int] = {}
+
+    def _read(self, number: int) -> dict[str, int]:
+        fs, root = _filesystem(self.folder)
+        with fs.open_input_stream(f"{root}/{number:012d}.json") as f:
+            return json.loads(f.read())
+
+    def refresh(self) -> None:
+        """Take in the entries written since the last call, from the newest one that repeats all others on."""
+        numbers = [int(name[:-5]) for name in list_files(self.folder) if name.endswith(".json")]
+        whole = max([n for n in numbers if n % COMPACT_EVERY == 0], default=0)
+        for number in numbers:
+            if number > self.last and number >= whole:
+                self.entry_of.update(self._read(number))
+        self.last = max([self.last, *numbers])
+
+    def add(self, names: list[str]) -> int:
+        """Log the names that are new, if any; returns the number of the last entry."""
+        self.refresh()
+        new = {name: self.last + 1 for name in names if name not in self.entry_of}
+        if new:
+            number = self.last + 1
+            self.entry_of.update(new)
+            entry = self.entry_of if number % COMPACT_EVERY == 0 else new
+            fs, root = _filesystem(self.folder)
+            fs.create_dir(root, recursive=True)
+            with fs.open_output_stream(f"{root}/.{number:012d}.json") as f:
+                f.write(json.dumps(entry).encode())
+            fs.move(f"{root}/.{number:012d}.json", f"{root}/{number:012d}.json")
+            self.last = number
+        return self.last
 
 
 class FileGroup(InputPartition):
@@ -80,9 +120,10 @@ def _read_group(group: FileGroup) -> Iterator[tuple[str, str, int]]:
         yield (p, raw.decode("utf-8"), len(raw))
 
 
-def _groups(root: str, files: list[tuple[str, str, int]]) -> list[FileGroup]:
-    paths = [p for _, p, _ in files]
-    return [FileGroup(paths[i:i + FILES_PER_PARTITION], root) for i in range(0, len(paths), FILES_PER_PARTITION)]
+def _groups(folder: str, names: list[str]) -> list[FileGroup]:
+    _, root = _filesystem(folder)
+    paths = [f"{root.rstrip('/')}/{name}" for name in names]
+    return [FileGroup(paths[i:i + FILES_PER_PARTITION], folder) for i in range(0, len(paths), FILES_PER_PARTITION)]
 
 
 class _BatchReader(DataSourceReader):
@@ -97,19 +138,20 @@ class _BatchReader(DataSourceReader):
 
 
 class _StreamReader(DataSourceStreamReader):
-    def __init__(self, path: str):
+    def __init__(self, path: str, log: str):
         self.path = path
+        self.log = ArrivalLog(log)
 
     def initialOffset(self) -> dict:
-        return {"files": []}
+        return {"entry": 0}
 
     def latestOffset(self) -> dict:
-        return {"files": [key for key, _, _ in list_files(self.path)]}
+        return {"entry": self.log.add(list_files(self.path))}
 
     def partitions(self, start: dict, end: dict):
-        # a file may be put in place long after it was written, so files are told apart by name, not by age
-        admitted, wanted = set(start["files"]), set(end["files"])
-        return _groups(self.path, [f for f in list_files(self.path) if f[0] in wanted - admitted])
+        self.log.refresh()
+        return _groups(self.path, sorted(name for name, entry in self.log.entry_of.items()
+                                         if start["entry"] < entry <= end["entry"]))
 
     def read(self, partition: FileGroup):
         yield from _read_group(partition)
@@ -138,7 +180,7 @@ class LandingFolder(DataSource):
         return _BatchReader(self._path())
 
     def streamReader(self, schema):
-        return _StreamReader(self._path())
+        return _StreamReader(self._path(), self.options.get("log") or f"{self._path().rstrip('/')}/_arrivals")
 
 
 def register(spark: SparkSession) -> None:

@@ -87,7 +87,7 @@ def test_forecast_beats_a_flat_mean_on_held_out_days(spark):
     no_promos = spark.createDataFrame([], "day date, product_id bigint")
     no_holidays = spark.createDataFrame([], "date_id date")
     scores = forecast.backtest(sales, no_promos, no_holidays).collect()
-    assert len(scores) == 6
+    assert len(scores) == 6 * 4  # per pair and week ahead
     model = sum(r.model_mae for r in scores) / len(scores)
     flat = sum(r.flat_mae for r in scores) / len(scores)
     assert model < 0.6 * flat

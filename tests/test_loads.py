@@ -95,8 +95,8 @@ def test_resume_after_interrupted_write_equals_one_run(spark, feeds, table):
 
     def hook(step, phase):
         if step == table and phase == "before_publish":
-            # leave the table as a crash in the middle of its overwrite would: empty
-            spark.createDataFrame([], wh.stored_schema(table)).write.mode("overwrite").parquet(wh.path(table))
+            # leave what a crash in the middle of a write would: some rows in a folder that no version names
+            wh.read("staging.sales_stg").limit(2).write.parquet(f"{wh.path(table)}/cut-short")
             raise loads.LoadInterrupted(step)
 
     with pytest.raises(loads.LoadInterrupted):

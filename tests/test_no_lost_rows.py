@@ -107,7 +107,7 @@ def test_every_pair_that_ever_sold_has_a_forecast_and_an_error(spark):
     sales = spark.createDataFrame(rows, schemas.schema("staging.sales_stg"))
     found = forecast.product_demand_forecast(sales, spark.createDataFrame([], "day date, product_id bigint"),
                                              spark.createDataFrame([], "date_id date")).collect()
-    assert {(r.store_id, r.product_id) for r in found} == {(1, 5), (2, 6)} and len(found) == 14
+    assert {(r.store_id, r.product_id) for r in found} == {(1, 5), (2, 6)} and len(found) == 2 * forecast.HORIZON_DAYS
     assert all(r.model_mae is not None and r.flat_mae is not None for r in found)
 
 
@@ -122,6 +122,7 @@ def test_a_file_put_in_place_late_is_landed_once(spark, tmp_path):
     os.utime(early, (1_000_000, 1_000_000))
     (folder / "b.csv").write_text("second written")
     for _ in range(3):
+        os.utime(folder / "b.csv")  # touched, not written anew
         files = spark.readStream.format("landing_folder").load(str(folder))
         streams.start_csv_folder_landing(files, wh, f"{wh.location}/checkpoint", "t").awaitTermination()
         if early.exists():
