@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailhouse.llm import (
     fingerprints,
+    infilling,
     main_text,
     mixing,
     near_duplicates,
@@ -16,7 +17,9 @@ from retailhouse.llm import (
     personal_data,
     quality_rules,
     sharding,
+    spelling,
     token_counts,
+    toxicity,
 )
 
 
@@ -78,3 +81,18 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality statistics and verdict of every document."""
     docs = table(spark, data_dir, "documents")
     return quality_rules.quality_report(docs, quality_rules.fit(docs, table(spark, data_dir, "labels")))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a classifier that never saw the held-out labels."""
+    return toxicity.toxicity_report(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word with its near words and its usual form."""
+    return spelling.variants(table(spark, data_dir, "documents"))
+
+
+def rearrange_for_infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut into three parts with the middle at the end, and checked for exact restoration."""
+    return infilling.infilling_report(table(spark, data_dir, "documents"))
