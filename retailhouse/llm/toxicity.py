@@ -106,7 +106,7 @@ def regress(rows: list[np.ndarray], labels: np.ndarray, ratios: np.ndarray) -> t
     in total, however rare toxic texts are.  Each step is solved by conjugate
     gradients, which need no matrix of all pairs of n-grams.
     """
-    at, of = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(row) for row in rows])
+    at, of = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), [len(row) for row in rows])
     scale, share = ratios[at], labels.mean()
     weight = np.where(labels > 0, 0.5 / share, 0.5 / (1 - share))
     penalty = np.append(np.full(len(ratios), PENALTY), 1e-6)
@@ -151,15 +151,15 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     order = np.argsort(hashes)
     model = Model(hashes[order], np.array([row[1] for row in known], float)[order], 0.0)
 
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    @F.pandas_udf(T.BinaryType())  # packed numbers: lists of them would take ten times the driver's memory
     def places(batch: pd.Series) -> pd.Series:
-        return batch.map(lambda text: model.places(text).astype(np.int32))
+        return batch.map(lambda text: model.places(text).astype(np.int32).tobytes())
 
     seen = texts.select("toxic", places("text").alias("places")).collect()
     toxic = np.array([row.toxic for row in seen], float)
     if not len(toxic) or toxic.min() == toxic.max():
         return Model(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
-    beta, base = regress([np.array(row.places, np.int64) for row in seen], toxic, model.weights)
+    beta, base = regress([np.frombuffer(row.places, np.int32) for row in seen], toxic, model.weights)
     return Model(model.hashes, beta * model.weights, base)
 
 
