@@ -21,31 +21,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailhouse.llm.text import mix, stored, text_or_empty
+from retailhouse.llm.text import stored, text_or_empty
 
 WIDTHS = (3, 4, 5, 6)
 # Labelled texts to learn from at most, and n-grams that the model keeps at most.
 TRAINING_ROWS = 20_000
-KEPT_NGRAMS = 20_000
+KEPT_NGRAMS = 6_000
 MIN_TEXTS = 3
 TOXIC_FROM = 0.7
 SMOOTHING = 1.0
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 PENALTY = 10.0
-NEWTON_STEPS, GRADIENT_STEPS = 12, 40
+NEWTON_STEPS, GRADIENT_STEPS = 8, 15
 
 
-def ngrams(text: str) -> np.ndarray:
-    """The sorted distinct hashes of a text's n-grams, letters lower-cased, all white space alike, ends marked."""
+def ngrams(text: str) -> list[np.ndarray]:
+    """The hashes of a text's n-grams, one array for each width; letters lower-cased, all white space alike, ends marked."""
     letters = np.frombuffer((" " + " ".join(text.lower().split()) + " ").encode("utf-32-le"), np.uint32).astype(np.uint64)
-    found = []
-    run = letters.copy()
-    for width in range(2, max(WIDTHS) + 1):
-        if len(letters) < width:
-            break
-        run = mix(run[:len(letters) - width + 1] * np.uint64(0x9E3779B97F4A7C15) + letters[width - 1:])
+    found, run = [], letters
+    for width in range(2, min(max(WIDTHS), len(letters)) + 1):
+        run = run[:len(letters) - width + 1] * SPREAD + letters[width - 1:]
         if width in WIDTHS:
-            found.append(run)
-    return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
+            found.append((run + np.uint64(width)) * SPREAD)
+    return found
 
 
 @dataclass
@@ -54,12 +52,17 @@ class Model:
     weights: np.ndarray   # of each n-gram's presence: its log-count ratio times its coefficient
     base: float           # log-odds of a text without any of them
 
+    def __post_init__(self) -> None:
+        self.starts = np.zeros(1 << 20, bool)
+        self.starts[self.hashes >> np.uint64(44)] = True
+
     def places(self, text: str) -> np.ndarray:
         """Which of the model's n-grams a text holds."""
-        found = ngrams(text)
+        # nearly all n-grams are foreign to the model and drop out by their first 20 bits
+        known = [run[self.starts[run >> np.uint64(44)]] for run in ngrams(text)]
+        found = np.unique(np.concatenate(known)) if known else self.hashes[:0]
         at = np.searchsorted(self.hashes, found)
-        at[at == len(self.hashes)] = 0
-        return at[self.hashes[at] == found] if len(self.hashes) else at[:0]
+        return at[self.hashes[np.minimum(at, len(self.hashes) - 1)] == found] if len(found) else at
 
     def score(self, text: str) -> float:
         """How likely the text is toxic, from 0 to 1."""
@@ -74,7 +77,7 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def _ngrams(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: ngrams(text).view(np.int64))
+    return texts.map(lambda text: np.unique(np.concatenate([*ngrams(text), np.zeros(0, np.uint64)])).view(np.int64))
 
 
 def log_count_ratios(texts: DataFrame, kept: int = KEPT_NGRAMS) -> DataFrame:

@@ -40,6 +40,23 @@ def test_skipped_parts_end_where_they_should(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    # the article is all that surges, also when it lies in several sections with short lines between them
+    (f"<div><section><p>{LONG}</section><section><ul><li>One<li>Two</ul></section><section><p>{LONG * 2}</section></div><div>Ad</div>",
+     [LONG, "One", "Two", LONG * 2]),
+    # inside an article, an id names a topic and links in a row are a menu
+    (f"<article><p>{LONG}</p><div id=search><p>How search works in trees</p></div></article>", [LONG, "How search works in trees"]),
+    (f"<main><div><p><a>Home</a></p><p><a>News</a></p><p><a>Sport</a></p></div><p>{LONG}</p><p>See <a>this</a></p></main>",
+     [LONG, "See this"]),
+    (f"<div class=ad>{LONG}</div><article><p>Short</p></article>", ["Short"])])
+def test_text_is_chosen_by_its_distribution(page, text):
+    assert main_text(page) == "\n\n".join(t.strip() for t in text)
+
+
+def test_deep_nesting_takes_one_pass():
+    assert main_text("<div class=widget>" * 20_000 + "<p>deep" + "</div>" * 20_000) == "deep"
+
+
 def test_one_row_per_page(spark):
     rows = [(1, "u", "<p>x</p>", 5), (2, None, None, 5), (2, None, None, 5), (3, "v", "<p>" * 50_000 + "deep", 5)]
     found = extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")).collect()
