@@ -22,23 +22,26 @@ def _towards_least(links: DataFrame, larger: bool) -> DataFrame:
     return moved.where("a > b").distinct()
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node on the larger side of a link has that link only."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(
+        links.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least")).where(
+        "up > 1 or up = 1 and least = 0").isEmpty()
+
+
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Return (node, component) for every linked node; component is the smallest node within reach.
 
     Alternates two steps that hang neighbours below the least node they know,
-    until nothing changes.  Links always lead from a larger node to a smaller
-    one, so the graph ends as one star per component.  The number of rounds
-    grows with the logarithm of a component's size.  A node linked only with
-    itself, or with null, is not returned.
+    until the graph is one star per component.  Links always lead from a
+    larger node to a smaller one, so the centre of a star is its least node.
+    The number of rounds grows with the logarithm of a component's size.  A
+    node linked only with itself, or with null, is not returned.
     """
-    links = (links.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b"))
-             .where(F.col(one).isNotNull() & F.col(other).isNotNull()).where("a > b").distinct())
-    before = None
-    while True:
+    links = stored(links.select(F.greatest(one, other).alias("a"), F.least(one, other).alias("b"))
+                   .where(F.col(one).isNotNull() & F.col(other).isNotNull()).where("a > b").distinct(), "stars")
+    while not _are_stars(links):
         links = stored(_towards_least(_towards_least(links, larger=True), larger=False), "stars")
-        now = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            break
-        before = now
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))

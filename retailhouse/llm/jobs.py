@@ -23,7 +23,15 @@ from retailhouse.llm import (
 )
 
 
+# Rows that a task hands to Python at once, in place of Spark's default.  Texts may be long, and a worker keeps the
+# memory of its largest batch for all later stages.
+BATCH_SETTING, SPARK_DEFAULT, BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder; the session then sends texts to Python in small batches, unless it sets a size itself."""
+    if spark.conf.get(BATCH_SETTING) == SPARK_DEFAULT:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
