@@ -93,12 +93,6 @@ def stamp_load_time(batch: DataFrame, column: str, load_ts: dt.datetime, ntz: bo
     return batch.withColumn(column, ts_literal(load_ts, ntz=ntz))
 
 
-def next_id(target: DataFrame, id_col: str) -> int:
-    """The first id after every id already in the target (1 for an empty one)."""
-    top = target.agg(F.max(id_col)).collect()[0][0]
-    return 1 if top is None else int(top) + 1
-
-
 def assign_ids(batch: DataFrame, id_col: str, start: int) -> DataFrame:
     """Number the batch ``start, start+1, ...`` without gaps, in parallel.
 
