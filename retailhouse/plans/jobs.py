@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from retailhouse.config import new_location
 from retailhouse.operators import (
     abc_classes,
+    alerts,
     analytics,
     approx,
     dimensions,
@@ -28,6 +29,7 @@ from retailhouse.operators import (
     profiling,
     promotions,
     replays,
+    segments,
     staging,
 )
 from retailhouse.operators.merge import DuplicateKeyError, require_unique
@@ -35,7 +37,7 @@ from retailhouse.operators.quality import check_foreign_keys as foreign_key_repo
 from retailhouse.operators.quality import check_primary_key as primary_key_report
 from retailhouse.operators.quality import conform_schema as conform_to_table
 from retailhouse.operators.quality import has_rows
-from retailhouse.plans import backup, incremental, landing, loads
+from retailhouse.plans import backup, csv_sales, incremental, landing, loads
 from retailhouse.plans.warehouse import Warehouse, load_id_of
 from retailhouse.sources import csv_text, payloads
 from retailhouse.sources.feeds import Feeds
@@ -448,6 +450,17 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return abc_classes.product_abc_classes(staging.clean_sales(Feeds(spark, data_dir).sales_generated))
 
 
+def store_revenue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store days with revenue far above or below the store's recent level."""
+    return alerts.store_revenue_alerts(staging.clean_sales(Feeds(spark, data_dir).sales_generated))
+
+
+def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores in five segments by the categories they sell."""
+    f = Feeds(spark, data_dir)
+    return segments.store_segments(staging.clean_sales(f.sales_generated), staging.clean_products(f.products_catalog))
+
+
 def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct rows and cleaned rows of the keyless raw feeds."""
     f = Feeds(spark, data_dir)
@@ -550,6 +563,13 @@ def parse_csv_sales_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid
 
 
+def csv_sales_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales fact after the landed CSV files were loaded, behind the dimension members they need."""
+    wh = _warehouse(spark, data_dir, ["dwh.fct_sales"], seed=["dwh.dim_product", "dwh.dim_store", "dwh.dim_date"])
+    csv_sales.load_csv_sales(wh, Feeds(spark, data_dir).raw_sales, load_id_of(LOAD_TS))
+    return wh.read("dwh.fct_sales")
+
+
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed CSV sale rows conformed to the SKU staging table; overlong text fails the batch."""
     valid, _ = csv_text.validate_sale_records(csv_text.split_csv_records(Feeds(spark, data_dir).raw_sales))

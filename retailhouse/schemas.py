@@ -38,6 +38,7 @@ TABLES: dict[str, str] = {
     "staging.sales": ("id bigint, sale_date date, sku string, store_id string, qty int, "
                       "price decimal(12,2), created_at timestamp"),
     "staging.csv_quarantine": "id bigint, pos int, fields array<string>",
+    "staging.loaded_csv_files": "sha256 string, id bigint",
     "staging.sales_quarantine": ("sale_date date, store_id bigint, product_id bigint, qty int, "
                                  "revenue decimal(18,2), reason string"),
     "dwh.dim_product": "product_id bigint, product_name string, category string, brand string",
