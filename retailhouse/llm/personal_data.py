@@ -3,8 +3,9 @@
 Strict spans (e-mail and IP addresses, card and phone numbers that pass their
 checks) always count.  Looser patterns propose more, such as phone numbers
 without a country code.  Trees fitted on labelled examples score those by
-format and context, and a threshold calibrated on the examples decides.  The
-trees become one SQL expression, so all texts are searched inside Spark.
+format and context; a threshold decides, set on examples that the trees have
+not seen.  The trees become one SQL expression, so all texts are searched
+inside Spark.
 """
 
 from __future__ import annotations
@@ -35,34 +36,51 @@ LOOSE = {
     "phone": r"(?<![A-Za-z0-9._+-])(?:\([0-9]{2,5}\)|[0-9]{2,5})(?:[ ./-]?[0-9]{2,5}){1,4}(?![A-Za-z0-9])",
 }
 OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2}|)"
-CONTEXT = 24
-CALL_WORDS = r"(?i)(?:phone|tel|call|mobile|cell|fax|whatsapp|ring|llama|appel|anruf|m[oó]vil|mail|contact|write)[^0-9]*$"
-OTHER_WORDS = (r"(?i)(?:isbn|order|invoice|version|part|item|ref|page|pages|year|years|total|price|no|nr|num|id|"
-               r"number|code|build|between|from|in)[^0-9A-Za-z]*$")
-FEATURES = ["is_email", "digits", "separators", "bracket", "call_word", "other_word", "money_or_unit"]
-
-# Made-up sentences with one candidate each, and whether it is personal data.
-EXAMPLES = [
-    ("Call me on (555) 201-3344 tonight", 1), ("phone: 555-201-3344", 1), ("Tel. 020 7946 0018", 1),
-    ("my mobile is 07700 900 123", 1), ("fax 030 1234 5678", 1), ("You can ring 555 867 5309", 1),
-    ("Whatsapp 612 345 678 por favor", 1), ("appelez, tel: 01 23 45 67 89", 1), ("Anruf unter 030/901820", 1),
-    ("contact (212) 555-0187 for details", 1), ("cell 415-555-2671", 1), ("phone 0171 555 0199", 1),
-    ("write to jane.doe [at] example [dot] org", 1), ("mail bob(at)example.com", 1),
-    ("reach amy.li [at] mail.example.com", 1), ("sales (at) example (dot) net is open", 1),
-    ("ISBN 978 3 16 148410 0", 0), ("ISBN 0306 40615 2", 0), ("order 2023-100-4456 has shipped", 0),
-    ("invoice 2024-0099-12", 0), ("between 1998-2004 it grew", 0), ("in 2019 2020 and later", 0),
-    ("version 10.15.7 is out", 0), ("pages 100-250 of the book", 0), ("item 4455 6677 in stock", 0),
-    ("a total of 120 500 euros", 0), ("price 1200.50 USD", 0), ("part 8841-2290-11", 0), ("on 2021-04-12 it rained", 0),
-    ("build 20240 1123", 0), ("ref 555-201-3344-90", 0), ("the years 1914-1918 were hard", 0),
-    ("the score was 21-19 21-17 after all", 0), ("about 250 000 people came", 0), ("id 100 200 300", 0),
-    ("no. 4711 0815", 0), ("code 1234-5678-9012", 0), ("from 10.30 to noon", 0),
-]
+# Characters before a candidate that decide with it.
+CONTEXT = 48
+# A word of calling or writing, then anything but numbers, or only numbers that are listed one after the other.
+CALL_WORDS = (r"(?i)(?<![a-z])(?:phone|tel|call|mobile|mobil|cell|fax|whatsapp|ring|text|sms|llam|appel|anruf|ruf|m[oó]vil|mail|"
+              r"contact|kontakt|reach|write|dial)[^0-9]*+(?:[0-9][0-9 ()./+-]*+(?:[,;/\s]|or|and|oder|und|ou|et|o|y)*+)*+$")
+OTHER_WORDS = (r"(?i)(?<![a-z])(?:isbn|issn|order|invoice|version|part|item|ref|page|pages|year|years|total|price|no|nr|num|id|"
+               r"number|code|build|between|from|in|about|serial|account|case|grant|patent|ticket|of|over)[^0-9A-Za-z]*$")
+FEATURES = {  # name -> direction in which it may move the score, 0 for either
+    "is_email": 1, "digits": 0, "separators": 0, "bracket": 1, "leading_zero": 1, "three_three_four": 1, "year_first": -1,
+    "thousands": -1, "number_before": -1, "call_word": 1, "other_word": -1, "money_or_unit": -1}
+
+# Made-up sentences and numbers.  A phone number is personal data after a call or on its own, not as an order or a
+# part; dates and versions never are; other numbers are not, and after a call they are left out as unclear.
+CALLS = ["Call me on {} tonight", "phone: {}", "Tel. {}", "my mobile is {}", "fax {}", "You can ring {}", "WhatsApp {} por favor",
+         "appelez le {}", "Anruf unter {}", "contact {} for details", "cell {}", "Tel. 555 301 2244 or {}", "Text Maria at {}",
+         "reach us at {}", "Telefon: {}", "llama al {}", "her phone number is {}", "dial {} and wait", "write to {}", "Call number {}"]
+ALONE = ["Anna Smith, {}", "{} (evenings)", "Questions? {}", "- {}", "Front desk {}", "Dr. Lee | {}"]
+OTHERS = ["ISBN {}", "order {} has shipped", "invoice {}", "version {} is out", "pages {} of the book", "item {} in stock",
+          "a total of {} euros", "price {} USD", "part {}", "build {}", "ref {}", "about {} people came", "id {}", "no. {}",
+          "code {}", "over {} entries", "serial {}", "in {} and later", "account {}", "case {}", "patent {}"]
+PHONES = ["(555) 201-3344", "555-201-3344", "020 7946 0018", "07700 900 123", "030 1234 5678", "555 867 5309", "612 345 678",
+          "01 23 45 67 89", "030/901820", "415.555.2671", "0171 555 0199", "(212) 555 0187", "0662 123456", "(020) 7946 0321"]
+DATES = ["2021-04-12", "1998-2004", "2019 2020", "2023-100-4456", "2024-118-334", "12.10.2021", "2021 11 30", "1914/1918"]
+NUMBERS = ["978 3 16 148410 0", "0306 40615 2", "4455 6677", "12 500 000", "8841-2290-11", "20240 1123", "21-19 21-17",
+           "100 200 300", "1234-5678-9012", "1 000 000 000", "250 000 000", "10.250.000", "31415 92653", "17 250 400"]
+EMAILS = ["jane.doe [at] example [dot] org", "bob(at)example.com", "amy.li [at] mail.example.com", "sales (at) example (dot) net"]
+
+
+def examples() -> list[tuple[str, int, bool]]:
+    """Made-up sentences: text, whether its candidate is personal data, and whether the trees are fitted on it.
+
+    Every third context and every third number is kept from the trees, to set the threshold on.
+    """
+    kinds = [(CALLS, PHONES, 1), (ALONE, PHONES, 1), (OTHERS, PHONES, 0), (CALLS + ALONE + OTHERS, DATES, 0),
+             (ALONE + OTHERS, NUMBERS, 0), (CALLS + ALONE, EMAILS, 1)]
+    return [(context.format(value), label, i % 3 != 2 and j % 3 != 2) for contexts, values, label in kinds
+            for i, context in enumerate(contexts) for j, value in enumerate(values)]
 
 
 def matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern from left to right, as structs of start, end (in characters), before, value, after.
 
-    The pieces between matches give the positions.
+    The pieces between matches give the positions.  ``before`` holds the last
+    characters of the text before the match, earlier matches included, and
+    ``after`` the text up to the next match.
     """
     between = F.split(text, pattern, -1)
     parts = F.arrays_zip(between.alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"),
@@ -74,11 +92,14 @@ def matches(text: Column, pattern: str) -> Column:
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
         end = start + F.length(part["value"])
-        found = F.struct(start.alias("start"), end.alias("end"), part["before"].alias("before"),
+        before = F.right(F.concat(state["tail"], part["before"]), F.lit(CONTEXT))
+        found = F.struct(start.alias("start"), end.alias("end"), before.alias("before"),
                          part["value"].alias("value"), part["after"].alias("after"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
+        tail = F.right(F.concat(state["tail"], part["before"], part["value"]), F.lit(CONTEXT))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.concat(state["found"], F.array(found)).alias("found"))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("found")), step, lambda state: state["found"])
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), nothing.alias("found"))
+    return F.aggregate(parts, start, step, lambda state: state["found"])
 
 
 def _digits(value: Column) -> Column:
@@ -100,44 +121,55 @@ def _spans(found: Column, kind: str) -> Column:
                                                  x["end"].alias("end"), F.lit(kind).alias("kind")))
 
 
-def _found(text: Column, kind: str, pattern: str, keep) -> Column:
+def _found(text: Column, pattern: str, spans: Column) -> Column:
     """The spans of one pattern; texts without the characters it needs are not searched."""
     needs = {STRICT["email"]: "@", STRICT["phone"]: r"\+[0-9]", LOOSE["email"]: r"[\[(]at[\])]"}.get(pattern, "[0-9]")
-    return F.when(text.rlike(needs), _spans(F.filter(matches(text, pattern), lambda x: keep(x)), kind)).otherwise(
-        F.array().cast(f"array<{SPAN}>"))
+    return F.when(text.rlike(needs), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def strict_spans(text: Column) -> Column:
     """All valid strict spans by start, then kind, as structs of start, place (of the kind), end and kind."""
-    found = [_found(text, kind, pattern, partial(_passes, kind)) for kind, pattern in STRICT.items()]
+    found = [_found(text, pattern, _spans(F.filter(matches(text, pattern), partial(_passes, kind)), kind))
+             for kind, pattern in STRICT.items()]
     return F.array_sort(F.concat(*found))
 
 
-def features(kind: str, candidate: Column) -> list[Column]:
-    """What the trees see of a candidate: its format, and the words around it."""
-    value, before, after = candidate["value"], F.right(candidate["before"], F.lit(CONTEXT)), candidate["after"]
-    return [F.lit(int(kind == "email")), _digits(value), F.length(F.regexp_replace(value, "[^ ./-]", "")),
-            value.startswith("(").cast("int"), before.rlike(CALL_WORDS).cast("int"), before.rlike(OTHER_WORDS).cast("int"),
-            (before.rlike(r"[$€£#]\s?$") | after.rlike(r"(?i)^\s?(?:[$€£%]|euro|usd|people|km|kg)")).cast("int")]
+def features(kind: str, candidate: Column) -> Column:
+    """What the trees see of a candidate, as an array in the order of FEATURES: its format, and the words around it."""
+    value, before, after = candidate["value"], candidate["before"], candidate["after"]
+    tests = [value.startswith("("), value.rlike("^[(]?0"), value.rlike(r"^[(]?[0-9]{3}[)]?[ .-]?[0-9]{3}[ .-][0-9]{4}$"),
+             value.rlike(r"^(?:19|20)[0-9]{2}(?![0-9])|[./-](?:19|20)[0-9]{2}$"), value.rlike(r"^[0-9]{2,3}(?:[ .][0-9]{3})+$"),
+             before.rlike(r"(?<![0-9])[0-9]{1,3}[ .,]$"), before.rlike(CALL_WORDS), before.rlike(OTHER_WORDS),
+             before.rlike(r"[$€£#]\s?$") | after.rlike(r"(?i)^\s?(?:[$€£%]|euro|usd|people|km|kg|entries|rows|users)")]
+    return F.array(F.lit(int(kind == "email")), _digits(value), F.length(F.regexp_replace(value, "[^ ./-]", "")),
+                   *[test.cast("int") for test in tests])
+
+
+def _candidates(text: Column, kind: str) -> Column:
+    """The matches of a loose pattern with their features, each worked out once."""
+    found = matches(text, LOOSE[kind])
+    if kind == "phone":
+        found = F.filter(found, lambda x: _digits(x["value"]).between(7, 13))
+    return F.transform(found, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"),
+                                                 features(kind, x).alias("features")))
 
 
 @cache
 def _fitted(spark: SparkSession) -> tuple[boosting.Trees, float]:
-    """The trees and their threshold: the lowest score at which nine of ten chosen examples are personal data."""
-    examples = spark.createDataFrame(EXAMPLES, "text string, label int")
-    rows = []
-    for kind, pattern in LOOSE.items():
-        candidate = F.explode(matches(F.col("text"), pattern)).alias("x")
-        seen = examples.select("label", candidate).select("label", *features(kind, F.col("x")))
-        rows += [tuple(row) for row in seen.collect()]
-    table = np.array(sorted(rows), dtype=float)
-    trees = boosting.fit(table[:, 1:], table[:, 0], trees=15, depth=2, monotone={4: 1, 5: -1, 6: -1})
-    scores = trees.log_odds(table[:, 1:])
-    precise = [s for s in np.unique(scores) if table[scores >= s, 0].mean() >= 0.9]
+    """The trees, and the lowest score at which 19 of 20 chosen examples that they have not seen are personal data."""
+    sentences = spark.createDataFrame(examples(), "text string, label int, fitted boolean")
+    found = F.explode(F.concat(*[_candidates(F.col("text"), kind) for kind in LOOSE])).alias("x")
+    rows = sentences.select("label", "fitted", found).select("fitted", "label", "x.features").collect()
+    table = np.array(sorted((r.fitted, r.label, *r.features) for r in rows), dtype=float)
+    seen, unseen = table[table[:, 0] == 1], table[table[:, 0] == 0]
+    trees = boosting.fit(seen[:, 2:], seen[:, 1], trees=20, depth=3,
+                         monotone={i: way for i, way in enumerate(FEATURES.values()) if way})
+    scores = trees.log_odds(unseen[:, 2:])
+    precise = [score for score in np.unique(scores) if unseen[scores >= score, 1].mean() >= 0.95]
     return trees, float(min(precise, default=np.inf))
 
 
-def log_odds(trees: boosting.Trees, values: list[Column]) -> Column:
+def log_odds(trees: boosting.Trees, values: Column) -> Column:
     """The score of flat trees as a SQL expression."""
     def node(tree: int, i: int) -> Column:
         inner = trees.feature.shape[1]
@@ -155,11 +187,8 @@ def further_spans(text: Column, strict: Column, spark: SparkSession) -> Column:
     """Spans of the loose patterns that the trees choose and that touch no strict span."""
     trees, threshold = _fitted(spark)
 
-    def chosen(kind: str, candidate: Column) -> Column:
-        likely = log_odds(trees, features(kind, candidate)) >= threshold
-        return likely & _digits(candidate["value"]).between(7, 13) if kind == "phone" else likely
-
-    found = [_found(text, kind, pattern, partial(chosen, kind)) for kind, pattern in LOOSE.items()]
+    found = [_found(text, pattern, _spans(F.filter(_candidates(text, kind), lambda x: log_odds(
+        trees, x["features"]) >= threshold), kind)) for kind, pattern in LOOSE.items()]
     return F.filter(F.concat(*found), lambda new: ~F.exists(
         strict, lambda old: (old["start"] < new["end"]) & (new["start"] < old["end"])))
 

@@ -46,6 +46,29 @@ def test_further_spans_need_context(spark):
     assert found == {0: ["phone"], 1: [], 2: ["email"]}
 
 
+# Made-up sentences that are none of the module's examples, with the further spans in them.
+PERSONAL = {
+    "You may phone the clinic on 0131 496 0123.": ["0131 496 0123"],
+    "Tel.: 089 1234567, 089 1234568": ["089 1234567", "089 1234568"],
+    "Ask for Tom (617) 555-0143": ["(617) 555-0143"], "Mi móvil: 655 123 987": ["655 123 987"],
+    "her cell, 312-555-0199, is off": ["312-555-0199"], "Kontakt: 0221/4710815": ["0221/4710815"],
+    "Appelez-moi au 06 12 34 56 78": ["06 12 34 56 78"], "kim [at] example [dot] net": ["kim [at] example [dot] net"],
+    "Mobile 07911 123456 or 07911 123457": ["07911 123456", "07911 123457"],
+}
+OTHER = ["The archive holds 12 500 000 entries", "call number 2024-118-334", "Population 83 200 000 in 2021",
+         "Order 555-201-9944 was late", "built 1998-2004 by hand", "on 2022-03-14 we met", "Flight 4455 6677",
+         "sets won 21-19 19-21 21-17", "coordinates 52.5200 13.4050", "the number 1 234 567 890 is big",
+         "revenue of 120 500 000 euros", "From 2010/2011 to 2012/2013"]
+
+
+def test_further_spans_in_sentences_the_trees_have_not_seen(spark):
+    expected = PERSONAL | {text: [] for text in OTHER}
+    assert not expected.keys() & {text for text, _, _ in personal_data.examples()}
+    rows = spark.createDataFrame([(text,) for text in expected], "text string")
+    found = {r.text: [r.text[s.start:s.end] for s in r.spans] for r in personal_data.find_personal_data(rows).collect()}
+    assert found == expected
+
+
 def test_redaction_replaces_every_span_once(spark):
     rows = spark.createDataFrame([(1, "é a@b.co, 4111111111111111!", 5), (2, None, None), (3, "+4111111111111111 x", 1),
                                   (4, "nothing", 7)], "doc_id long, text string, n_chars long")
