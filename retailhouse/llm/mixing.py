@@ -118,7 +118,8 @@ def plan_mix(sizes: DataFrame) -> DataFrame:
     large = stored(_settle_large(ranked, small), "large")
     ranked = (ranked.where(small).drop("rest")
               .join(large.select(F.col("large_of"), "rest"), F.col("of").eqNullSafe(F.col("large_of")))
-              .withColumn("slice", F.floor(F.col("odds") / (1 + F.col("odds")) * slices)))
+              # a source's odds rise with the draw, so slices of the draw keep their order and hold equally many
+              .withColumn("slice", F.floor(F.col("draw") * slices)))
     sums = (ranked.groupBy("of", "slice").agg(F.sum("size").alias("words"))
             .select(F.col("of").alias("sum_of"), F.col("slice").alias("sum_slice"),
                     (F.sum("words").over(Window.partitionBy("of").orderBy("slice")) - F.col("words"))
