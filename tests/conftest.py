@@ -90,3 +90,8 @@ def assert_matches_sql(df, data_dir: str, sql: str):
     rel = duck(data_dir).sql(sql)
     assert df.columns == list(rel.columns)
     assert_same_rows(df, rel.fetchall())
+
+
+def plan_of(df) -> str:
+    """The physical plan as it stands before the DataFrame runs."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -13,7 +13,7 @@ import pytest
 from retailhouse import schemas
 from retailhouse.operators import analytics, approx, profiling, promotions
 from retailhouse.plans import jobs
-from tests.conftest import assert_matches_sql, assert_same_rows
+from tests.conftest import assert_matches_sql, assert_same_rows, plan_of
 
 PROMOS = schemas.TABLES["raw.promotions_api"]
 
@@ -45,6 +45,18 @@ def test_overlaps_equal_brute_force(spark):
     assert_same_rows(got, want)
 
 
+def test_days_of_long_promotions_are_not_broadcast(spark, tmp_path):
+    start = dt.date(2000, 1, 1)
+    promos = [(i, i, start, start + dt.timedelta(days=5000), D("1.00"), "p") for i in range(20)]
+    spark.createDataFrame(promos, PROMOS).write.parquet(f"{tmp_path}/promotions")
+    sales = [(start, 1, 3, 2, D("5.00")), (start - dt.timedelta(days=1), 1, 3, 1, D("2.00")), (start, 1, 99, 1, D("1.00"))]
+    spark.createDataFrame(sales, schemas.TABLES["staging.sales_stg"]).write.parquet(f"{tmp_path}/sales")
+    active = promotions.active_promotions_by_day(spark.read.parquet(f"{tmp_path}/promotions"))
+    split = promotions.promotion_sales_split(spark.read.parquet(f"{tmp_path}/sales"), active)
+    assert "SortMergeJoin" in plan_of(split) and "Broadcast" not in plan_of(split)
+    assert_same_rows(split, [(3, 1, 2, D("5.00"), 1, 1, D("2.00")), (99, 0, 0, D(0), 1, 1, D("1.00"))])
+
+
 def test_active_promotions_equal_brute_force(spark):
     rows = random_promotions(120, seed=3)
     got = promotions.active_promotions_by_day(spark.createDataFrame(rows, PROMOS))
