@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from retailhouse import schemas
 from retailhouse.operators import feeds, forecast, profiling
 from retailhouse.plans import jobs
-from tests.conftest import assert_matches_sql, assert_same_rows
+from tests.conftest import assert_matches_sql, assert_same_rows, plan_of
 
 ELEMENTS = "payload_id bigint, pos int, id bigint, title string, price decimal(18,2)"
 NOON = dt.datetime(2024, 1, 1, 12)
@@ -116,3 +116,18 @@ def test_forecast_applies_promotion_uplift(spark):
     second = out[start + dt.timedelta(days=71)]
     assert first.promoted and not second.promoted
     assert first.forecast_qty > 2 * second.forecast_qty
+
+
+def test_promoted_days_and_pairs_are_not_broadcast(spark, tmp_path):
+    start = dt.date(2024, 1, 1)
+    sales = [(start + dt.timedelta(days=i), 1, 1, 2, D("1.00")) for i in range(40)]
+    spark.createDataFrame(sales, "sale_date date, store_id bigint, product_id bigint, qty int, revenue decimal(18,2)"
+                          ).write.parquet(f"{tmp_path}/sales")
+    spark.createDataFrame([(1, start, start + dt.timedelta(days=3000))], "product_id bigint, first date, last date"
+                          ).write.parquet(f"{tmp_path}/promotions")
+    sales = spark.read.parquet(f"{tmp_path}/sales")
+    promos = spark.read.parquet(f"{tmp_path}/promotions").select("product_id", F.explode(F.sequence("first", "last")).alias("day"))
+    out = forecast.product_demand_forecast(sales, promos, spark.createDataFrame([], "date_id date"))
+    assert "Broadcast" not in plan_of(out)
+    rows = out.collect()
+    assert len(rows) == forecast.HORIZON_DAYS and all(r.promoted and not r.is_holiday for r in rows)
