@@ -13,6 +13,10 @@ node; edits in the first half are found the same way on the trie of the
 reversed words.  Words of more than LONGEST_IN_TRIE letters, which would need
 a level for every two letters, are compared by hashes of the word without one
 letter instead, and so are their neighbours at the border.
+
+Stored tables of words and nodes take many times their file size in memory.
+A planner that goes by file size would broadcast them through the driver, so
+every join here asks for a merge join.
 """
 
 from __future__ import annotations
@@ -102,7 +106,7 @@ def _places(spelled: DataFrame, start: Column) -> DataFrame:
 
 def _branch(states: DataFrame, nodes: DataFrame) -> DataFrame:
     """One-edit states: a letter replaced, added or left out, wherever the trie goes on with the next letter."""
-    here = states.join(nodes, "node").select("word", "rest", "node", F.explode("pairs").alias("pair"))
+    here = states.join(nodes.hint("merge"), "node").select("word", "rest", "node", F.explode("pairs").alias("pair"))
     first, after = F.left("pair", F.lit(1)), F.substring("pair", 2, 1)
     letter, following = F.left("rest", F.lit(1)), F.substring("rest", 2, 1)
     tail, deeper = F.expr("substring(rest, 2)"), F.concat("node", first)
@@ -117,7 +121,7 @@ def _branch(states: DataFrame, nodes: DataFrame) -> DataFrame:
 def _follow(states: DataFrame, nodes: DataFrame) -> DataFrame:
     """One-edit states two letters further on; those that the trie cannot follow are gone."""
     ahead = F.left("rest", F.lit(2))
-    return (states.join(nodes, "node").where(F.array_contains("pairs", ahead))
+    return (states.join(nodes.hint("merge"), "node").where(F.array_contains("pairs", ahead))
             .select("word", F.when(ahead.endswith(END), F.lit(END)).otherwise(F.expr("substring(rest, 3)")).alias("rest"),
                     F.concat("node", F.rtrim(ahead, F.lit(END))).alias("node"),
                     ahead.endswith(END).alias("done")))
@@ -163,7 +167,7 @@ def long_neighbours(words: DataFrame) -> DataFrame:
     """As ``trie_neighbours``, for pairs with a word that is too long for the trie."""
     keyed = stored(words.where(F.char_length("word") >= LONGEST_IN_TRIE)
                    .select("word", F.explode(hashes_without_a_letter("word")).alias("key")), "long_words")
-    pairs = keyed.join(keyed.select("key", F.col("word").alias("near")), "key").where("word != near")
+    pairs = keyed.join(keyed.select("key", F.col("word").alias("near")).hint("merge"), "key").where("word != near")
     return (pairs.select("word", "near").distinct()
             .where(F.greatest(F.char_length("word"), F.char_length("near")) > LONGEST_IN_TRIE)
             .where(F.levenshtein("word", "near", 1) == 1))
@@ -183,7 +187,7 @@ def roots(forms: DataFrame) -> DataFrame:
     ahead = forms.select("word", F.col("form").alias("root"))
     while True:
         further = ahead.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = stored(ahead.join(further, "root", "left"), "roots")
+        moved = stored(ahead.join(further.hint("merge"), "root", "left"), "roots")
         ahead = moved.select("word", F.coalesce("next", "root").alias("root"))
         if not moved.where("next is not null").take(1):
             return ahead
@@ -196,13 +200,13 @@ def variants(docs: DataFrame) -> DataFrame:
     as frequent as the word; of equal ones the first in code-point order.
     """
     words = stored(count_words(docs), "words")
-    near = neighbours(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    near = neighbours(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")).hint("merge"), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-    joined = words.join(best, "word", "left")
+    joined = words.join(best.hint("merge"), "word", "left")
     is_form = -F.col("best.less") >= FORM_RATIO * F.col("n")
     formed = stored(joined.select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
                                   F.when(is_form, F.col("best.near")).alias("form"),
                                   F.when(is_form, -F.col("best.less")).alias("form_n")), "forms")
     ends = roots(formed.where("form is not null"))
-    return formed.join(ends, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near",
+    return formed.join(ends.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near",
                                                     "form_n")

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 from retailhouse.llm import spelling
+from tests.conftest import plan_of
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -56,3 +57,17 @@ def test_chains_of_forms_end_at_the_last(spark):
     forms = spark.createDataFrame([(f"w{i}", f"w{i + 1}") for i in range(11)], "word string, form string")
     assert {r.root for r in spelling.roots(forms).collect()} == {"w11"}
     assert spelling.roots(forms.limit(0)).collect() == []
+
+
+def test_tables_of_words_are_not_broadcast(spark, monkeypatch):
+    plans, stored = [], spelling.stored
+
+    def noted(df, name):
+        plans.append(plan_of(df))
+        return stored(df, name)
+
+    monkeypatch.setattr(spelling, "stored", noted)
+    text = "garden " * 30 + "gardan " * 5 + "gardens " * 6 + ("x" * 45 + " ") * 5
+    out = spelling.variants(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert not [plan for plan in [*plans, plan_of(out)] if "Broadcast" in plan]
+    assert {(r.word, r.form) for r in out.collect()} >= {("gardan", "garden"), ("gardens", "garden"), ("garden", None)}
