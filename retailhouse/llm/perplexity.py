@@ -1,13 +1,16 @@
 """A quality classifier: perplexity under a word model of trusted text.
 
-The model predicts each word from the one before it.  It is a bigram model
-with Dirichlet smoothing: p(w|v) = (n(vw) + S p(w)) / (n(v) + S).  Its
-logarithm is a sum of log p(w), of log S / (n(v) + S), and of
-log(1 + n(vw) / (S p(w))) for pairs that trusted text holds.  So all that is
-needed to score a pair lies with its second word, and each shard of words
-counts its trusted pairs and scores the pairs of all documents on its own;
-no table of counts has to fit anywhere.  Only the most frequent words, whose
-pairs are spread over all shards, have their counts sent to every task.
+The model predicts each word from the one before it.  It is a Kneser-Ney
+bigram model: p(w|v) = (n(vw) - D) / n(v) + D a(v) / n(v) * p(w), where D is
+the discount, a(v) the number of different words after v, and p(w) grows with
+the number of different words before w.  Its logarithm is a sum of log p(w),
+of log(D a(v) / n(v)), and of log(1 + (n(vw) - D) / (D a(v) p(w))) for pairs
+that trusted text holds.  The pairs of all documents are dealt out by their
+second words, and each shard counts its trusted pairs.  Only a(v) spans the
+shards: each one counts the words after v that it holds, the sums are taken in
+buckets of words, and every shard gets back those of its own words.  No table
+of counts has to fit anywhere.  Only the most frequent words, whose pairs are
+spread over all shards, have their counts sent to every task.
 
 A document is kept if its perplexity is within the range of trusted documents
 in its language.  There are two models, each from half of the trusted
@@ -30,7 +33,6 @@ from pyspark.sql import functions as F
 from retailhouse.llm.text import mix, stored, text_or_empty, word_hashes
 
 QUANTILE = 0.995
-SMOOTHING = 50.0
 # This share of the probability is spread evenly over all possible words, seen in trusted text or not.
 UNSEEN = 0.05
 POSSIBLE_WORDS = 10_000_000
@@ -40,6 +42,7 @@ FREQUENT_WORDS = 1_000
 SAMPLED = 16  # one of so many documents
 WORDS_PER_SHARD = 4_000_000
 WORDS_PER_CHUNK = 2_000_000
+SHARDS_PER_BUCKET = 8  # shards hold pairs, buckets only words
 # Stands before the first and after the last word of a text.
 EDGE = np.uint64(0x5BD1E9955BD1E995)
 # Scripts written without spaces: each character counts as a word.
@@ -54,7 +57,8 @@ def text_words(text: str) -> np.ndarray:
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for _, words in _chunks(batches):
         word, n = np.unique(np.concatenate(words), return_counts=True)
-        yield pd.DataFrame({"word": word.view(np.int64), "n": n})
+        often = n > 1  # no frequent word is missed, and most of the others stay here
+        yield pd.DataFrame({"word": word[often].view(np.int64), "n": n[often]})
 
 
 def _count_frequent(frequent: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -92,7 +96,7 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, lis
 
 def _pack(values: np.ndarray) -> bytes:
     """Compress numbers byte by byte of equal weight, so that high bytes, mostly zero, take no room."""
-    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), codec="zstd", asbytes=True)
+    return pa.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, n: int, kind: type) -> np.ndarray:
@@ -105,28 +109,32 @@ def _deal_pairs(shards: int, frequent: np.ndarray) -> Callable[[Iterator[pd.Data
     """Deal the distinct word pairs of each document out to the shards of their second words."""
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for number, (chunk, words) in enumerate(_chunks(batches)):
+            kind = chunk["trusted"].to_numpy() * 2 + chunk["half"].to_numpy()
+            order = np.argsort(kind, kind="stable")  # so that a document's place tells its kind
+            chunk, words, docs = chunk.iloc[order], [words[i] for i in order], np.bincount(kind, minlength=4)
             lengths = np.array([len(w) for w in words])
             word = np.concatenate(words)
+            context = np.roll(word, 1) >> np.uint64(32)
             # 24 bits tell the contexts of one word apart; every further byte would be shuffled for every pair
-            pair = (word >> np.uint64(32) << np.uint64(32)) | (np.roll(word, 1) >> np.uint64(40))
-            code = np.arange(len(chunk)) * 4 + chunk["trusted"].to_numpy() * 2 + chunk["half"].to_numpy()
-            code = np.repeat(code.astype(np.uint32), lengths)
+            pair = (word >> np.uint64(32) << np.uint64(32)) | (context >> np.uint64(8))
+            code = np.repeat(np.arange(len(chunk), dtype=np.uint32), lengths)
             shard = (np.where(np.isin(word, frequent), mix(pair), word & np.uint64(2 ** 32 - 1))
                      % np.uint64(shards)).astype(np.int32)
             order = np.lexsort((code, pair, shard))
-            pair, code, shard = pair[order], code[order], shard[order]
+            pair, code, shard, last = pair[order], code[order], shard[order], context[order].astype(np.uint8)
             new = np.flatnonzero(np.r_[True, (np.diff(pair) != 0) | (np.diff(code) != 0) | (np.diff(shard) != 0)])
             times = np.diff(np.r_[new, len(pair)]).astype(np.uint32)
-            pair, code, shard = pair[new], code[new], shard[new]
+            pair, code, shard, last = pair[new], code[new], shard[new], last[new]
             starts = np.flatnonzero(np.r_[True, np.diff(shard) != 0])
             about = [(list(chunk["id"]), list(chunk["lang"]), chunk["trusted"].tolist(), (lengths - 1).tolist())]
             rows = []
             for start, end in zip(starts, [*starts[1:], len(pair)], strict=True):
                 ids, langs, trusted, sizes = about.pop() if about else (None,) * 4  # once for each chunk
-                rows.append((int(shard[start]), TaskContext.get().partitionId() << 32 | number, len(chunk), end - start,
+                named = _first_trusted(pair[start:end], code[start:end], docs)
+                rows.append((int(shard[start]), TaskContext.get().partitionId() << 32 | number, docs.tolist(), end - start,
                              _pack(np.diff(pair[start:end], prepend=np.uint64(0))), _pack(code[start:end]),
-                             _pack(times[start:end]), ids, langs, trusted, sizes))
-            yield pd.DataFrame(rows, columns=["shard", "chunk", "docs", "n", "pairs", "codes", "times", *ABOUT])
+                             _pack(times[start:end]), _pack(last[start:end][named]), ids, langs, trusted, sizes))
+            yield pd.DataFrame(rows, columns=["shard", "chunk", "docs", "n", "pairs", "codes", "times", "lasts", *ABOUT])
     return deal
 
 
@@ -134,41 +142,140 @@ ABOUT = ["ids", "langs", "trusted", "sizes"]
 ABOUT_TYPES = "ids array<string>, langs array<string>, trusted array<boolean>, sizes array<long>"
 
 
-def log_probabilities(word: np.ndarray, pair: np.ndarray, total: float) -> np.ndarray:
-    """What each pair adds to the log-probability of a text, from the counts of its second word and of itself.
+def _first_trusted(pair: np.ndarray, code: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Where each pair of trusted text occurs first; there the last byte of its context is kept as well."""
+    trusted = code >= docs[0] + docs[1]
+    return np.flatnonzero(trusted & np.r_[True, (np.diff(pair) != 0) | ~trusted[:-1]])
+
+
+class _Shard:
+    """The pairs of one shard: which documents hold them, and how often each half of the trusted texts does."""
+
+    def __init__(self, rows: pd.DataFrame, frequent: np.ndarray):
+        keys, kinds, codes, firsts, lasts, start = [], [], [], [], [], 0
+        for row in rows.itertuples():
+            keys.append(np.cumsum(_unpack(row.pairs, row.n, np.uint64), dtype=np.uint64))
+            codes.append(_unpack(row.codes, row.n, np.uint32))
+            kinds.append(np.repeat(np.arange(4, dtype=np.uint8), row.docs)[codes[-1]])
+            first = _first_trusted(keys[-1], codes[-1], row.docs)
+            firsts.append(first + start)
+            lasts.append(_unpack(row.lasts, len(first), np.uint8))
+            start += row.n
+        self.codes, self.kinds = codes, np.concatenate(kinds)
+        self.times = np.concatenate([_unpack(p, n, np.uint32) for p, n in zip(rows["times"], rows["n"], strict=True)])
+        pair, self.at = np.unique(np.concatenate(keys), return_inverse=True)
+        self.word, self.word_at = np.unique(pair >> np.uint64(32), return_inverse=True)
+        last = np.zeros(len(pair), np.uint64)
+        last[self.at[np.concatenate(firsts)]] = np.concatenate(lasts)
+        self.context = (pair & np.uint64(2 ** 32 - 1)) << np.uint64(8) | last
+        self.pairs = []
+        for half in (0, 1):
+            seen = np.flatnonzero(self.kinds == 2 + half)
+            self.pairs.append(np.bincount(self.at[seen], self.times[seen], len(pair)))
+        # Words whose neighbours are counted over all shards: those after a word, and those before a frequent one.
+        self.trusted = np.flatnonzero(self.pairs[0] + self.pairs[1])
+        self.names = np.unique(np.concatenate([_after(self.context[self.trusted]), _after(self.word[self.word_at[self.trusted]]),
+                                               _after(frequent), _before(frequent)]))
+
+
+def _after(word: np.ndarray) -> np.ndarray:
+    return word << np.uint64(1)
+
+
+def _before(word: np.ndarray) -> np.ndarray:
+    return word << np.uint64(1) | np.uint64(1)
+
+
+def _count_neighbours(frequent: np.ndarray, buckets: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Count the different neighbours that a shard holds of each word, for the buckets that add them up."""
+    frequent = np.unique(frequent >> np.uint64(32))
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        shard, found, totals = _Shard(rows.sort_values("chunk"), frequent), [], []
+        for pairs in shard.pairs:
+            held = np.flatnonzero(pairs)
+            word = shard.word[shard.word_at[held]]
+            names = np.concatenate([_after(shard.context[held]), _before(word[np.isin(word, frequent)])])
+            found.append(np.bincount(np.searchsorted(shard.names, names), minlength=len(shard.names)).astype(np.uint32))
+            totals += [len(held), int((pairs == 1).sum()), int((pairs == 2).sum())]
+        bucket, out = _bucket(shard.names, buckets), []
+        for b in range(buckets):  # every bucket adds up the totals
+            own = bucket == b
+            out.append((b, rows["shard"].iloc[0], own.sum(), _pack(np.diff(shard.names[own], prepend=np.uint64(0))),
+                        _pack(found[0][own]), _pack(found[1][own]), totals))
+        return pd.DataFrame(out, columns=["bucket", "shard", "n", "names", "first", "second", "totals"])
+    return count
+
+
+def _bucket(names: np.ndarray, buckets: int) -> np.ndarray:
+    return mix(names) % np.uint64(buckets)
+
+
+def _sum_neighbours(rows: pd.DataFrame) -> pd.DataFrame:
+    """Add up a bucket's counts over all shards, and answer each shard in the order of its names."""
+    names = [np.cumsum(_unpack(p, n, np.uint64), dtype=np.uint64) for p, n in zip(rows["names"], rows["n"], strict=True)]
+    _, at = np.unique(np.concatenate(names), return_inverse=True)
+    ends, answers = np.cumsum(rows["n"]), {}
+    for half in ("first", "second"):
+        counts = np.concatenate([_unpack(p, n, np.uint32) for p, n in zip(rows[half], rows["n"], strict=True)])
+        total = np.bincount(at, counts).astype(np.uint32)
+        answers[half] = [_pack(total[at[end - n:end]]) for end, n in zip(ends, rows["n"], strict=True)]
+    totals = np.sum(rows["totals"].tolist(), axis=0).tolist()
+    return rows[["shard", "bucket", "n"]].assign(**answers, totals=[totals] * len(rows))
+
+
+def discount(once: int, twice: int) -> float:
+    """What is taken off the count of each pair, from the number of pairs seen once and twice."""
+    return float(np.clip(once / max(once + 2 * twice, 1), 0.1, 1))
+
+
+def log_probabilities(pair: np.ndarray, after_context: np.ndarray, word: np.ndarray, before_word: np.ndarray,
+                      after_word: np.ndarray, total: float, off: float) -> np.ndarray:
+    """What each pair adds to the log-probability of a text.
 
-    That is the second word's probability after the first, but for the share
-    of the context, which is the second word's own: it is the next context.
+    Given are the counts of the pair and of its second word, the numbers of
+    different words after its first word and before and after its second, that
+    of all different pairs, and the discount.  The result is the second word's
+    probability after the first, but for the share that the context leaves to
+    unseen pairs, which is the second word's own: it is the next context.
     """
-    p = (1 - UNSEEN) * word / max(total, 1) + UNSEEN / POSSIBLE_WORDS
-    return np.log(p) + np.log(SMOOTHING / (word + SMOOTHING)) + np.log1p(pair / (SMOOTHING * p))
+    p = (1 - UNSEEN) * before_word / max(total, 1) + UNSEEN / POSSIBLE_WORDS
+    share = np.where(word > 0, off * after_word / np.maximum(word, 1), 1)
+    return np.log(p) + np.log(share) + np.log1p(np.maximum(pair - off, 0) / (off * np.maximum(after_context, 1) * p))
 
 
-def _score_shard(frequent: np.ndarray, known: np.ndarray, totals: np.ndarray) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Count a shard's trusted pairs and sum up what its pairs add to each document."""
+def _score_shard(frequent: np.ndarray, known: np.ndarray, buckets: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Sum up what a shard's pairs add to each document."""
     order = np.argsort(frequent >> np.uint64(32))
-    names, known = (frequent >> np.uint64(32))[order], known[order]
-
-    def score(rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.cumsum(_unpack(p, n, np.uint64), dtype=np.uint64)
-                               for p, n in zip(rows["pairs"], rows["n"], strict=True)])
-        codes = np.concatenate([_unpack(p, n, np.uint32) for p, n in zip(rows["codes"], rows["n"], strict=True)])
-        times = np.concatenate([_unpack(p, n, np.uint32) for p, n in zip(rows["times"], rows["n"], strict=True)])
-        pair, at = np.unique(keys, return_inverse=True)
-        word, word_at = np.unique(pair >> np.uint64(32), return_inverse=True)
-        place = np.minimum(np.searchsorted(names, word), len(names) - 1)
-        is_frequent = names[place] == word
-        added = np.empty(len(keys))
-        for half in (0, 1):  # documents of one half are scored by the trusted ones of the other
-            seen = np.flatnonzero(codes & 3 == 2 + 1 - half)
-            pairs = np.bincount(at[seen], times[seen], len(pair))
-            words = np.where(is_frequent, known[place, 1 - half], np.bincount(word_at, pairs, len(word)))
-            logs = log_probabilities(words[word_at], pairs, totals[1 - half])
-            own = codes & 1 == half
-            added[own] = logs[at[own]] * times[own]
+    frequent, known = (frequent >> np.uint64(32))[order], known[order]
+
+    def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        rows, answers = rows.sort_values("chunk"), answers.sort_values("bucket")
+        shard, totals = _Shard(rows, np.unique(frequent)), answers["totals"].iloc[0]
+        by_bucket = np.argsort(_bucket(shard.names, buckets), kind="stable")
+        place = np.minimum(np.searchsorted(frequent, shard.word), len(frequent) - 1)
+        is_frequent = frequent[place] == shard.word
+        added = np.empty(len(shard.at))
+        for half, column in enumerate(("first", "second")):  # documents of one half are scored by the trusted ones of the other
+            neighbours = np.empty(len(shard.names))
+            neighbours[by_bucket] = np.concatenate([_unpack(p, n, np.uint32)
+                                                    for p, n in zip(answers[column], answers["n"], strict=True)])
+
+            def of(names: np.ndarray, neighbours: np.ndarray = neighbours) -> np.ndarray:
+                at = np.minimum(np.searchsorted(shard.names, names), len(shard.names) - 1)
+                return np.where(shard.names[at] == names, neighbours[at], 0)
+
+            pairs, word_at = shard.pairs[half], shard.word_at
+            words = np.where(is_frequent, known[place, half], np.bincount(word_at, pairs, len(shard.word)))
+            before = np.where(is_frequent, of(_before(shard.word)), np.bincount(word_at, pairs > 0, len(shard.word)))
+            different, once, twice = totals[3 * half:3 * half + 3]
+            logs = log_probabilities(pairs, of(_after(shard.context)), words[word_at], before[word_at],
+                                     of(_after(shard.word))[word_at], different, discount(once, twice))
+            own = shard.kinds & 1 == 1 - half
+            added[own] = logs[shard.at[own]] * shard.times[own]
         ends = np.cumsum(rows["n"])
-        sums = [np.bincount(codes[end - n:end] >> 2, added[end - n:end], docs).astype(np.float32).tobytes()
-                for end, n, docs in zip(ends, rows["n"], rows["docs"], strict=True)]
+        sums = [np.bincount(codes, added[end - n:end], sum(docs)).astype(np.float32).tobytes()
+                for codes, end, n, docs in zip(shard.codes, ends, rows["n"], rows["docs"], strict=True)]
         return rows[["chunk", *ABOUT]].assign(sums=sums)
     return score
 
@@ -198,12 +305,19 @@ def log_likelihoods(docs: DataFrame, trusted: DataFrame) -> DataFrame:
                            .mapInPandas(_count_frequent(frequent), "place int, kind int, n long")
                            .groupBy("place", "kind").agg(F.sum("n")).collect()):
         counts[place, kind] = n
-    known, totals = counts[:-1, :2], counts[-1, :2]
-    pairs = texts.mapInPandas(_deal_pairs(int(counts[-1].sum()) // WORDS_PER_SHARD + 1, frequent),
-                              "shard int, chunk long, docs int, n int, pairs binary, codes binary, times binary, "
-                              + ABOUT_TYPES)
-    sums = pairs.groupBy("shard").applyInPandas(_score_shard(frequent, known, totals),
-                                                f"chunk long, {ABOUT_TYPES}, sums binary")
+    shards = int(counts[-1].sum()) // WORDS_PER_SHARD + 1
+    buckets = shards // SHARDS_PER_BUCKET + 1
+    pairs = texts.mapInPandas(_deal_pairs(shards, frequent),
+                              "shard int, chunk long, docs array<int>, n int, pairs binary, codes binary, times binary, "
+                              "lasts binary, " + ABOUT_TYPES)
+    # Both uses of the pairs read the same shuffle.
+    counted = pairs.groupBy("shard").applyInPandas(
+        _count_neighbours(frequent, buckets),
+        "bucket int, shard int, n int, names binary, first binary, second binary, totals array<long>")
+    answers = counted.groupBy("bucket").applyInPandas(
+        _sum_neighbours, "shard int, bucket int, n int, first binary, second binary, totals array<long>")
+    sums = pairs.groupBy("shard").cogroup(answers.groupBy("shard")).applyInPandas(
+        _score_shard(frequent, counts[:-1, :2], buckets), f"chunk long, {ABOUT_TYPES}, sums binary")
     return (sums.groupBy("chunk").applyInPandas(_sum_chunk, "id string, lang string, trusted boolean, size long, total double")
             .select(F.col("id").cast(docs.schema["doc_id"].dataType).alias("doc_id"), "lang", "trusted", "size", "total"))
 
