@@ -3,11 +3,12 @@
 from retailhouse.functions.columns import (
     capitalize_first,
     date_parts,
+    rows_differ,
     strip_spaces,
     strip_white_space,
     ts_literal,
     utc_day,
 )
 
-__all__ = ["capitalize_first", "date_parts", "strip_spaces", "strip_white_space",
+__all__ = ["capitalize_first", "date_parts", "rows_differ", "strip_spaces", "strip_white_space",
            "ts_literal", "utc_day"]

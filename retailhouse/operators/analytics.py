@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailhouse.functions import rows_differ
+
 
 def sku_summary(sales: DataFrame) -> DataFrame:
     """Per SKU: total quantity and the plain (unweighted) mean unit price.
@@ -226,8 +228,8 @@ def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
     """Days whose sales lines differ between two snapshots of the sales history.
 
     Lines are compared on store, product, quantity and revenue, NULLs equal,
-    and counted with repeats.  Both snapshots are first reduced to one row per
-    distinct line, which merges before the shuffle.
+    and counted with repeats.  Each day is reduced to its sums and to a
+    comparison of its lines before the shuffle, which therefore moves no lines.
     """
     sides = before.select("*", F.lit(1).alias("side")).unionByName(after.select("*", F.lit(2).alias("side")))
 
@@ -237,12 +239,10 @@ def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
     def revenue(side: int) -> F.Column:
         return F.coalesce(F.sum(F.when(F.col("side") == side, F.col("revenue"))), F.lit(0)).cast("decimal(28,2)")
 
-    per_line = sides.groupBy("date_id", "store_id", "product_id", "qty", F.col("revenue").alias("line_revenue")).agg(
-        lines(1).alias("n1"), lines(2).alias("n2"), revenue(1).alias("r1"), revenue(2).alias("r2"))
-    per_day = per_line.groupBy("date_id").agg(
-        F.sum("n1").alias("lines_before"), F.sum("n2").alias("lines_after"),
-        F.sum("r1").cast("decimal(28,2)").alias("revenue_before"), F.sum("r2").cast("decimal(28,2)").alias("revenue_after"),
-        F.max(F.col("n1") != F.col("n2")).alias("changed"))
+    per_day = sides.groupBy("date_id").agg(
+        lines(1).alias("lines_before"), lines(2).alias("lines_after"),
+        revenue(1).alias("revenue_before"), revenue(2).alias("revenue_after"),
+        rows_differ(["store_id", "product_id", "qty", "revenue"], F.lit(3) - 2 * F.col("side")).alias("changed"))
     return per_day.where("changed").drop("changed")
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from retailhouse import schemas
 from retailhouse.config import new_location
@@ -59,6 +61,21 @@ def test_only_touched_parts_are_rewritten(spark):
     assert_same_rows(wh.read("staging.currency_stg"), [(MONDAY, "USD", D(1)), (None, "EUR", D(3))])
 
 
+def test_lines_are_compared_without_being_moved(spark):
+    """What is shuffled is one row a day, not one a line, and lines that swap a NULL still differ."""
+    layout = schemas.schema("dwh.fct_sales_history")
+    before = spark.range(5000).select(
+        F.col("id").alias("history_id"), F.lit(MONDAY).alias("date_id"), F.col("id").alias("store_id"), F.lit(7).alias("product_id"),
+        F.lit(1).alias("qty"), F.lit(D(2)).alias("revenue"), F.lit(T1).alias("load_timestamp")).to(layout)
+    no_store = before.withColumn("store_id", F.expr("nullif(store_id, 7)"))
+    no_product = before.withColumn("product_id", F.expr("if(store_id = 7, null, product_id)"))
+    assert analytics.restated_days(before, before).collect() == []
+    assert [r.date_id for r in analytics.restated_days(no_store, no_product).collect()] == [MONDAY]
+    plan = analytics.restated_days(before, no_store)._jdf.queryExecution().executedPlan().toString()
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan.replace("ENSURE_REQUIREMENTS", ""))
+    assert keys and all(key.startswith("date_id") and "," not in key for key in keys)
+
+
 def test_a_backup_comes_back_again_and_again(spark):
     wh = loads.prepare_warehouse(spark, new_location(spark), retail_feeds(spark))
     tables = [f"dwh.{t}" for t in loads.WAREHOUSE_TABLES]
