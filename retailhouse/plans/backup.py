@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse import schemas
+from retailhouse.functions import rows_differ
 from retailhouse.plans.concurrency import run_concurrently
-from retailhouse.plans.warehouse import Warehouse
+from retailhouse.plans.warehouse import COMPRESSION, Warehouse
 
 
 def back_up(wh: Warehouse, folder: str, tables: Iterable[str]) -> str:
@@ -36,7 +37,7 @@ def back_up(wh: Warehouse, folder: str, tables: Iterable[str]) -> str:
             copy = uuid.uuid4().hex if "feed" in part else hashlib.sha256(source.encode()).hexdigest()[:32]
             target = f"{folder}/{table}/{copy}"
             if not wh.exists(f"{target}/_SUCCESS"):
-                wh.read_parts(table, [part]).write.mode("overwrite").parquet(target)
+                wh.read_parts(table, [part]).write.mode("overwrite").parquet(target, compression=COMPRESSION)
             part["copy"] = f"{table}/{copy}"
         return state
 
@@ -80,5 +81,7 @@ def restore(wh: Warehouse, backup: str, tables: Iterable[str] | None = None) ->
 def differing_rows(one: DataFrame, other: DataFrame) -> int:
     """Rows, counted with repeats and with NULLs equal, that only one of two tables holds."""
     marked = one.withColumn("__n", F.lit(1)).unionByName(other.withColumn("__n", F.lit(-1)))
+    if not marked.agg(rows_differ(one.columns, F.col("__n"))).first()[0]:
+        return 0  # the usual case, found without moving the rows
     surplus = marked.groupBy(*one.columns).agg(F.abs(F.sum("__n")).alias("n"))
     return int(surplus.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])

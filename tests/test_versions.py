@@ -76,6 +76,18 @@ def test_lines_are_compared_without_being_moved(spark):
     assert keys and all(key.startswith("date_id") and "," not in key for key in keys)
 
 
+def test_equal_tables_are_compared_without_grouping_their_rows(spark, monkeypatch):
+    one, other, group = rates(spark, "1", "1", "2"), rates(spark, "2", "1", "1"), type(spark.range(1)).groupBy
+    assert backup.differing_rows(one, rates(spark, "1", "2", "2")) == 2
+
+    def only_whole(df, *columns):
+        assert not columns
+        return group(df)
+
+    monkeypatch.setattr(type(one), "groupBy", only_whole)
+    assert backup.differing_rows(one, other) == 0
+
+
 def test_a_backup_comes_back_again_and_again(spark):
     wh = loads.prepare_warehouse(spark, new_location(spark), retail_feeds(spark))
     tables = [f"dwh.{t}" for t in loads.WAREHOUSE_TABLES]
