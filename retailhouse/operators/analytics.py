@@ -86,8 +86,13 @@ def revenue_by_region_week(fact: DataFrame, dim_date: DataFrame, dim_store: Data
 
 
 def daily_store_product_sales(fact: DataFrame) -> DataFrame:
-    """Quantity, revenue and lines per (date_id, store_id, product_id); NULL is a key."""
-    return fact.groupBy("date_id", "store_id", "product_id").agg(
+    """Quantity, revenue and lines per (date_id, store_id, product_id); NULL is a key.
+
+    Nearly every line has a key of its own, and stored lines are so small that
+    one piece of a file holds many millions.  They are therefore dealt evenly
+    before they are summed, which bounds the groups that one task holds.
+    """
+    return fact.hint("rebalance", *fact.columns).groupBy("date_id", "store_id", "product_id").agg(
         F.sum("qty").cast("bigint").alias("qty"), F.sum("revenue").cast("decimal(28,2)").alias("revenue"),
         F.count(F.lit(1)).alias("lines"))
 

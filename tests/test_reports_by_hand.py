@@ -59,6 +59,12 @@ def test_daily_store_product_sales(fact):
                       (FEBRUARY, None, None, 1, D("0.50"), 1)])
 
 
+def test_daily_store_product_sales_deals_lines_evenly_before_it_sums_them(fact):
+    plan = analytics.daily_store_product_sales(fact)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate") == 2
+    assert plan.rindex("HashAggregate") < plan.index("REBALANCE_PARTITIONS_BY_COL")   # plans list the last step first
+
+
 def test_competitor_prices_against_ours(checks, sales):
     # product 1 sold at 5.00 a piece on Monday, product 2 at 4.50 on Tuesday
     assert_same_rows(analytics.competitor_price_gap(checks, sales),
