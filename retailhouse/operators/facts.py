@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse.operators.merge import new_rows, stamp_load_time, upsert
-from retailhouse.operators.quality import check_foreign_keys
+from retailhouse.operators.quality import missing_keys
 
 PROMOTION_COLUMNS = ["promo_id", "product_id", "start_date", "end_date", "discount", "description"]
 
@@ -44,21 +44,21 @@ def currency_fact_rows(currency_stg: DataFrame) -> DataFrame:
 def sales_orphans(sales_stg: DataFrame, dim_date: DataFrame, dim_store: DataFrame,
                   dim_product: DataFrame) -> DataFrame:
     """Sale dates, stores and products missing from their dimensions."""
-    return check_foreign_keys(sales_stg, [("sale_date", dim_date, "date_id"), ("store_id", dim_store, "store_id"),
-                                          ("product_id", dim_product, "product_id")])
+    return missing_keys(sales_stg, [("sale_date", dim_date, "date_id"), ("store_id", dim_store, "store_id"),
+                                    ("product_id", dim_product, "product_id")])
 
 
 def competitor_orphans(competitors_stg: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
-    return check_foreign_keys(competitors_stg, [("check_date", dim_date, "date_id"),
-                                                ("product_id", dim_product, "product_id")])
+    return missing_keys(competitors_stg, [("check_date", dim_date, "date_id"),
+                                          ("product_id", dim_product, "product_id")])
 
 
 def currency_orphans(currency_stg: DataFrame, dim_date: DataFrame) -> DataFrame:
-    return check_foreign_keys(currency_stg, [("rate_date", dim_date, "date_id")])
+    return missing_keys(currency_stg, [("rate_date", dim_date, "date_id")])
 
 
 def promotion_orphans(promotions: DataFrame, dim_product: DataFrame) -> DataFrame:
-    return check_foreign_keys(promotions, [("product_id", dim_product, "product_id")])
+    return missing_keys(promotions, [("product_id", dim_product, "product_id")])
 
 
 def promotions_to_insert(fact: DataFrame, promotions_stg: DataFrame) -> DataFrame:

@@ -68,6 +68,22 @@ def check_foreign_keys(batch: DataFrame, constraints: Sequence[tuple[str, DataFr
     return absent_from(values, keys.where("value is not null"), ["column", "value"])
 
 
+def missing_keys(batch: DataFrame, constraints: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+    """The orphan values of ``check_foreign_keys`` without their row counts: (column, value).
+
+    Each column is made distinct by itself and in its own type, and only the
+    orphans become text.  For a stored batch this reads one narrow column at
+    a time; a batch that is yet to be computed would be computed per column.
+    """
+    out = None
+    for column, dim, dim_key in constraints:
+        used = batch.select(F.col(column).alias(dim_key)).where(F.col(dim_key).isNotNull()).distinct()
+        missing = absent_from(used, dim, [dim_key]).select(F.lit(column).alias("column"),
+                                                           F.col(dim_key).cast("string").alias("value"))
+        out = missing if out is None else out.unionByName(missing)
+    return out
+
+
 def has_rows(df: DataFrame) -> bool:
     """True when the DataFrame holds at least one row (reads at most one)."""
     return len(df.limit(1).collect()) > 0

@@ -10,8 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from retailhouse import schemas
-from retailhouse.operators import merge, quality
-from tests.conftest import assert_same_rows
+from retailhouse.operators import facts, merge, quality
+from tests.conftest import assert_same_rows, plan_of
 
 DIM = schemas.TABLES["dwh.dim_product"]
 
@@ -70,6 +70,18 @@ def test_check_foreign_keys_lets_null_pass(spark):
     assert_same_rows(quality.check_foreign_keys(batch, [("store_id", dim, "store_id")]), [("store_id", "2", 2)])
 
 
+def test_missing_keys_are_found_without_a_row_per_line_and_key(spark):
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    sales = spark.createDataFrame([(days[0], 1, 10), (days[1], 2, 10), (days[1], 2, None), (None, None, 11)],
+                                  "sale_date date, store_id bigint, product_id bigint")
+    dates = spark.createDataFrame([(days[0],)], "date_id date")
+    stores = spark.createDataFrame([(1,), (1,), (None,)], "store_id bigint")
+    products = spark.createDataFrame([(11,)], "product_id bigint")
+    orphans = facts.sales_orphans(sales, dates, stores, products)
+    assert_same_rows(orphans, [("sale_date", "2024-01-02"), ("store_id", "2"), ("product_id", "10")], ["column", "value"])
+    assert "Generate" not in plan_of(orphans)
+
+
 def test_conform_schema_fails_on_overlong_text_and_overflow(spark):
     ok = spark.createDataFrame([(dt.date(2025, 1, 1), "sku_1", "store_1", 1, D("9.99"))],
                                "sale_date date, sku string, store_id string, qty int, price decimal(18,2)")
