@@ -8,32 +8,38 @@ Two load paths exist and they give different answers on purpose:
 
 ``DISTINCT`` runs as a partial aggregate before the shuffle and a final one
 after it, hashing on every column, so a hot product is spread over the
-shuffle by its other columns and repeated rows collapse map-side.
+shuffle by its other columns and repeated rows collapse map-side.  Feeds that
+grow can be given another ``distinct``, which removes repeats while it gathers
+the rows as they will be stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailhouse.functions import strip_spaces
 
+Distinct = Callable[[DataFrame], DataFrame]
+
 
-def clean_sales(raw: DataFrame) -> DataFrame:
+def clean_sales(raw: DataFrame, distinct: Distinct = DataFrame.distinct) -> DataFrame:
     """Distinct (sale_date, store_id, product_id, qty, revenue); NULLs equal."""
-    return raw.select(F.col("date").cast("date").alias("sale_date"), "store_id", "product_id",
-                      "qty", "revenue").distinct()
+    return distinct(raw.select(F.col("date").cast("date").alias("sale_date"), "store_id", "product_id",
+                               "qty", "revenue"))
 
 
-def clean_competitor_prices(raw: DataFrame) -> DataFrame:
+def clean_competitor_prices(raw: DataFrame, distinct: Distinct = DataFrame.distinct) -> DataFrame:
     """Day grain, spaces stripped around the competitor name, then distinct."""
-    return raw.select(F.col("date").cast("date").alias("check_date"),
-                      strip_spaces("competitor").alias("competitor"), "product_id", "price").distinct()
+    return distinct(raw.select(F.col("date").cast("date").alias("check_date"),
+                               strip_spaces("competitor").alias("competitor"), "product_id", "price"))
 
 
-def clean_currency_rates(raw: DataFrame) -> DataFrame:
+def clean_currency_rates(raw: DataFrame, distinct: Distinct = DataFrame.distinct) -> DataFrame:
     """Distinct (rate_date, currency, rate); one day may keep several rates."""
-    return raw.select(F.col("date").alias("rate_date"), "currency", "rate").distinct()
+    return distinct(raw.select(F.col("date").alias("rate_date"), "currency", "rate"))
 
 
 def clean_products(raw: DataFrame) -> DataFrame:

@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 
 from retailhouse.operators import staging
 from retailhouse.plans.concurrency import run_concurrently
-from retailhouse.plans.warehouse import Warehouse
-
-NO_DAY = "none"
+from retailhouse.plans.warehouse import NO_PART, Warehouse
 
 # Staging table -> (raw table, cleaning, staged day column).
 DAILY_TABLES: dict[str, tuple[str, Callable[[DataFrame], DataFrame], str]] = {
@@ -32,7 +30,20 @@ REPORT_SCHEMA = "table string, day date, landed_rows bigint, rows_before bigint,
 
 
 def _part_of(day: str) -> Column:
-    return F.coalesce(F.col(day).cast("string"), F.lit(NO_DAY))
+    return F.col(day).cast("date")
+
+
+def distinct_by_day(rows: DataFrame, day: str) -> DataFrame:
+    """Each distinct row once, with the rows of a day in one task or in neighbouring ones.
+
+    One shuffle does both.  Rows are dealt by ranges of (day, hash of the row):
+    equal rows meet, small days share a task, and a day with very many rows is
+    split by their hashes.  The number of ranges is fixed, as a small table has
+    as many days to write as a large one and needs as many tasks for it.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = rows.withColumn("__spread", F.xxhash64(*rows.columns))
+    return spread.repartitionByRange(ranges, day, "__spread").distinct().drop("__spread")
 
 
 def _place(part: dict) -> str:
@@ -45,7 +56,8 @@ def stage_by_day(wh: Warehouse, table: str) -> None:
     raw, clean, day = DAILY_TABLES[table]
     known = wh.state(raw)["parts"]
     before = wh.state(f"staging.{table}")["parts"]
-    wh.replace_parts(f"staging.{table}", clean(wh.read_parts(raw, known.values())), _part_of(day), before,
+    rows = clean(wh.read_parts(raw, known.values()), lambda cut: distinct_by_day(cut, day))
+    wh.replace_parts(f"staging.{table}", rows, _part_of(day), before, gathered=True,
                      held=[_place(part) for part in known.values()])
 
 
@@ -72,14 +84,15 @@ def refresh_touched_days(wh: Warehouse, table: str) -> list[tuple]:
     landed_day = F.col(rows.columns[0]).cast("date")
     landed = {row[0]: row[1] for row in rows.groupBy(landed_day).count().collect()}   # one row per day
     before = {name: part["rows"] for name, part in staged["parts"].items()}
-    names = {d: NO_DAY if d is None else d.isoformat() for d in landed}
+    names = {d: NO_PART if d is None else d.isoformat() for d in landed}
     if stale:
         stage_by_day(wh, table)
         after = {name: part["rows"] for name, part in wh.state(f"staging.{table}")["parts"].items()}
     else:
         current = wh.read_parts(f"staging.{table}", [staged["parts"][n] for n in names.values() if n in before])
-        after = wh.replace_parts(f"staging.{table}", current.unionByName(clean(rows)).distinct(), _part_of(day),
-                                 names.values(), held=held + [_place(part) for part in new])
+        merged = clean(rows, lambda cut: distinct_by_day(current.unionByName(cut), day))
+        after = wh.replace_parts(f"staging.{table}", merged, _part_of(day), names.values(), gathered=True,
+                                 held=held + [_place(part) for part in new])
     return [(table, d, n, before.get(names[d], 0), after.get(names[d], 0)) for d, n in landed.items()]
 
 

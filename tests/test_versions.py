@@ -16,7 +16,7 @@ from retailhouse.plans import backup, incremental, jobs, landing, loads
 from retailhouse.plans.warehouse import Warehouse
 from retailhouse.streaming import jobs as stream_jobs
 from retailhouse.streaming import streams
-from tests.conftest import assert_matches_sql, assert_same_rows, bag
+from tests.conftest import assert_matches_sql, assert_same_rows, bag, plan_of
 from tests.feeds import retail_feeds
 from tests.test_streaming import SALES, run_in_two_halves, sales_rows
 
@@ -61,6 +61,22 @@ def test_only_touched_parts_are_rewritten(spark):
     assert_same_rows(wh.read("staging.currency_stg"), [(MONDAY, "USD", D(1)), (None, "EUR", D(3))])
 
 
+def test_staging_by_day_is_made_distinct_and_gathered_in_one_shuffle(spark):
+    layout = schemas.schema("staging.currency_stg")
+    busy = spark.range(4000).selectExpr("date'2024-01-01' AS rate_date", "'USD' AS currency", "id % 2000 AS rate")
+    rows = busy.unionByName(spark.createDataFrame([(TUESDAY, "USD", D(2)), (None, None, None), (None, None, None)], layout)).to(layout)
+    out = incremental.distinct_by_day(rows, "rate_date")
+    assert plan_of(out).count("Exchange ") == 1
+    assert out.columns == rows.columns and bag(out.collect()) == bag(rows.distinct().collect())
+    tasks = out.withColumn("task", F.spark_partition_id()).groupBy("rate_date").agg(F.countDistinct("task")).collect()
+    assert {day: n > 1 for day, n in tasks} == {MONDAY: True, TUESDAY: False, None: False}   # only the busy day is split
+    wh = Warehouse(spark, new_location(spark))
+    wh.replace_parts("staging.currency_stg", out, incremental._part_of("rate_date"), [], gathered=True)
+    assert {name: part["rows"] for name, part in wh.state("staging.currency_stg")["parts"].items()} == {
+        "2024-01-01": 2000, "2024-01-02": 1, "none": 1}
+    assert bag(wh.read("staging.currency_stg").collect()) == bag(out.collect())
+
+
 def test_lines_are_compared_without_being_moved(spark):
     """What is shuffled is one row a day, not one a line, and lines that swap a NULL still differ."""
     layout = schemas.schema("dwh.fct_sales_history")
