remove_replayed_sales: describe each landing in one aggregate

Symptom: Removing replayed landings shuffled every sales line four times and wrote twelve times as many bytes to the shuffle as the table has.
Evidence: Over 0.07 GB (9.1 million lines) the lines were read and counted twice, moved by timestamp for a join with each landing's delivery count, and joined again with the landings that stay: 862 MB shuffled, 1089 MB read back, 27.3 million rows read, 624 task seconds a GB.
Fix: One aggregate over the counted lines gives a landing's delivery count and its hash sums, so the first join is gone. Both uses of the counted lines now share one scan and shuffle. Landings are never broadcast by force, and a busy one can still be split in the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1119 -> 813 s, shuffle 9.99 -> 7.01 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.35 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 5917 -> 4129 s, shuffle 62.47 -> 49.21 GB, spill 0.00 -> 0.00 GB, read 12.14 -> 8.09 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1060 -> 750 s, shuffle 9.74 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.30 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -23,23 +23,26 @@ def remove_replayed_sales(sales: DataFrame) -> DataFrame:
     timestamp belong to no landing and all stay.
 
     Lines are counted first, so that all further work is on distinct lines.
-    Landings are compared by two sums of hashes of their counted lines, which
-    merge in any order; no landing is gathered in one place.
+    One aggregate then tells what there is to know of a landing: its k, and sums
+    of hashes of its lines by which landings are compared.  The sums take each
+    line as often as it occurs, so dividing them by k gives those of one delivery.
+    Counted lines are moved by timestamp only once, to meet the landings that stay.
     """
-    dated = sales.where("date is not null")
-    counted = dated.groupBy("date", *LINE).agg(F.count("*").alias("n"))
+    counted = sales.where("date is not null").groupBy("date", *LINE).agg(F.count("*").alias("n"))
+    nulls = [F.isnull(c) for c in LINE]    # hashes skip NULLs
+    sums = {"total": F.col("n")}
+    for seed in (1, 2):
+        line = F.xxhash64(F.lit(seed), *LINE, *nulls)
+        sums |= {f"high{seed}": F.shiftright(line, 32) * F.col("n"),    # sums of halves do not overflow
+                 f"low{seed}": F.shiftright(F.shiftleft(line, 32), 32) * F.col("n")}
     # a landing has few different counts, however many lines it holds
-    times = counted.groupBy("date").agg(F.collect_set("n").alias("counts")).select(
-        "date", common_divisor("counts").alias("times"))
-    once = counted.join(times, "date").withColumn("n", F.expr("n div times")).drop("times")
-    line = F.struct(*[F.col(c) for c in LINE], F.isnull("store_id"), F.isnull("product_id"), F.isnull("qty"),
-                    F.isnull("revenue"), F.col("n"))
-    wide = "decimal(38,0)"
-    landings = once.groupBy("date").agg(
-        F.count("*").alias("lines"), F.sum("n").alias("total"),
-        F.sum(F.xxhash64(F.lit(1), line).cast(wide)).alias("h1"), F.sum(F.xxhash64(F.lit(2), line).cast(wide)).alias("h2"))
-    kept = landings.groupBy(F.col("date").cast("date").alias("day"), "lines", "total", "h1", "h2").agg(F.min("date").alias("date"))
-    lines = once.join(kept.select("date"), "date", "left_semi").select(
-        F.col("date").cast("date").alias("sale_date"), *LINE, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy"))
+    landings = counted.groupBy("date").agg(
+        F.collect_set("n").alias("counts"), F.count("*").alias("lines"), *[F.sum(v).alias(name) for name, v in sums.items()]
+    ).withColumn("times", common_divisor("counts"))
+    kept = landings.groupBy(F.col("date").cast("date"), "lines", *[F.expr(f"{name} div times") for name in sums]).agg(
+        F.min(F.struct("date", "times")).alias("landing")).select("landing.*")
+    lines = counted.join(kept, "date").select(
+        F.col("date").cast("date").alias("sale_date"), *LINE, F.explode(F.sequence(F.lit(1), F.expr("n div times"))).alias("copy"))
     undated = sales.where("date is null").select(F.col("date").cast("date").alias("sale_date"), *LINE)
-    return lines.drop("copy").unionByName(undated)
+    # Spark keeps column aliases below the first part of a union; there, the two uses of the count would not share a shuffle
+    return undated.unionByName(lines.drop("copy"))

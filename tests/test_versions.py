@@ -208,12 +208,28 @@ def test_replayed_landings_go_and_equal_sales_stay(spark):
     def at(hour, *lines):
         return [(dt.datetime(2024, 1, 1, hour) if hour else None, None, line, 1, D(1)) for line in lines]
 
+    def kept_rows(rows):
+        return replays.remove_replayed_sales(spark.createDataFrame(rows, SALES)).collect()
+
     def kept(rows):
-        return sorted(r.product_id for r in replays.remove_replayed_sales(spark.createDataFrame(rows, SALES)).collect())
+        return sorted(r.product_id for r in kept_rows(rows))
 
     assert kept(at(10, 1, 1, 2) + at(12, 1, 2, 1) + at(15, 1)) == [1, 1, 1, 2]
     assert kept(at(10, 1, 1, 2, 2)) == [1, 2]
     assert kept(at(10, 1, 1, 1, 1, 2, 2) + at(0, 7, 7)) == [1, 1, 2, 7, 7]
+    assert kept(at(10, 1, 1, 1, 2, 2, 2) + at(12, 1, 2) + at(15, 1, 2, 2)) == [1, 1, 2, 2, 2]
+    assert kept([]) == [] and kept(at(0, 7)) == [7]
+    when = dt.datetime(2024, 1, 1, 10), dt.datetime(2024, 1, 1, 12)
+    swapped = [(when[0], None, 5, 1, None), (when[1], 5, None, 1, None), (when[1] + dt.timedelta(days=1), 5, None, 1, None)]
+    assert len(kept_rows(swapped)) == 3
+
+
+def test_replays_are_found_by_counting_the_lines_once(spark, small_dir):
+    out = jobs.remove_replayed_sales(spark, small_dir)
+    assert out.collect()
+    plan = plan_of(out).split("== Initial Plan ==")[0]
+    moved = re.findall(r"(\w*Exchange).*?hashpartitioning\((.*?), \d+\)", plan)
+    assert sorted(kind for kind, keys in moved if "revenue" in keys) == ["Exchange", "ReusedExchange"]
 
 
 def test_restated_days_compare_lines_not_sums(spark):
