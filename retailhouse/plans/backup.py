@@ -78,10 +78,17 @@ def restore(wh: Warehouse, backup: str, tables: Iterable[str] | None = None) ->
     run_concurrently([(table, lambda table=table: bring_back(table)) for table in tables or saved])
 
 
-def differing_rows(one: DataFrame, other: DataFrame) -> int:
-    """Rows, counted with repeats and with NULLs equal, that only one of two tables holds."""
+def compare(one: DataFrame, other: DataFrame) -> tuple[int, int, int]:
+    """The row counts of two tables, and their ``differing_rows``; equal tables are read once for all three."""
     marked = one.withColumn("__n", F.lit(1)).unionByName(other.withColumn("__n", F.lit(-1)))
-    if not marked.agg(rows_differ(one.columns, F.col("__n"))).first()[0]:
-        return 0  # the usual case, found without moving the rows
+    differ, *rows = marked.agg(rows_differ(one.columns, F.col("__n")), F.count_if(F.col("__n") == 1),
+                               F.count_if(F.col("__n") == -1)).first()
+    if not differ:
+        return *rows, 0  # the usual case, found without moving the rows
     surplus = marked.groupBy(*one.columns).agg(F.abs(F.sum("__n")).alias("n"))
-    return int(surplus.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+    return *rows, int(surplus.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+
+
+def differing_rows(one: DataFrame, other: DataFrame) -> int:
+    """Rows, counted with repeats and with NULLs equal, that only one of two tables holds."""
+    return compare(one, other)[2]

@@ -104,6 +104,20 @@ def test_equal_tables_are_compared_without_grouping_their_rows(spark, monkeypatc
     assert backup.differing_rows(one, other) == 0
 
 
+def test_compared_tables_are_counted_in_the_same_pass(spark, monkeypatch):
+    one, none = rates(spark, "1", "1", "2"), rates(spark)
+    empty_row = one.limit(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in one.schema])
+
+    def no_pass_of_its_own(df):
+        raise AssertionError("counted on its own")
+
+    monkeypatch.setattr(type(one), "count", no_pass_of_its_own)
+    assert backup.compare(one, rates(spark, "2", "1", "1")) == (3, 3, 0)
+    assert backup.compare(one, rates(spark, "1", "3")) == (3, 2, 3)
+    assert backup.compare(none, none) == (0, 0, 0) and backup.compare(none, one) == (0, 3, 3)
+    assert backup.compare(empty_row, empty_row) == (1, 1, 0)
+
+
 def test_a_backup_comes_back_again_and_again(spark):
     wh = loads.prepare_warehouse(spark, new_location(spark), retail_feeds(spark))
     tables = [f"dwh.{t}" for t in loads.WAREHOUSE_TABLES]
