@@ -40,9 +40,11 @@ def distinct_by_day(rows: DataFrame, day: str) -> DataFrame:
     equal rows meet, small days share a task, and a day with very many rows is
     split by their hashes.  The number of ranges is fixed, as a small table has
     as many days to write as a large one and needs as many tasks for it.
+    Sixteen bits of the hash split a day finely enough; the others would only
+    make every shuffled row longer, as hashes do not compress.
     """
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = rows.withColumn("__spread", F.xxhash64(*rows.columns))
+    spread = rows.withColumn("__spread", F.shiftrightunsigned(F.xxhash64(*rows.columns), 48))
     return spread.repartitionByRange(ranges, day, "__spread").distinct().drop("__spread")
 
 

@@ -77,6 +77,15 @@ def test_staging_by_day_is_made_distinct_and_gathered_in_one_shuffle(spark):
     assert bag(wh.read("staging.currency_stg").collect()) == bag(out.collect())
 
 
+def test_a_day_is_split_by_a_short_hash(spark):
+    """Whole hashes do not compress and would be the longest part of a shuffled row."""
+    rows = spark.createDataFrame([(MONDAY, None, D(1)), (MONDAY, "USD", None), (MONDAY, "USD", None), (None, "USD", D(1))],
+                                 schemas.schema("staging.currency_stg"))
+    out = incremental.distinct_by_day(rows, "rate_date")
+    assert_same_rows(out, [(MONDAY, None, D(1)), (MONDAY, "USD", None), (None, "USD", D(1))])
+    assert re.search(r"shiftrightunsigned\(xxhash64\(.*\), 48\) AS __spread", plan_of(out))
+
+
 def test_lines_are_compared_without_being_moved(spark):
     """What is shuffled is one row a day, not one a line, and lines that swap a NULL still differ."""
     layout = schemas.schema("dwh.fct_sales_history")
